@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,14 +26,17 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and scratch tables.
 
-    The setting is read from the session; a job never invents a machine-local
-    folder.  Callers that run without it (unit tests) set it themselves.
+    The setting is read from the session.  Only a single-machine session
+    (``local`` master) without the setting gets a fresh temporary folder,
+    recorded in the session; on a cluster the setting is required, since a
+    machine-local folder would not survive the loss of an executor.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the cluster"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="activity-checkpoints-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
