@@ -10,20 +10,26 @@ from activity_analytics.plans.ingest import accepted_records, load_day
 from activity_analytics.plans.reports import build_report_rows
 from activity_analytics.schema import EVENT_COLUMNS
 from activity_analytics.session import prepare_session, run_folder
+from activity_analytics.sources.catalog import materialize
 from activity_analytics.sources.event_table import merge_into_history, read_history, write_history
 from activity_analytics.sources.tables import read_events
 
 REPORT_TABLES = ("activity_counts", "most_starred", "most_forked", "top_commit_authors")
 
 
-def write_staged(events: DataFrame, output_dir: str) -> DataFrame:
+def write_staged(events: DataFrame, output_dir: str, table_name: str | None = None) -> DataFrame:
     """Write the staged table (partitioned by type, so report filters prune) and its tests.
 
-    Returns the staged table read back.  The three data tests are written to
-    ``tests/<name>``; an empty result means the test passed.
+    Returns the staged table read back; with ``table_name`` it is also
+    registered in the catalog under that name.  The three data tests are
+    written to ``tests/<name>``; an empty result means the test passed.
     """
     out = output_dir.rstrip("/")
-    S.stage_events(events).write.mode("overwrite").partitionBy("type").parquet(f"{out}/staged")
+    staged_rows = S.stage_events(events)
+    if table_name:
+        materialize(staged_rows, table_name, f"{out}/staged", partition_by=["type"])
+    else:
+        staged_rows.write.mode("overwrite").partitionBy("type").parquet(f"{out}/staged")
     staged = events.sparkSession.read.parquet(f"{out}/staged").select(*EVENT_COLUMNS, "rn")
     tests = {
         "id_unique": S.check_id_unique(staged),
@@ -35,25 +41,46 @@ def write_staged(events: DataFrame, output_dir: str) -> DataFrame:
     return staged
 
 
-def write_reports(staged: DataFrame, output_dir: str, per_day: bool, k: int = 10) -> DataFrame:
-    """Write each report as its own table, replaced on every run; return all four read back."""
+def write_reports(
+    staged: DataFrame, output_dir: str, per_day: bool, k: int = 10, table_prefix: str | None = None
+) -> DataFrame:
+    """Write each report as its own table, replaced on every run; return all four read back.
+
+    With ``table_prefix`` each report is also registered in the catalog as
+    ``<prefix><report>``, for dashboards that read tables by name.
+    """
     out = output_dir.rstrip("/")
     rows = build_report_rows(staged, per_day=per_day, k=k)
     spark = staged.sparkSession
     result = None
     for name in REPORT_TABLES:
-        rows.filter(F.col("report") == name).write.mode("overwrite").parquet(f"{out}/reports/{name}")
+        report = rows.filter(F.col("report") == name)
+        if table_prefix:
+            materialize(report, f"{table_prefix}{name}", f"{out}/reports/{name}")
+        else:
+            report.write.mode("overwrite").parquet(f"{out}/reports/{name}")
         part = spark.read.parquet(f"{out}/reports/{name}")
         result = part if result is None else result.unionByName(part)
     return result
 
 
-def build_daily_reports(spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
-    """Stage the event table, then rebuild the four reports with ``k`` rows per day."""
+def build_daily_reports(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    k: int = 10,
+    table_prefix: str | None = "activity_",
+) -> DataFrame:
+    """Stage the event table, then rebuild the four reports with ``k`` rows per day.
+
+    The staged table and each report are registered in the catalog
+    (``<prefix>staged_events``, ``<prefix><report>``) and replaced on every run.
+    """
     prepare_session(spark)
     out = output_dir or run_folder(spark, "daily-reports")
-    staged = write_staged(read_events(spark, tables_dir), out)
-    return write_reports(staged, out, per_day=True, k=k)
+    staged_name = f"{table_prefix}staged_events" if table_prefix else None
+    staged = write_staged(read_events(spark, tables_dir), out, table_name=staged_name)
+    return write_reports(staged, out, per_day=True, k=k, table_prefix=table_prefix)
 
 
 def run_day_end_to_end(

@@ -97,3 +97,26 @@ def file_parse_audit(hours: DataFrame, records: DataFrame, rejected: DataFrame)
         F.coalesce("rejected_lines", F.lit(0)).cast("bigint").alias("rejected_lines"),
         (F.coalesce("rejected_lines", F.lit(0)) == 0).alias("complete"),
     )
+
+
+def read_archive_files(spark, paths) -> DataFrame:
+    """Raw hourly archives (gzip text, one JSON event per line) as ``(file_name, line_no, line)``.
+
+    A gzip file cannot be split, so each file is read by one task in line
+    order; ``monotonically_increasing_id`` taken directly on the scan is
+    increasing within a file and numbers its lines.  ``file_name`` keeps the
+    last two path parts (``shard/YYYY-MM-DD-H.json.gz``).  Lines are read
+    as text, never through the JSON reader, which would invent rows from
+    split records.
+    """
+    raw = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.regexp_replace(F.col("value"), "\r$", "").alias("line"),
+    )
+    w = Window.partitionBy("_path").orderBy("_seq")
+    return raw.select(
+        F.regexp_extract("_path", r"([^/]+/[^/]+)$", 1).alias("file_name"),
+        F.row_number().over(w).cast("bigint").alias("line_no"),
+        "line",
+    )

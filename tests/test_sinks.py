@@ -112,3 +112,26 @@ def test_fetch_retries_and_logs_each_attempt(spark, scratch):
     assert [a for a, _ in by_file["000/2024-04-01-1.json.gz"]] == [1, 2]
     with gzip.open(f"{scratch}/dest/000/2024-04-01-0.json.gz", "rt") as fh:
         assert fh.read() == '{"id":"1"}\n'
+
+
+def test_read_raw_gzip_archives(spark, scratch):
+    from activity_analytics.sources.archives import read_archive_files
+
+    folder = f"{scratch}/000"
+    os.makedirs(folder)
+    # Made-up archive lines, including a record split over two lines and a blank line.
+    lines = ['{"id":"1","type":"WatchEvent"}', '{"id":"2",', '"type":"ForkEvent"}', "", '{"id":"3"}']
+    with gzip.open(f"{folder}/2024-04-01-0.json.gz", "wt") as fh:
+        fh.write("\n".join(lines) + "\n")
+    with gzip.open(f"{folder}/2024-04-01-1.json.gz", "wt") as fh:
+        fh.write('{"id":"4"}\n')
+    got = sorted(tuple(r) for r in read_archive_files(spark, f"{scratch}/000/*.json.gz").collect())
+    expected = [("000/2024-04-01-0.json.gz", i + 1, line) for i, line in enumerate(lines)]
+    expected.append(("000/2024-04-01-1.json.gz", 1, '{"id":"4"}'))
+    assert got == sorted(expected)
+
+
+def test_reports_are_registered_tables(spark, sf0001, scratch):
+    rows = pipeline.build_daily_reports(spark, sf0001, f"{scratch}/reports", table_prefix="t_")
+    assert spark.table("t_most_starred").count() == rows.filter(F.col("report") == "most_starred").count()
+    assert spark.table("t_staged_events").count() == S.stage_events(_events(spark, sf0001)).count()
