@@ -8,7 +8,7 @@ as SQL NULL while a JSON ``null`` reads as a VOID variant.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INTEGER_SCHEMAS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -102,18 +102,35 @@ def strict_parse(text: Column) -> tuple[Column, Column]:
     """Validate that ``text`` is exactly one JSON value and parse it.
 
     ``try_parse_json`` accepts trailing text after a complete value, so the
-    text is wrapped as ``[text,"<md5 of text>"]``: only a text that is one
-    complete value leaves the digest as the array's second element.  Raw
-    control characters inside strings and ``NaN`` are rejected by the parser.
-    Returns ``(valid, variant)``; the variant is NULL when invalid.
+    text is wrapped as ``[text,<64-bit hash of text>]``: only a text that is
+    one complete value leaves its own hash as the array's second element.
+    Raw control characters inside strings and ``NaN`` are rejected by the
+    parser.  Returns ``(valid, variant)``; the variant is NULL when invalid.
     """
-    digest = F.md5(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-    valid = F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == digest, F.lit(False))
+    digest = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), digest.cast("string"), F.lit("]")))
+    valid = F.coalesce(F.try_variant_get(wrapped, "$[1]", "bigint") == digest, F.lit(False))
     value = F.when(valid, F.try_variant_get(wrapped, "$[0]", "variant"))
     return valid, value
 
 
+def with_strict_parse(df: DataFrame, text: str, valid: str, value: str) -> DataFrame:
+    """``df`` plus ``valid`` and ``value`` columns from ``strict_parse`` of column ``text``.
+
+    The wrapped text is parsed once, into its own column, before the
+    validity test and the value read from it; written as one expression the
+    parse would be repeated in the test and in the branch that reads it.
+    """
+    digest = F.xxhash64(F.col(text))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), digest.cast("string"), F.lit("]")))
+    out = df.withColumn("_wrapped", wrapped).withColumn("_digest", digest)
+    out = out.withColumn(
+        valid, F.coalesce(F.try_variant_get("_wrapped", "$[1]", "bigint") == F.col("_digest"), F.lit(False))
+    )
+    out = out.withColumn(value, F.when(F.col(valid), F.try_variant_get("_wrapped", "$[0]", "variant")))
+    return out.drop("_wrapped", "_digest")
+
+
 def first_char(text: Column) -> Column:
     """First non-blank character of JSON text; for valid JSON it names the value's kind."""
     return F.substring(F.regexp_replace(text, r"^\s+", ""), 1, 1)

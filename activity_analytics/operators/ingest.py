@@ -54,6 +54,7 @@ def examine_records(records: DataFrame) -> DataFrame:
         .when(created.isNull(), F.lit("bad_timestamp"))
         .when(error, F.lit("bad_payload"))
     )
+    extra = [c for c in r.columns if c.startswith("_")]
     return r.select(
         "file_name",
         "first_line",
@@ -61,6 +62,7 @@ def examine_records(records: DataFrame) -> DataFrame:
         "record",
         "is_object",
         "v",
+        *extra,
         J.object_text_or_empty(J.member(v, "$.org")).alias("org"),
         J.bool_at(v, "$.public").alias("public"),
         J.object_text_or_empty(J.member(v, "$.repo")).alias("repo"),
@@ -115,3 +117,38 @@ def non_object_counts(accepted: DataFrame) -> DataFrame:
         F.count_if(flagged(J.member(v, "$.org"))).alias("org"),
     )
     return counts.unpivot([], ["actor", "repo", "payload", "org"], "field", "count")
+
+
+OUTCOME_COLUMNS = ["file_name", "first_line", "last_line", "text", "reason", *EVENT_COLUMNS]
+
+
+def record_outcomes(scanned: DataFrame) -> DataFrame:
+    """Every record and every rejected line with its outcome, in one table.
+
+    Takes the per-line scan of ``records.heal_lines`` and makes one pass
+    over it: a line used up by the pair before it is dropped, a line in no
+    record is ``unparseable``, and a record is judged by ``examine_records``.
+    Accepted records have ``reason`` NULL and the eight event columns.
+    Written once, the table feeds the lake, the rejects table and the
+    per-file audit without healing or parsing the lines again.
+    """
+    pair = F.col("_starts_pair")
+    in_record = F.col("alone") | pair
+    rows = scanned.filter(~F.col("_used")).select(
+        "file_name",
+        F.col("line_no").alias("first_line"),
+        F.when(pair, F.col("_next_no")).otherwise(F.col("line_no")).alias("last_line"),
+        F.when(pair, F.col("_pair_text")).otherwise(F.col("line")).alias("record"),
+        F.when(pair, F.col("_pair_value")).otherwise(F.col("value")).alias("v"),
+        in_record.alias("_in_record"),
+    )
+    rows = rows.withColumn("is_object", J.first_char(F.col("record")) == "{")
+    examined = examine_records(rows)
+    return examined.select(
+        "file_name",
+        "first_line",
+        "last_line",
+        F.col("record").alias("text"),
+        F.when(~F.col("_in_record"), F.lit("unparseable")).otherwise(F.col("reason")).alias("reason"),
+        *EVENT_COLUMNS,
+    )

@@ -45,11 +45,11 @@ def event_id_of(v: Column) -> Column:
 
 def parse_archive_lines(lines: DataFrame) -> DataFrame:
     """Classify each line as blank, object, other (JSON but not an object) or invalid."""
-    valid, value = J.strict_parse(F.col("line"))
+    parsed = J.with_strict_parse(lines.select("file_name", "line_no", "line"), "line", "_valid", "_v")
     kind = F.when(is_blank(F.col("line")), F.lit("blank")).otherwise(
-        F.coalesce(_kind(valid, F.col("line")), F.lit("invalid"))
+        F.coalesce(_kind(F.col("_valid"), F.col("line")), F.lit("invalid"))
     )
-    out = lines.select("file_name", "line_no", kind.alias("kind"), value.alias("_v"))
+    out = parsed.select("file_name", "line_no", kind.alias("kind"), "_v")
     is_obj = F.col("kind") == "object"
     return out.select(
         "file_name",
@@ -61,39 +61,50 @@ def parse_archive_lines(lines: DataFrame) -> DataFrame:
 
 
 def _scan_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank lines with the pairing decisions of the greedy scan."""
+    """Non-blank lines with the pairing decisions of the greedy scan.
+
+    Each line is parsed once, before the shuffle, and its VARIANT travels
+    with it: parsing costs far more than moving the parsed row.  Only a line
+    that is not a value alone can start a pair, and only with a successor
+    that is not a value alone either (a complete value cannot complete an
+    earlier line), so the successor's text is copied only for those lines.
+    """
+    nonblank = lines.filter(~is_blank(F.col("line"))).select("file_name", "line_no", "line")
+    nb = J.with_strict_parse(nonblank, "line", "alone", "value")
     w = Window.partitionBy("file_name").orderBy("line_no")
-    nb = lines.filter(~is_blank(F.col("line"))).select(
-        "file_name", "line_no", "line", J.strict_parse(F.col("line"))[0].alias("alone")
+    nb = nb.select(
+        "*",
+        F.lead(F.when(~F.col("alone"), F.col("line"))).over(w).alias("_next_line"),
+        F.lead("line_no").over(w).alias("_next_no"),
+        F.row_number().over(w).alias("_r"),
     )
-    nb = nb.withColumn("_next_line", F.lead("line").over(w)).withColumn("_next_no", F.lead("line_no").over(w))
-    pair_text = F.concat(F.col("line"), F.lit("\n"), F.col("_next_line"))
-    pairs = F.when(~F.col("alone") & F.col("_next_line").isNotNull(), J.strict_parse(pair_text)[0])
-    nb = nb.withColumn("_q", F.coalesce(pairs, F.lit(False)))
-    nb = nb.withColumn("_r", F.row_number().over(w))
+    pair_text = F.when(~F.col("alone") & F.col("_next_line").isNotNull(),
+                       F.concat(F.col("line"), F.lit("\n"), F.col("_next_line")))
+    nb = J.with_strict_parse(nb.withColumn("_pair_text", pair_text), "_pair_text", "_q", "_pair_value")
     last_break = F.max(F.when(~F.col("_q"), F.col("_r"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
     nb = nb.withColumn("_run_pos", F.col("_r") - F.coalesce(last_break, F.lit(0)) - 1)
     nb = nb.withColumn("_starts_pair", F.col("_q") & (F.col("_run_pos") % 2 == 0))
-    nb = nb.withColumn("_used", F.coalesce(F.lag("_starts_pair").over(w), F.lit(False)))
-    return nb
+    return nb.withColumn("_used", F.coalesce(F.lag("_starts_pair").over(w), F.lit(False)))
 
 
-def repair_split_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rebuild records from ``(file_name, line_no, line)``.
+def heal_lines(lines: DataFrame) -> DataFrame:
+    """The per-file scan with each non-blank line's pairing decision (see ``split_scan``)."""
+    return _scan_lines(lines)
 
-    Returns ``(records, rejected)``: records are ``(file_name, first_line,
-    last_line, record, is_object)``; rejected are the non-blank lines in no
-    record, ``(file_name, line_no, line)``.
-    """
-    scanned = _scan_lines(lines)
+
+def split_scan(scanned: DataFrame, with_value: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Records and rejected lines from the output of ``heal_lines``."""
     single = F.col("alone") & ~F.col("_used")
     pair = F.col("_starts_pair") & ~F.col("_used")
-    records = scanned.filter(single | pair).select(
+    cols = [
         "file_name",
         F.col("line_no").alias("first_line"),
         F.when(pair, F.col("_next_no")).otherwise(F.col("line_no")).alias("last_line"),
-        F.when(pair, F.concat(F.col("line"), F.lit("\n"), F.col("_next_line"))).otherwise(F.col("line")).alias("record"),
-    )
+        F.when(pair, F.col("_pair_text")).otherwise(F.col("line")).alias("record"),
+    ]
+    if with_value:
+        cols.append(F.when(pair, F.col("_pair_value")).otherwise(F.col("value")).alias("v"))
+    records = scanned.filter(single | pair).select(*cols)
     records = records.withColumn("is_object", J.first_char(F.col("record")) == "{")
     rejected = scanned.filter(~F.col("_used") & ~F.col("alone") & ~F.col("_starts_pair")).select(
         "file_name", "line_no", "line"
@@ -101,6 +112,19 @@ def repair_split_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records, rejected
 
 
+def repair_split_records(lines: DataFrame, with_value: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Rebuild records from ``(file_name, line_no, line)``.
+
+    Returns ``(records, rejected)``: records are ``(file_name, first_line,
+    last_line, record, is_object)`` - plus ``v``, the parsed VARIANT, with
+    ``with_value`` - and rejected are the non-blank lines in no record,
+    ``(file_name, line_no, line)``.
+    """
+    return split_scan(_scan_lines(lines), with_value)
+
+
 def parsed_records(records: DataFrame) -> DataFrame:
     """Records with their VARIANT value in column ``v`` (records are valid JSON)."""
+    if "v" in records.columns:
+        return records
     return records.withColumn("v", J.parse(F.col("record")))

@@ -9,7 +9,6 @@ only shuffle of raw text is the per-file window that heals split records.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from activity_analytics.functions.labels import is_known_type
 from activity_analytics.functions.names import file_date, file_hour_start, file_shard
 from activity_analytics.operators import ingest as I
 from activity_analytics.operators import records as REC
+from activity_analytics.schema import EVENT_COLUMNS
 from activity_analytics.operators.payloads import trim_payload
 from activity_analytics.functions.timestamps import parse_event_time
 from activity_analytics.session import prepare_session, run_folder
@@ -39,12 +39,12 @@ def day_lines(spark: SparkSession, tables_dir: str, day: str | None = None) -> D
     return lines
 
 
-def archive_records(spark: SparkSession, tables_dir: str, day: str | None = None):
-    return REC.repair_split_records(day_lines(spark, tables_dir, day))
+def archive_records(spark: SparkSession, tables_dir: str, day: str | None = None, with_value: bool = False):
+    return REC.repair_split_records(day_lines(spark, tables_dir, day), with_value)
 
 
 def examined_records(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
-    records, _ = archive_records(spark, tables_dir, day)
+    records, _ = archive_records(spark, tables_dir, day, with_value=True)
     return I.examine_records(records)
 
 
@@ -73,7 +73,7 @@ def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _object_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records, _ = archive_records(spark, tables_dir)
+    records, _ = archive_records(spark, tables_dir, with_value=True)
     return REC.parsed_records(records.filter("is_object"))
 
 
@@ -101,7 +101,7 @@ def validate_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
     """Every rejected line and record with one reason, written to the rejects table."""
-    records, rejected = archive_records(spark, tables_dir)
+    records, rejected = archive_records(spark, tables_dir, with_value=True)
     bad = I.quarantine(rejected, I.examine_records(records))
     path = rejects_path or run_folder(spark, "rejects")
     bad.write.mode("overwrite").parquet(path)
@@ -222,33 +222,43 @@ def cross_day_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_day(spark: SparkSession, tables_dir: str, day: str, output_dir: str) -> dict[str, DataFrame]:
     """Run the daily load for ``day`` and write its outputs under ``output_dir``.
 
-    Writes ``lake/`` (the day's folder replaced), ``events/`` (the event
-    table, replaced, partitioned by type), and per-day folders of
-    ``rejects/``, ``parse_audit/`` and ``new_types/``.  Returns the written
+    The day's lines are healed, parsed and judged once, into
+    ``records/day=<day>`` (every record and rejected line with its outcome).
+    Everything else is derived from that columnar table: ``lake/`` (the
+    day's folder replaced), ``rejects/``, ``parse_audit/`` and ``new_types/``
+    per day, and ``events/`` (the event table, replaced, partitioned by
+    type, loaded from the lake as the typed load).  Returns the written
     tables read back, keyed by name.
     """
     prepare_session(spark)
     out = output_dir.rstrip("/")
-    records, rejected = archive_records(spark, tables_dir, day)
-    records = records.persist(StorageLevel.MEMORY_AND_DISK)
-    rejected = rejected.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        examined = I.examine_records(records)
-        accepted = I.accepted_events(examined)
-        L.write_days(accepted, f"{out}/lake", day=F.lit(day).cast("date"))
-
-        I.quarantine(rejected, examined).write.mode("overwrite").parquet(f"{out}/rejects/day={day}")
-        hours = read_archive_hours(spark, tables_dir).filter(F.col("archive_date") == F.lit(day).cast("date"))
-        A.file_parse_audit(hours, records, rejected).write.mode("overwrite").parquet(f"{out}/parse_audit/day={day}")
-    finally:
-        records.unpersist()
-        rejected.unpersist()
+    d = F.lit(day).cast("date")
+    I.record_outcomes(REC.heal_lines(day_lines(spark, tables_dir, day))).write.mode("overwrite").parquet(f"{out}/records/day={day}")
+    outcomes = spark.read.parquet(f"{out}/records/day={day}")
+
+    accepted = outcomes.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+    L.write_days(accepted, f"{out}/lake", day=d)
+    outcomes.filter(F.col("reason").isNotNull()).select(
+        "file_name", "first_line", "last_line", "reason", "text"
+    ).write.mode("overwrite").parquet(f"{out}/rejects/day={day}")
+
+    per_file = outcomes.groupBy("file_name").agg(
+        F.count_if(~F.col("reason").eqNullSafe("unparseable")).alias("records"),
+        F.count_if(F.col("reason").eqNullSafe("unparseable")).alias("rejected_lines"),
+    )
+    fetched = A.fetched_files(read_archive_hours(spark, tables_dir).filter(F.col("archive_date") == d))
+    fetched.join(per_file, "file_name", "left").select(
+        "file_name",
+        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce("rejected_lines", F.lit(0)).cast("bigint").alias("rejected_lines"),
+        (F.coalesce("rejected_lines", F.lit(0)) == 0).alias("complete"),
+    ).write.mode("overwrite").parquet(f"{out}/parse_audit/day={day}")
 
     day_events = L.read_lake_day(spark, f"{out}/lake", day)
     replace_event_table(day_events, f"{out}/events")
     events = read_event_table(spark, f"{out}/events")
     (
-        events.filter(~F.coalesce(is_known_type("type"), F.lit(False)))
+        accepted.filter(~F.coalesce(is_known_type("type"), F.lit(False)))
         .groupBy("type")
         .agg(F.count(F.lit(1)).alias("count"))
         .write.mode("overwrite")
@@ -256,6 +266,7 @@ def load_day(spark: SparkSession, tables_dir: str, day: str, output_dir: str) ->
     )
     return {
         "events": events,
+        "records": outcomes,
         "rejects": spark.read.parquet(f"{out}/rejects/day={day}"),
         "parse_audit": spark.read.parquet(f"{out}/parse_audit/day={day}"),
         "new_types": spark.read.parquet(f"{out}/new_types/day={day}"),
@@ -283,9 +294,9 @@ def day_summary(spark: SparkSession, tables_dir: str, day: str, loaded: dict[str
         F.countDistinct(F.when(F.col("http_status") == 200, F.col("file_name"))).alias("files_fetched"),
     )
     lines = day_lines(spark, tables_dir, day).agg(F.count(F.lit(1)).alias("lines"))
-    audit = loaded["parse_audit"].agg(
-        F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("records"),
-        F.coalesce(F.sum("rejected_lines"), F.lit(0)).cast("bigint").alias("rejected_lines"),
+    audit = loaded["records"].agg(
+        F.count_if(~F.col("reason").eqNullSafe("unparseable")).alias("records"),
+        F.count_if(F.col("reason").eqNullSafe("unparseable")).alias("rejected_lines"),
     )
     events = loaded["events"].agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("id").alias("distinct_ids")
