@@ -25,9 +25,11 @@ def repo_primary_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_forked_with_languages(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Each day's most forked repositories with their main language and language list."""
     top = R.top_per_day(R.forked_counts(staged(spark, tables_dir)), "repo_forked", k)
-    langs = primary_languages(read_table(spark, tables_dir, "repo_languages")).select(
-        "repo_name", "primary_language", "languages"
-    )
+    # The top lists hold at most k names per day, so their distinct names are a
+    # bounded set: broadcast it to keep only those repositories' language rows.
+    names = F.broadcast(top.select(F.col("repo_forked").alias("repo_name")).filter("repo_name is not null").distinct())
+    fetched = read_table(spark, tables_dir, "repo_languages").join(names, "repo_name", "left_semi")
+    langs = primary_languages(fetched).select("repo_name", "primary_language", "languages")
     return top.join(langs, top["repo_forked"] == langs["repo_name"], "left").select(
         "creation_date", "repo_forked", "count", "primary_language", "languages"
     )

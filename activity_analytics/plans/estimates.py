@@ -16,6 +16,7 @@ from activity_analytics.functions import json as J
 from activity_analytics.operators import reports as R
 from activity_analytics.operators.bots import actor_login
 from activity_analytics.plans.reports import staged
+from activity_analytics.session import checkpoint_root
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
@@ -44,18 +45,21 @@ def approx_distinct_stargazers_per_repo(spark: SparkSession, tables_dir: str) ->
 def approx_heavy_hitter_repos(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Repositories drawing at least ``share`` of all staged events.
 
-    Per-repository counts are exact partial/final aggregates (a hot
-    repository is pre-aggregated map-side); the total is one scalar.
+    Staged events are counted per repository name once (a partial/final
+    aggregate, so a hot repository is pre-aggregated map-side); the counts,
+    far smaller than the events, are checkpointed, and the total N is the sum
+    over them (the null-name group included), so staging runs once.
     """
-    events = staged(spark, tables_dir)
-    total = events.count()
+    checkpoint_root(spark)
     counts = (
-        events.select(R.repo_name().alias("repo_name"))
-        .filter(F.col("repo_name").isNotNull())
+        staged(spark, tables_dir)
+        .select(R.repo_name().alias("repo_name"))
         .groupBy("repo_name")
         .agg(F.count(F.lit(1)).alias("_n"))
+        .checkpoint(eager=True)
     )
-    return counts.filter(F.col("_n") >= F.lit(share * total)).select(
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    return counts.filter(F.col("repo_name").isNotNull() & (F.col("_n") >= F.lit(share * total))).select(
         "repo_name", F.col("_n").cast("double").alias("events_estimate")
     )
 

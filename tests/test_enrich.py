@@ -148,3 +148,14 @@ def test_fetch_audits(spark, sf001):
     audit = ingest.file_parse_audit(spark, sf001).toPandas()
     assert set(audit["file_name"]) == fetched
     assert (audit["complete"] == (audit["rejected_lines"] == 0)).all()
+
+
+def test_top_forked_with_languages_is_the_enriched_top_list(spark, sf001):
+    from activity_analytics.plans import reports
+
+    top = reports.most_forked_per_day(spark, sf001)
+    langs = enrich.repo_primary_language(spark, sf001)
+    expected = top.join(langs, top["repo_forked"] == langs["repo_name"], "left").select(
+        "creation_date", "repo_forked", "count", "primary_language", "languages"
+    )
+    assert spark_rows(enrich.top_forked_with_languages(spark, sf001)) == spark_rows(expected)

@@ -201,3 +201,21 @@ def test_timestamp_rules(spark):
     df = spark.createDataFrame([(k,) for k in cases], "raw string")
     got = {r.raw: r.t for r in df.select("raw", F.date_format(parse_event_time(F.col("raw")), "yyyy-MM-dd HH:mm:ss").alias("t")).collect()}
     assert got == cases
+
+
+def test_backfill_counts_and_resume(spark, sf001, scratch):
+    out = f"{scratch}/backfill"
+    first = {r.archive_date.isoformat(): r.asDict() for r in ingest.backfill_days(spark, sf001, out).collect()}
+    lines = spark.read.parquet(f"{sf001}/archive_lines.parquet").toPandas()
+    lines["day"] = lines["file_name"].str.extract(r"/(\d{4}-\d{2}-\d{2})-")[0]
+    for day, got in first.items():
+        records, rejected = scan(lines[lines["day"] == day])
+        accepted = [examine(r[3]) for r in records]
+        events = [row for reason, row in accepted if reason is None]
+        assert got["lines"] == int((lines["day"] == day).sum())
+        assert got["records"] == len(records) and got["rejected_lines"] == len(rejected)
+        assert got["events"] == len(events)
+        assert got["distinct_ids"] == len({row[-1] for row in events if row[-1] is not None})
+        assert got["files_expected"] == 24 * got["shards"]
+    again = {r.archive_date.isoformat(): r.asDict() for r in ingest.backfill_days(spark, sf001, out).collect()}
+    assert again == first
