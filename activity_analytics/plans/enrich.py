@@ -73,3 +73,24 @@ def fork_network_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
     edges = fork_edges(staged(spark, tables_dir)).checkpoint(eager=True)
     return fork_networks(edges)
+
+
+def language_activity_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged events per day and primary language of their repository.
+
+    Events are first counted per (day, repository) - a partial aggregate that
+    absorbs hot repositories before any shuffle - and only those counts are
+    joined with each repository's primary language (null when the repository
+    has no language fetch or no name), then summed per language.
+    """
+    per_repo = (
+        staged(spark, tables_dir)
+        .groupBy(R.creation_date().alias("creation_date"), R.repo_name().alias("repo_name"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    langs = primary_languages(read_table(spark, tables_dir, "repo_languages")).select("repo_name", "primary_language")
+    return (
+        per_repo.join(langs, "repo_name", "left")
+        .groupBy("creation_date", "primary_language")
+        .agg(F.sum("_n").cast("bigint").alias("events"), F.countDistinct("repo_name").alias("repos"))
+    )

@@ -159,3 +159,13 @@ def test_top_forked_with_languages_is_the_enriched_top_list(spark, sf001):
         "creation_date", "repo_forked", "count", "primary_language", "languages"
     )
     assert spark_rows(enrich.top_forked_with_languages(spark, sf001)) == spark_rows(expected)
+
+
+def test_language_activity_matches_pandas(spark, sf001):
+    pdf = _staged_frame(spark, sf001)
+    langs = {r.repo_name: r.primary_language for r in enrich.repo_primary_language(spark, sf001).collect()}
+    pdf["lang"] = pdf["repo_name"].map(lambda n: langs.get(n) if n is not None else None)
+    expected = []
+    for (day, lang), g in pdf.groupby(["day", "lang"], dropna=False):
+        expected.append((day, None if pd.isna(lang) else lang, len(g), g["repo_name"].dropna().nunique()))
+    assert spark_rows(enrich.language_activity_per_day(spark, sf001)) == as_rows(expected)
