@@ -60,15 +60,30 @@ def parse_archive_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _scan_lines(lines: DataFrame) -> DataFrame:
+CHUNK_LINES = 1 << 20
+
+
+def _scan_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Non-blank lines with the pairing decisions of the greedy scan.
 
-    Each line is parsed once, before the shuffle, and its VARIANT travels
+    Each line is parsed once, before its window, and its VARIANT travels
     with it: parsing costs far more than moving the parsed row.  Only a line
     that is not a value alone can start a pair, and only with a successor
     that is not a value alone either (a complete value cannot complete an
     earlier line), so the successor's text is copied only for those lines.
+
+    A cheap pre-pass reads only ``line_no`` to find the longest file.  When
+    every file fits in ``chunk_lines`` lines (hourly archives do) the window
+    runs per file in one pass.  Otherwise files are cut into chunks so one
+    huge file is spread over many tasks (see ``_scan_chunked``).
     """
+    longest = lines.agg(F.max("line_no")).first()[0] or 0
+    if longest <= chunk_lines:
+        return _scan_per_file(lines)
+    return _scan_chunked(lines, chunk_lines)
+
+
+def _scan_per_file(lines: DataFrame) -> DataFrame:
     nonblank = lines.filter(~is_blank(F.col("line"))).select("file_name", "line_no", "line")
     nb = J.with_strict_parse(nonblank, "line", "alone", "value")
     w = Window.partitionBy("file_name").orderBy("line_no")
@@ -87,9 +102,82 @@ def _scan_lines(lines: DataFrame) -> DataFrame:
     return nb.withColumn("_used", F.coalesce(F.lag("_starts_pair").over(w), F.lit(False)))
 
 
-def heal_lines(lines: DataFrame) -> DataFrame:
+def _scan_chunked(lines: DataFrame, chunk_lines: int) -> DataFrame:
+    """The scan with files cut into chunks of ``chunk_lines`` line numbers.
+
+    The window runs per (file, chunk).  Chunk boundaries are stitched with
+    one small row per chunk: the first line of the next chunk, the length of
+    the run of pairable lines carried into a chunk, and whether the previous
+    chunk's last line starts a pair.
+    """
+    nonblank = lines.filter(~is_blank(F.col("line"))).select(
+        "file_name", "line_no", "line", F.floor((F.col("line_no") - 1) / chunk_lines).cast("bigint").alias("_chunk")
+    )
+    nb = J.with_strict_parse(nonblank, "line", "alone", "value")
+    key = ["file_name", "_chunk"]
+    w = Window.partitionBy(*key).orderBy("line_no")
+    wc = Window.partitionBy("file_name").orderBy("_chunk")
+    nb = nb.select(
+        "*",
+        F.lead(F.when(~F.col("alone"), F.col("line"))).over(w).alias("_next_line_in"),
+        F.lead("line_no").over(w).alias("_next_no_in"),
+        F.row_number().over(w).alias("_r"),
+    )
+
+    # The first line of the next non-empty chunk, for each chunk's last line.
+    firsts = nb.groupBy(*key).agg(
+        F.min_by(F.struct("line_no", "alone", "line"), "line_no").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    firsts = firsts.select(
+        *key,
+        "_n",
+        F.lead(F.col("_first.line_no")).over(wc).alias("_nc_no"),
+        F.lead(F.when(~F.col("_first.alone"), F.col("_first.line"))).over(wc).alias("_nc_line"),
+    )
+    nb = nb.join(firsts, key, "left")
+    nb = nb.withColumn("_next_no", F.coalesce("_next_no_in", "_nc_no")).withColumn(
+        "_next_line", F.when(F.col("_next_no_in").isNotNull(), F.col("_next_line_in")).otherwise(F.col("_nc_line"))
+    )
+    pair_text = F.when(~F.col("alone") & F.col("_next_line").isNotNull(),
+                       F.concat(F.col("line"), F.lit("\n"), F.col("_next_line")))
+    nb = J.with_strict_parse(nb.withColumn("_pair_text", pair_text), "_pair_text", "_q", "_pair_value")
+
+    # Runs of pairable lines: position in the run, carried across chunks.
+    last_break = F.max(F.when(~F.col("_q"), F.col("_r"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    nb = nb.withColumn("_last_break", last_break)
+    runs = nb.groupBy(*key).agg(
+        F.first("_n").alias("_n"),
+        F.max(F.when(~F.col("_q"), F.col("_r"))).alias("_break_r"),
+    )
+    runs = runs.withColumn("_trailing", F.when(F.col("_break_r").isNotNull(), F.col("_n") - F.col("_break_r")))
+    runs = runs.withColumn("_cum", F.sum("_n").over(wc.rowsBetween(Window.unboundedPreceding, 0)))
+    prev_break = F.max(F.when(F.col("_break_r").isNotNull(), F.struct("_cum", "_trailing"))).over(
+        wc.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    before = F.col("_cum") - F.col("_n")
+    runs = runs.select(
+        *key,
+        F.when(prev_break.isNull(), before)
+        .otherwise(prev_break["_trailing"] + before - prev_break["_cum"])
+        .alias("_carry_in"),
+    )
+    nb = nb.join(runs, key, "left")
+    run_pos = F.when(
+        F.col("_last_break").isNull(), F.col("_carry_in") + F.col("_r") - 1
+    ).otherwise(F.col("_r") - F.col("_last_break") - 1)
+    nb = nb.withColumn("_starts_pair", F.col("_q") & (run_pos % 2 == 0))
+
+    # A chunk's first line is used up when the previous chunk's last line starts a pair.
+    lasts = nb.groupBy(*key).agg(F.max_by("_starts_pair", "line_no").alias("_last_starts"))
+    lasts = lasts.select(*key, F.lag("_last_starts").over(wc).alias("_prev_starts"))
+    nb = nb.join(lasts, key, "left")
+    used = F.when(F.col("_r") == 1, F.col("_prev_starts")).otherwise(F.lag("_starts_pair").over(w))
+    return nb.withColumn("_used", F.coalesce(used, F.lit(False)))
+
+
+def heal_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """The per-file scan with each non-blank line's pairing decision (see ``split_scan``)."""
-    return _scan_lines(lines)
+    return _scan_lines(lines, chunk_lines)
 
 
 def split_scan(scanned: DataFrame, with_value: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -112,7 +200,9 @@ def split_scan(scanned: DataFrame, with_value: bool = False) -> tuple[DataFrame,
     return records, rejected
 
 
-def repair_split_records(lines: DataFrame, with_value: bool = False) -> tuple[DataFrame, DataFrame]:
+def repair_split_records(
+    lines: DataFrame, with_value: bool = False, chunk_lines: int = CHUNK_LINES
+) -> tuple[DataFrame, DataFrame]:
     """Rebuild records from ``(file_name, line_no, line)``.
 
     Returns ``(records, rejected)``: records are ``(file_name, first_line,
@@ -120,7 +210,7 @@ def repair_split_records(lines: DataFrame, with_value: bool = False) -> tuple[Da
     ``with_value`` - and rejected are the non-blank lines in no record,
     ``(file_name, line_no, line)``.
     """
-    return split_scan(_scan_lines(lines), with_value)
+    return split_scan(_scan_lines(lines, chunk_lines), with_value)
 
 
 def parsed_records(records: DataFrame) -> DataFrame:

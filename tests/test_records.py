@@ -89,10 +89,11 @@ def test_classification_matches_strict_json(spark, data_root):
             assert got[(r.file_name, r.line_no)] == expected, (r.file_name, r.line_no, r.line[:200])
 
 
-def test_repair_matches_sequential_scan(spark, data_root):
+@pytest.mark.parametrize("chunk_lines", [1 << 20, 3])
+def test_repair_matches_sequential_scan(spark, data_root, chunk_lines):
     for folder in _folders(data_root):
         lines = spark.read.parquet(f"{folder}/archive_lines.parquet")
-        records, rejected = repair_split_records(lines)
+        records, rejected = repair_split_records(lines, chunk_lines=chunk_lines)
         exp_records, exp_rejected = scan(lines.toPandas())
         got_records = sorted(tuple(r) for r in records.collect())
         got_rejected = sorted((r.file_name, r.line_no) for r in rejected.collect())
@@ -118,15 +119,19 @@ E3 = '{"id":"3","type":"PushEvent"}'
         (["[1,", "2]", "3"], [(1, 2), (3, 3)], []),
         (["[1,", "2,", "3]"], [], [1, 2, 3]),
         (["{", "{", '"a":1}', "}"], [(2, 3)], [1, 4]),
+        (["[", "[", "[", "1]", "]", "]"], [(3, 4)], [1, 2, 5, 6]),
+        (["[1,", "2]", "[1,", "2]", "[1,", "2]"], [(1, 2), (3, 4), (5, 6)], []),
+        (["{", "", "", '"a":1}', E1], [(1, 4), (5, 5)], []),
         ([E1, "   ", "\t"], [(1, 1)], []),
     ],
 )
 def test_repair_edge_cases(spark, texts, expected_spans, expected_rejected):
     pdf = pd.DataFrame({"file_name": "x/2024-04-01-0.json.gz", "line_no": range(1, len(texts) + 1), "line": texts})
     lines = spark.createDataFrame(pdf, "file_name string, line_no long, line string")
-    records, rejected = repair_split_records(lines)
-    assert sorted((r.first_line, r.last_line) for r in records.collect()) == expected_spans
-    assert sorted(r.line_no for r in rejected.collect()) == expected_rejected
+    for chunk_lines in (1 << 20, 2, 1):
+        records, rejected = repair_split_records(lines, chunk_lines=chunk_lines)
+        assert sorted((r.first_line, r.last_line) for r in records.collect()) == expected_spans
+        assert sorted(r.line_no for r in rejected.collect()) == expected_rejected
     exp_records, exp_rejected = scan(pdf)
     assert sorted((r[1], r[2]) for r in exp_records) == expected_spans
     assert sorted(r[1] for r in exp_rejected) == expected_rejected
