@@ -56,7 +56,7 @@ def test_rejection_reasons_match_reference(spark, data_root):
         assert got == sorted(expected)
 
 
-# Payload trimming vectors: (type, payload JSON or None when absent, expected JSON or "error").
+# Made-up payload trimming vectors: (type, payload JSON or None when absent, expected JSON or "error").
 VECTORS = [
     ("CommitCommentEvent", '{"comment":{"url":"u","body":"b"}}', '{"comment":{"url":"u"}}'),
     ("CommitCommentEvent", "{}", '{"comment":{"url":null}}'),
