@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from activity_analytics.functions.labels import activity_label, is_known_type
@@ -38,25 +38,64 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _gzip_lines(batch: DataFrame) -> DataFrame:
+    """Lines of a micro-batch of raw archive files, numbered per file.
+
+    A gzip file is read by one task in line order, so ``monotonically_increasing_id``
+    on the batch's scan numbers each file's lines; the file's modification
+    time stands for its fetch time.
+    """
+    raw = batch.select(
+        "_path",
+        "fetched_at",
+        F.monotonically_increasing_id().alias("_seq"),
+        F.regexp_replace(F.col("value"), "\r$", "").alias("line"),
+    )
+    w = Window.partitionBy("_path").orderBy("_seq")
+    return raw.select(
+        F.regexp_extract("_path", r"([^/]+/[^/]+)$", 1).alias("file_name"),
+        F.row_number().over(w).cast("bigint").alias("line_no"),
+        "line",
+        "fetched_at",
+    )
+
+
 def ingest_archive_stream(
-    spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int = 1, landing_format: str = "parquet"
 ) -> DataFrame:
     """Ingest every landing file present, then stop; returns the accepted events so far.
 
-    Accepted events (with their source file, first line and fetch time) are
-    appended under ``events/``; rejected lines and records under ``rejects/``.
-    The checkpoint under ``_checkpoints/ingest`` makes a restart resume with
-    the first unprocessed landing file.
+    ``landing_format`` is ``parquet`` for landing files of lines
+    ``(file_name, line_no, line, fetched_at)``, or ``text`` for the raw gzip
+    archives themselves (``<shard>/<YYYY-MM-DD-H>.json.gz``; a glob such as
+    ``landing/*/*.json.gz`` names them).  Accepted events (with their source
+    file, first line and fetch time) are appended under ``events/``;
+    rejected lines and records under ``rejects/``.  The checkpoint under
+    ``_checkpoints/ingest`` makes a restart resume with the first unprocessed
+    landing file.
     """
     prepare_session(spark)
     out = output_dir.rstrip("/")
-    source = (
-        spark.readStream.schema(LANDING_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+    if landing_format == "text":
+        source = (
+            spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+            .text(landing_dir)
+            .select(
+                "value",
+                F.col("_metadata.file_path").alias("_path"),
+                F.col("_metadata.file_modification_time").alias("fetched_at"),
+            )
+        )
+    else:
+        source = (
+            spark.readStream.schema(LANDING_SCHEMA)
+            .option("maxFilesPerTrigger", files_per_batch)
+            .parquet(landing_dir)
+        )
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if landing_format == "text":
+            batch = _gzip_lines(batch)
         lines = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             records, rejected = repair_split_records(lines.select("file_name", "line_no", "line"))

@@ -135,3 +135,36 @@ def test_reports_are_registered_tables(spark, sf0001, scratch):
     rows = pipeline.build_daily_reports(spark, sf0001, f"{scratch}/reports", table_prefix="t_")
     assert spark.table("t_most_starred").count() == rows.filter(F.col("report") == "most_starred").count()
     assert spark.table("t_staged_events").count() == S.stage_events(_events(spark, sf0001)).count()
+
+
+def test_stream_ingests_raw_gzip_archives(spark, scratch):
+    from activity_analytics.operators.ingest import accepted_events, examine_records
+    from activity_analytics.operators.records import repair_split_records
+    from activity_analytics.sources.archives import read_archive_files
+    from activity_analytics.streaming.archives import ingest_archive_stream
+
+    landing = f"{scratch}/landing/000"
+    os.makedirs(landing)
+    # Made-up archive lines: events, a split event, junk and a blank line.
+    files = {
+        "2024-04-01-0.json.gz": [
+            '{"id":"1","type":"WatchEvent","actor":{},"repo":{"name":"o/a"},"payload":{},"created_at":"2024-04-01T00:00:01Z"}',
+            '{"id":"2","type":"ForkEvent","actor":{},"repo":{"name":"o/a"},',
+            '"payload":{"forkee":{"url":"u"}},"created_at":"2024-04-01T00:00:02Z"}',
+            "junk",
+            "",
+        ],
+        "2024-04-01-1.json.gz": [
+            '{"id":"3","type":"PushEvent","actor":{},"repo":{},"payload":{"commits":[]},"created_at":"2024-04-01T01:00:00Z"}',
+        ],
+    }
+    for name, lines in files.items():
+        with gzip.open(f"{landing}/{name}", "wt") as fh:
+            fh.write("\n".join(lines) + "\n")
+    streamed = ingest_archive_stream(spark, f"{scratch}/landing/*/*.json.gz", f"{scratch}/out", landing_format="text")
+    records, _ = repair_split_records(read_archive_files(spark, f"{scratch}/landing/*/*.json.gz"), with_value=True)
+    batch = accepted_events(examine_records(records))
+    assert spark_rows(streamed.select(*EVENT_COLUMNS)) == spark_rows(batch)
+    assert sorted(r.id for r in streamed.collect()) == [1, 2, 3]
+    rejects = spark.read.parquet(f"{scratch}/out/rejects").collect()
+    assert [(r.file_name, r.first_line, r.reason) for r in rejects] == [("000/2024-04-01-0.json.gz", 4, "unparseable")]
