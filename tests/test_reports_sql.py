@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from activity_analytics.plans import activity, reports, reports_sql
+from activity_analytics.plans import activity, activity_sql, reports, reports_sql
 from tests.helpers import duck_rows, spark_rows
 
 CASES = [
@@ -25,6 +25,16 @@ CASES = [
     (reports.check_type_accepted, reports_sql.CHECK_TYPE_ACCEPTED_SQL),
     (reports.events_of_type, reports_sql.EVENTS_OF_TYPE_SQL),
     (reports.activity_label_counts, reports_sql.ACTIVITY_LABEL_SQL),
+    (reports.stage_events, activity_sql.STAGE_EVENTS_SQL),
+    (reports.unnest_commits, activity_sql.UNNEST_COMMITS_SQL),
+    (reports.top_pushers_per_day, activity_sql.TOP_PUSHERS_PER_DAY_SQL),
+    (reports.top_commit_authors_distinct_commits, activity_sql.TOP_COMMIT_AUTHORS_DISTINCT_COMMITS_SQL),
+    (activity.distinct_stargazers_per_day, activity_sql.DISTINCT_STARGAZERS_PER_DAY_SQL),
+    (activity.action_counts_by_type, activity_sql.ACTION_COUNTS_BY_TYPE_SQL),
+    (activity.org_activity_counts, activity_sql.ORG_ACTIVITY_COUNTS_SQL),
+    (activity.wiki_page_edits, activity_sql.WIKI_PAGE_EDITS_SQL),
+    (activity.monthly_activity_trends, activity_sql.MONTHLY_ACTIVITY_TRENDS_SQL),
+    (activity.weekly_star_growth, activity_sql.WEEKLY_STAR_GROWTH_SQL),
 ]
 
 
