@@ -33,10 +33,6 @@ def is_object(v: Column) -> Column:
     return F.coalesce(F.try_variant_get(v, "$", "struct<>").isNotNull(), F.lit(False))
 
 
-def is_array(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))
-
-
 def is_json_null(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v) == "VOID", F.lit(False))
 
@@ -74,11 +70,6 @@ def array_at(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "array<variant>")
 
 
-def text(v: Column) -> Column:
-    """JSON text of a VARIANT (``null`` for JSON null, SQL NULL when absent)."""
-    return F.to_json(v)
-
-
 def object_text_or_empty(v: Column) -> Column:
     """JSON text when the value is an object, else ``'{}'`` (absent, null, scalar, array)."""
     return F.when(is_object(v), F.to_json(v)).otherwise(F.lit("{}"))

@@ -77,10 +77,3 @@ def arrays_to_ndjson(
         .text(output_dir)
     )
     return lines
-
-
-def typed_load_lines(spark: SparkSession, lines_path: str) -> DataFrame:
-    """The typed load of newline-delimited JSON event lines."""
-    prepare_session(spark)
-    return L.typed_load(spark, lines_path)
-

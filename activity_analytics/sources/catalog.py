@@ -16,7 +16,3 @@ def materialize(df: DataFrame, name: str, path: str, partition_by: list[str] | N
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
     return df.sparkSession.table(name)
-
-
-def read_named(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 import math
 
 import duckdb
@@ -39,9 +38,3 @@ def duck_rows(sql: str, tables_dir: str, tables=("activity_events",)) -> list[tu
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return as_rows(con.execute(sql).fetchall())
-
-
-def same_json(a: str | None, b: str | None) -> bool:
-    if a is None or b is None:
-        return a is b
-    return json.loads(a) == json.loads(b)

@@ -7,9 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from activity_analytics.operators import ingest as I
 from activity_analytics.operators.payloads import trim_payload
-from activity_analytics.operators.records import parsed_records, repair_split_records
 from activity_analytics.functions import json as J
 from activity_analytics.plans import ingest, pipeline
 from activity_analytics.session import prepare_session
