@@ -98,3 +98,82 @@ WEEKLY_STAR_GROWTH_SQL = (
     "s.stars - coalesce(p.stars, 0) AS growth FROM stars s LEFT JOIN stars p "
     "ON p.repo_name = s.repo_name AND p.week_start = CAST(s.week_start - INTERVAL 7 DAY AS DATE)"
 )
+
+REPO_ACTIVITY_PROFILE_SQL = (
+    f"WITH {STAGED_EVENTS_CTE}\nSELECT creation_date, repo_name, count(*) AS events, "
+    "count(*) FILTER (WHERE type = 'PushEvent') AS pushes, count(*) FILTER (WHERE type = 'WatchEvent') AS stars, "
+    "count(*) FILTER (WHERE type = 'ForkEvent') AS forks, "
+    "count(*) FILTER (WHERE type = 'PullRequestEvent') AS pull_requests, "
+    "count(*) FILTER (WHERE type = 'IssuesEvent') AS issues, "
+    f"count(*) FILTER (WHERE ({ACTIVITY_LABEL_CASE}) = 'Comment') AS comments, "
+    f"count(DISTINCT {_number('actor', '$.id')}) AS actors FROM dated GROUP BY ALL"
+)
+
+ACTOR_DAILY_ACTIVITY_SQL = (
+    f"WITH {STAGED_EVENTS_CTE}\nSELECT creation_date, {_string('actor', '$.login')} AS login, count(*) AS events, "
+    "count(DISTINCT repo_name) AS repos, min(created_at) AS first_at, max(created_at) AS last_at "
+    "FROM dated GROUP BY ALL"
+)
+
+PUSH_COMMIT_STATS_SQL = (
+    f"WITH {STAGED_EVENTS_CTE},\n"
+    "pushes AS (SELECT creation_date, payload, CASE WHEN json_type(payload, '$.commits') = 'ARRAY' "
+    "THEN json_array_length(payload, '$.commits') ELSE 0 END AS listed, "
+    f"{_number('payload', '$.size')} AS size FROM dated WHERE type = 'PushEvent'),\n"
+    "shas AS (SELECT creation_date, unnest(json_extract(payload, '$.commits[*]')) AS c FROM pushes "
+    "WHERE json_type(payload, '$.commits') = 'ARRAY'),\n"
+    f"distinct_shas AS (SELECT creation_date, count(DISTINCT {_string('c', '$.sha')}) AS distinct_commits "
+    "FROM shas GROUP BY ALL)\n"
+    "SELECT p.creation_date, count(*) AS pushes, CAST(sum(listed) AS BIGINT) AS listed_commits, "
+    "coalesce(any_value(d.distinct_commits), 0) AS distinct_commits, "
+    "count(*) FILTER (WHERE listed = 0) AS empty_pushes, count(*) FILTER (WHERE size > listed) AS truncated_pushes "
+    "FROM pushes p LEFT JOIN distinct_shas d USING (creation_date) GROUP BY p.creation_date"
+)
+
+BOT_EVENTS_CTE = f"""
+logins AS (SELECT *, {_string('actor', '$.login')} AS login FROM dated),
+flagged AS (
+  SELECT l.*, (coalesce(lower(l.login) LIKE '%[bot]', false)
+               OR l.login IN (SELECT login FROM account_flags WHERE is_bot)) AS is_bot_event
+  FROM logins l
+)"""
+
+BOT_SHARE_PER_DAY_SQL = (
+    f"WITH {STAGED_EVENTS_CTE},{BOT_EVENTS_CTE}\nSELECT creation_date, count(*) AS events, "
+    "count(*) FILTER (WHERE is_bot_event) AS bot_events, "
+    "CAST(count(*) FILTER (WHERE is_bot_event) AS DOUBLE) / count(*) AS bot_share FROM flagged GROUP BY ALL"
+)
+
+EXCLUDE_BOT_ACTIVITY_SQL = (
+    f"WITH {STAGED_EVENTS_CTE},{BOT_EVENTS_CTE}\n"
+    "SELECT org, public, repo, payload, actor, created_at, type, id FROM flagged WHERE NOT coalesce(is_bot_event, false)"
+)
+
+PRIMARY_LANGUAGES_CTE = """
+latest AS (
+  SELECT DISTINCT repo_name, language, byte_count, fetched_at FROM repo_languages
+  QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY repo_name)
+),
+per_lang AS (
+  SELECT repo_name, lower(language) AS lang, sum(byte_count) AS bytes FROM latest
+  WHERE language IS NOT NULL GROUP BY ALL
+),
+ranked AS (
+  SELECT repo_name, list(lang ORDER BY bytes DESC, lang) AS languages,
+         arg_min(lang, (-bytes, lang)) AS primary_language, max(bytes) AS primary_bytes,
+         CAST(sum(bytes) AS BIGINT) AS total_bytes
+  FROM per_lang GROUP BY repo_name
+),
+primary_languages AS (
+  SELECT r.repo_name, k.primary_language, CAST(k.primary_bytes AS BIGINT) AS primary_bytes,
+         coalesce(k.total_bytes, 0) AS total_bytes, coalesce(k.languages, []) AS languages
+  FROM (SELECT DISTINCT repo_name FROM repo_languages) r LEFT JOIN ranked k USING (repo_name)
+)"""
+
+REPO_PRIMARY_LANGUAGE_SQL = f"WITH {PRIMARY_LANGUAGES_CTE}\nSELECT * FROM primary_languages"
+
+LANGUAGE_ACTIVITY_PER_DAY_SQL = (
+    f"WITH {STAGED_EVENTS_CTE},{PRIMARY_LANGUAGES_CTE}\n"
+    "SELECT d.creation_date, p.primary_language, count(*) AS events, count(DISTINCT d.repo_name) AS repos "
+    "FROM dated d LEFT JOIN primary_languages p ON p.repo_name = d.repo_name GROUP BY ALL"
+)

@@ -4,9 +4,11 @@ import os
 
 import pytest
 
-from activity_analytics.plans import activity, activity_sql, reports, reports_sql
+from activity_analytics.plans import activity, activity_sql, enrich, reports, reports_sql
 from tests.helpers import duck_rows, spark_rows
 
+TABLES = ("activity_events", "account_flags", "repo_languages")
+
 CASES = [
     (reports.daily_activity_total, reports_sql.DAILY_ACTIVITY_TOTAL_SQL),
     (reports.activity_counts_per_day, reports_sql.ACTIVITY_COUNTS_PER_DAY_SQL),
@@ -35,6 +37,13 @@ CASES = [
     (activity.wiki_page_edits, activity_sql.WIKI_PAGE_EDITS_SQL),
     (activity.monthly_activity_trends, activity_sql.MONTHLY_ACTIVITY_TRENDS_SQL),
     (activity.weekly_star_growth, activity_sql.WEEKLY_STAR_GROWTH_SQL),
+    (activity.repo_activity_profile, activity_sql.REPO_ACTIVITY_PROFILE_SQL),
+    (activity.actor_daily_activity, activity_sql.ACTOR_DAILY_ACTIVITY_SQL),
+    (activity.push_commit_stats, activity_sql.PUSH_COMMIT_STATS_SQL),
+    (enrich.bot_share_per_day, activity_sql.BOT_SHARE_PER_DAY_SQL),
+    (enrich.exclude_bot_activity, activity_sql.EXCLUDE_BOT_ACTIVITY_SQL),
+    (enrich.repo_primary_language, activity_sql.REPO_PRIMARY_LANGUAGE_SQL),
+    (enrich.language_activity_per_day, activity_sql.LANGUAGE_ACTIVITY_PER_DAY_SQL),
 ]
 
 
@@ -44,4 +53,4 @@ def test_matches_reference_sql(spark, data_root, folder, job, sql):
     tables = f"{data_root}/{folder}"
     if not os.path.isdir(tables):
         pytest.skip(f"no {folder} tables")
-    assert spark_rows(job(spark, tables)) == duck_rows(sql, tables)
+    assert spark_rows(job(spark, tables)) == duck_rows(sql, tables, TABLES)
