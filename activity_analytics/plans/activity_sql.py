@@ -177,3 +177,30 @@ LANGUAGE_ACTIVITY_PER_DAY_SQL = (
     "SELECT d.creation_date, p.primary_language, count(*) AS events, count(DISTINCT d.repo_name) AS repos "
     "FROM dated d LEFT JOIN primary_languages p ON p.repo_name = d.repo_name GROUP BY ALL"
 )
+
+ACTIVITY_ANOMALY_DAYS_SQL = (
+    f"WITH {STAGED_EVENTS_CTE},\n"
+    f"counts AS (SELECT creation_date, {ACTIVITY_LABEL_CASE} AS activity_type, count(*) AS count "
+    "FROM dated GROUP BY ALL),\n"
+    "days AS (SELECT CAST(range AS DATE) AS creation_date FROM range("
+    "(SELECT min(creation_date) FROM counts), (SELECT max(creation_date) FROM counts) + INTERVAL 1 DAY, "
+    "INTERVAL 1 DAY)),\n"
+    "dense AS (SELECT d.creation_date, l.activity_type, coalesce(c.count, 0) AS count FROM days d "
+    "CROSS JOIN (SELECT DISTINCT activity_type FROM counts WHERE activity_type IS NOT NULL) l "
+    "LEFT JOIN counts c ON c.creation_date = d.creation_date AND c.activity_type = l.activity_type),\n"
+    "scored AS (SELECT *, count(*) OVER w AS n, avg(count) OVER w AS baseline_mean, "
+    "stddev_pop(count) OVER w AS baseline_std FROM dense "
+    "WINDOW w AS (PARTITION BY activity_type ORDER BY creation_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))\n"
+    "SELECT creation_date, activity_type, count, baseline_mean, baseline_std, "
+    "(count - baseline_mean) / baseline_std AS z FROM scored "
+    "WHERE n >= 14 AND baseline_std > 0 AND abs(count - baseline_mean) / baseline_std >= 3"
+)
+
+TOP_FORKED_WITH_LANGUAGES_SQL = (
+    f"WITH {STAGED_EVENTS_CTE},{PRIMARY_LANGUAGES_CTE},\n"
+    "forks AS (SELECT creation_date, repo_name AS repo_forked, count(*) AS count FROM dated "
+    "WHERE type = 'ForkEvent' GROUP BY creation_date, repo_name QUALIFY row_number() OVER "
+    "(PARTITION BY creation_date ORDER BY count DESC, repo_forked ASC NULLS FIRST) <= 10)\n"
+    "SELECT f.creation_date, f.repo_forked, f.count, p.primary_language, p.languages "
+    "FROM forks f LEFT JOIN primary_languages p ON p.repo_name = f.repo_forked"
+)

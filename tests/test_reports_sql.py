@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from activity_analytics.plans import activity, activity_sql, enrich, reports, reports_sql
+from activity_analytics.plans import activity, activity_sql, archives_sql, enrich, ingest, reports, reports_sql
 from tests.helpers import duck_rows, spark_rows
 
-TABLES = ("activity_events", "account_flags", "repo_languages")
+TABLES = ("activity_events", "account_flags", "repo_languages", "archive_hours", "archive_lines")
 
 CASES = [
     (reports.daily_activity_total, reports_sql.DAILY_ACTIVITY_TOTAL_SQL),
@@ -44,6 +44,10 @@ CASES = [
     (enrich.exclude_bot_activity, activity_sql.EXCLUDE_BOT_ACTIVITY_SQL),
     (enrich.repo_primary_language, activity_sql.REPO_PRIMARY_LANGUAGE_SQL),
     (enrich.language_activity_per_day, activity_sql.LANGUAGE_ACTIVITY_PER_DAY_SQL),
+    (activity.activity_anomaly_days, activity_sql.ACTIVITY_ANOMALY_DAYS_SQL),
+    (enrich.top_forked_with_languages, activity_sql.TOP_FORKED_WITH_LANGUAGES_SQL),
+    (ingest.hourly_manifest, archives_sql.HOURLY_MANIFEST_SQL),
+    (ingest.fetch_status_by_hour, archives_sql.FETCH_STATUS_BY_HOUR_SQL),
 ]
 
 
