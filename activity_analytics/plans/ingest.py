@@ -61,9 +61,22 @@ def parse_archive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return REC.parse_archive_lines(day_lines(spark, tables_dir))
 
 
-def repair_split_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records, _ = archive_records(spark, tables_dir)
-    return records
+def repair_split_records(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the records of every archive file and list the rejected lines.
+
+    The per-line scan is written once (without parsed values) and both
+    outputs are derived from it: ``records/`` and ``rejected_lines/`` (file
+    and line number of every non-blank line in no record).  Returns the
+    records read back.
+    """
+    prepare_session(spark)
+    out = (output_dir or run_folder(spark, "repair")).rstrip("/")
+    scanned = REC.heal_lines(day_lines(spark, tables_dir)).drop("value", "_pair_value")
+    scanned.write.mode("overwrite").parquet(f"{out}/scan")
+    records, rejected = REC.split_scan(spark.read.parquet(f"{out}/scan"))
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected_lines")
+    records.write.mode("overwrite").parquet(f"{out}/records")
+    return spark.read.parquet(f"{out}/records")
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from activity_analytics.operators import staging as S
 from activity_analytics.plans.ingest import accepted_records, load_day
 from activity_analytics.plans.reports import build_report_rows
-from activity_analytics.schema import EVENT_COLUMNS
+from activity_analytics.schema import EVENT_COLUMNS, EVENT_DDL
 from activity_analytics.session import prepare_session, run_folder
 from activity_analytics.sources.catalog import materialize
 from activity_analytics.sources.event_table import merge_into_history, read_history, write_history
@@ -30,7 +30,9 @@ def write_staged(events: DataFrame, output_dir: str, table_name: str | None = No
         materialize(staged_rows, table_name, f"{out}/staged", partition_by=["type"])
     else:
         staged_rows.write.mode("overwrite").partitionBy("type").parquet(f"{out}/staged")
-    staged = events.sparkSession.read.parquet(f"{out}/staged").select(*EVENT_COLUMNS, "rn")
+    staged = events.sparkSession.read.schema(f"{EVENT_DDL}, rn bigint").parquet(f"{out}/staged").select(
+        *EVENT_COLUMNS, "rn"
+    )
     tests = {
         "id_unique": S.check_id_unique(staged),
         "id_not_null": S.check_id_not_null(staged),
@@ -64,6 +66,13 @@ def write_reports(
     return result
 
 
+def stage_events(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the staged table and its three data tests; return the staged table read back."""
+    prepare_session(spark)
+    out = output_dir or run_folder(spark, "staged")
+    return write_staged(read_events(spark, tables_dir), out)
+
+
 def build_daily_reports(
     spark: SparkSession,
     tables_dir: str,

@@ -135,3 +135,15 @@ def test_repair_edge_cases(spark, texts, expected_spans, expected_rejected):
     exp_records, exp_rejected = scan(pdf)
     assert sorted((r[1], r[2]) for r in exp_records) == expected_spans
     assert sorted(r[1] for r in exp_rejected) == expected_rejected
+
+
+def test_repair_job_writes_records_and_rejected_lines(spark, data_root, tmp_path):
+    from activity_analytics.plans import ingest
+
+    folder = f"{data_root}/sf0.01"
+    out = str(tmp_path / "repair")
+    records = ingest.repair_split_records(spark, folder, out)
+    exp_records, exp_rejected = scan(spark.read.parquet(f"{folder}/archive_lines.parquet").toPandas())
+    assert sorted(tuple(r) for r in records.collect()) == exp_records
+    got_rejected = sorted((r.file_name, r.line_no) for r in spark.read.parquet(f"{out}/rejected_lines").collect())
+    assert got_rejected == exp_rejected
