@@ -40,32 +40,28 @@ def _jump(state: DataFrame, rounds: int) -> DataFrame:
     """Pointer jumping: ``(node, ptr, dist, low)`` follows ``ptr`` for up to 2**rounds steps.
 
     ``ptr`` is NULL at a root; ``low`` is the smallest name on the path walked.
-    A node whose pointer reaches a root stops moving and is set aside, so
-    each round joins only the nodes still moving; the targets they look up
-    are read from all nodes, finished or not.  A hot network therefore shrinks out of
-    the join as soon as its nodes reach the root.
+    Many nodes of a large network point at the same node, a hot join key;
+    adaptive execution splits such a key's partition (skew join) or
+    broadcasts the lookup side when it is small.  Rounds stop as soon as no
+    pointer can move further.
     """
-    done = None
     for _ in range(rounds):
-        everything = state if done is None else done.unionByName(state)
-        targets = everything.select(
+        nxt = state.select(
             F.col("node").alias("_n"), F.col("ptr").alias("_p"), F.col("dist").alias("_d"), F.col("low").alias("_l")
         )
-        j = state.join(targets, state["ptr"] == targets["_n"], "left")
-        moves = F.col("_n").isNotNull() & F.col("_p").isNotNull()
-        stepped = j.select(
+        j = state.join(nxt, state["ptr"] == nxt["_n"], "left")
+        moved = F.col("_n").isNotNull() & F.col("_p").isNotNull()
+        state = j.select(
             "node",
-            F.when(moves, F.col("_p")).otherwise(F.col("ptr")).alias("ptr"),
-            F.when(moves, F.col("dist") + F.col("_d")).otherwise(F.col("dist")).alias("dist"),
-            F.when(moves, F.least("low", "_l")).otherwise(F.col("low")).alias("low"),
-            moves.alias("_moved"),
+            F.when(moved, F.col("_p")).otherwise(F.col("ptr")).alias("ptr"),
+            F.when(moved, F.col("dist") + F.col("_d")).otherwise(F.col("dist")).alias("dist"),
+            F.when(moved, F.least("low", "_l")).otherwise(F.least("low", F.coalesce("ptr", "low"))).alias("low"),
         ).checkpoint(eager=True)
-        finished = stepped.filter(~F.col("_moved")).drop("_moved")
-        done = finished if done is None else done.unionByName(finished)
-        state = stepped.filter(F.col("_moved")).drop("_moved")
-        if state.isEmpty():
+        if state.filter(F.col("ptr").isNotNull()).join(
+            state.filter(F.col("ptr").isNotNull()).select(F.col("node").alias("ptr")), "ptr", "left_semi"
+        ).isEmpty():
             break
-    return state if done is None else done.unionByName(state)
+    return state
 
 
 def fork_networks(edges: DataFrame) -> DataFrame:
