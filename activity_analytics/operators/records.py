@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from activity_analytics.functions import json as J
+from activity_analytics.session import checkpoint_root
 
 BLANK_PATTERN = r"^\s*$"
 
@@ -108,7 +109,8 @@ def _scan_chunked(lines: DataFrame, chunk_lines: int) -> DataFrame:
     The window runs per (file, chunk).  Chunk boundaries are stitched with
     one small row per chunk: the first line of the next chunk, the length of
     the run of pairable lines carried into a chunk, and whether the previous
-    chunk's last line starts a pair.
+    chunk's last line starts a pair.  The parsed lines are checkpointed to
+    the shared checkpoint folder before the summaries read them.
     """
     nonblank = lines.filter(~is_blank(F.col("line"))).select(
         "file_name", "line_no", "line", F.floor((F.col("line_no") - 1) / chunk_lines).cast("bigint").alias("_chunk")
@@ -123,6 +125,10 @@ def _scan_chunked(lines: DataFrame, chunk_lines: int) -> DataFrame:
         F.lead("line_no").over(w).alias("_next_no_in"),
         F.row_number().over(w).alias("_r"),
     )
+    # The chunk summaries below read the parsed lines several times; checkpoint
+    # them once (keeping the per-chunk partitioning) instead of parsing again.
+    checkpoint_root(lines.sparkSession)
+    nb = nb.checkpoint(eager=True)
 
     # The first line of the next non-empty chunk, for each chunk's last line.
     firsts = nb.groupBy(*key).agg(
