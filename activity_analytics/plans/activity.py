@@ -258,3 +258,23 @@ def activity_anomaly_days(spark: SparkSession, tables_dir: str, window_days: int
     return scored.filter(
         (F.col("_n") >= min_days) & (F.col("baseline_std") > 0) & (F.abs("z") >= threshold)
     ).select("creation_date", "activity_type", "count", "baseline_mean", "baseline_std", "z")
+
+
+def member_changes_per_org(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collaborator changes (MemberEvent rows) per organisation, day and payload action.
+
+    Organisation: the string at ``org`` $.login; events without one are left
+    out.  Action: the string at ``payload`` $.action, else null.
+    """
+    return (
+        staged(spark, tables_dir)
+        .filter(F.col("type") == "MemberEvent")
+        .select(
+            R.creation_date().alias("creation_date"),
+            J.string_at(J.parse(F.col("org")), "$.login").alias("org_login"),
+            J.string_at(J.parse(F.col("payload")), "$.action").alias("action"),
+        )
+        .filter(F.col("org_login").isNotNull())
+        .groupBy("creation_date", "org_login", "action")
+        .agg(_count("changes"))
+    )

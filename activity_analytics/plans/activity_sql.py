@@ -204,3 +204,11 @@ TOP_FORKED_WITH_LANGUAGES_SQL = (
     "SELECT f.creation_date, f.repo_forked, f.count, p.primary_language, p.languages "
     "FROM forks f LEFT JOIN primary_languages p ON p.repo_name = f.repo_forked"
 )
+
+MEMBER_CHANGES_PER_ORG_SQL = (
+    f"WITH {STAGED_EVENTS_CTE},\n"
+    f"members AS (SELECT creation_date, {_string('org', '$.login')} AS org_login, "
+    f"{_string('payload', '$.action')} AS action FROM dated WHERE type = 'MemberEvent')\n"
+    "SELECT creation_date, org_login, action, count(*) AS changes FROM members "
+    "WHERE org_login IS NOT NULL GROUP BY ALL"
+)

@@ -48,6 +48,7 @@ CASES = [
     (enrich.top_forked_with_languages, activity_sql.TOP_FORKED_WITH_LANGUAGES_SQL),
     (ingest.hourly_manifest, archives_sql.HOURLY_MANIFEST_SQL),
     (ingest.fetch_status_by_hour, archives_sql.FETCH_STATUS_BY_HOUR_SQL),
+    (activity.member_changes_per_org, activity_sql.MEMBER_CHANGES_PER_ORG_SQL),
 ]
 
 
