@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from activity_analytics.llm import ragged
@@ -80,17 +80,17 @@ def _signatures(docs: DataFrame, shingle_words: int, percent: int, levels: np.nd
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, prints, prefixes = [], [], []
-            for keys in ordered_sets(batch.column(1), shingle_words, levels):
+            for keys in ordered_sets(batch.column(2), shingle_words, levels):
                 sizes.append(len(keys))
                 prints.append(fingerprint(keys))
                 prefixes.append(keys[: prefix_length(len(keys), percent)].view(np.int64) if len(keys) else [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "class", "prefix"],
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
+                ["doc_id", "text_hash", "n_shingles", "class", "prefix"],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, class long, prefix array<long>"
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        sign, "doc_id long, text_hash long, n_shingles long, class long, prefix array<long>"
     )
 
 
@@ -198,13 +198,10 @@ def _spanning(n: int, links: np.ndarray) -> np.ndarray:
     return links[kept]
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of `docs`: doc_id, n_shingles and component_id, the smallest doc_id it is linked with.
+def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """One row per row of `docs`: doc_id, text_hash, n_shingles, component_id and group.
 
-    Two documents are linked when the Jaccard similarity of their sets of `shingle_words`-word shingles is at
-    least `percent` hundredths. Words are runs of other bytes than white space, A-Z lower-cased; a text with fewer words is one
-    shingle. Null texts and texts without words have no shingles and no links: component_id is their own doc_id.
-    Rows with a null doc_id take part in links but never name a group; repeated rows are linked with each other.
+    Groups have numbers of their own, since a doc_id that stands for several texts can name several of them.
     """
     levels = rarity_levels(docs, shingle_words)
     signed = stored(_signatures(docs, shingle_words, percent, levels), "signatures")
@@ -254,12 +251,44 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     named = signed.groupBy("class").agg(F.min("doc_id").alias("least")).where("class is not null").join(groups, "class", "left")
     named = named.withColumn("group", F.coalesce("group", "class"))
     least = named.groupBy("group").agg(F.min("least").alias("component_id"))
-    names = named.join(least, "group").select("class", "component_id")
+    names = named.join(least, "group").select("class", "group", "component_id")
     return signed.drop("prefix").join(names, "class", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+        "doc_id", "text_hash", "group", "n_shingles", F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
     )
 
 
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """One row per row of `docs`: doc_id, n_shingles and component_id, the smallest doc_id it is linked with.
+
+    Two documents are linked when the Jaccard similarity of their sets of `shingle_words`-word shingles is at
+    least `percent` hundredths. Words are runs of other bytes than white space, A-Z lower-cased; a text with fewer words is one
+    shingle. Null texts and texts without words have no shingles and no links: component_id is their own doc_id.
+    Rows with a null doc_id take part in links but never name a group; repeated rows are linked with each other.
+    """
+    return _grouped(docs, shingle_words, percent).drop("text_hash", "group")
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of `docs` without all but one document of each near-duplicate group, with all their columns.
+
+    The one that stays has the group's smallest doc_id; rows that are equal in doc_id and text count as one.
+    Documents without words are in no group, so they all stay.
+    """
+    found = stored(_grouped(docs, shingle_words, percent).where("n_shingles > 0"), "near-duplicates")
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    first = found.groupBy("group").agg(F.min(name).alias("first"))
+    rows = found.groupBy("group", "doc_id", "text_hash").count().join(first, "group")
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    cut = stored(rows.where(~stays | (F.col("count") > 1)).select("doc_id", "text_hash", stays.alias("stays")), "dropped")
+
+    def same(names: DataFrame) -> Column:
+        return docs["doc_id"].cast("long").eqNullSafe(names["doc_id"]) & (F.xxhash64(docs["text"]) == names["text_hash"])
+
+    repeated = cut.where("stays")
+    once = docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(cut, same(cut), "left_anti").union(once)
+
+
 def shingle_similarity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles are at least 85% alike."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle_words=4, percent=85)

@@ -83,13 +83,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def prefix_hashes(data: np.ndarray, values: np.ndarray = PLAIN_VALUES) -> np.ndarray:
-    """Polynomial hash of every prefix of `data`; `range_hashes` takes the hash of any range from it."""
-    out = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(values[data] * powers(_BASE, len(data))[: len(data)], out=out[1:])
+def prefix_sums(values: np.ndarray) -> np.ndarray:
+    """Polynomial hash of every prefix of a sequence of 64-bit values; `range_hashes` takes the hash of any range from it."""
+    out = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * powers(_BASE, len(values))[: len(values)], out=out[1:])
     return out
 
 
+def prefix_hashes(data: np.ndarray, values: np.ndarray = PLAIN_VALUES) -> np.ndarray:
+    """The same for bytes, each of which stands for one of 256 random values."""
+    return prefix_sums(values[data])
+
+
 def range_hashes(prefixes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of data[start:end] for each pair; equal bytes give equal hashes wherever they stand."""
     return (prefixes[ends] - prefixes[starts]) * powers(_INVERSE, len(prefixes))[starts]
