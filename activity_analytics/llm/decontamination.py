@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activity_analytics.llm.stored import stored
+from activity_analytics.llm.stored import small_side, stored
 from activity_analytics.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -113,6 +113,7 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
 def without_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The rows of `docs` that `contamination` does not reject, with all their columns."""
     bad = contamination(docs, items, **options).where("contaminated").select(F.col("doc_id").alias("bad_id"), "text_hash").distinct()
+    bad = small_side(stored(bad, "contaminated"))
     same = docs["doc_id"].cast("long").eqNullSafe(bad["bad_id"]) & (F.xxhash64(docs["text"]) == bad["text_hash"])
     return docs.join(bad, same, "left_anti")
 

@@ -6,7 +6,7 @@ Taking rare shingles first keeps boilerplate out of those prefixes, so few unrel
 
 1. A table of fixed size estimates how common each shingle is. It decides the order, never a result.
 2. Texts with equal sets form one class; copies cost nothing from here on.
-3. Classes that share a prefix shingle get a common cluster number.
+3. Classes that share a prefix shingle, and that length, place and hash ranges don't rule out, get a common cluster number.
 4. Each cluster, in blocks of bounded size, is joined on its prefixes with length, positional and suffix
    filters, and each pair that is left is verified once against the whole sets.
 5. Verified links are merged into components.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from activity_analytics.llm import ragged
 from activity_analytics.llm.components import components
-from activity_analytics.llm.stored import stored
+from activity_analytics.llm.stored import small_side, stored
 from activity_analytics.sources.tables import read_table
 
 #: Cells of the table that estimates how common shingles are; its size does not depend on the corpus.
@@ -69,6 +69,11 @@ def fingerprint(keys: np.ndarray) -> int | None:
     return int(ragged.mix(keys).sum(dtype=np.uint64).view(np.int64)) if len(keys) else None
 
 
+def range_counts(keys: np.ndarray) -> np.ndarray:
+    """How many shingles of a set lie in each of 64 parts of the hash space."""
+    return np.bincount((keys & np.uint64(63)).astype(np.int64), minlength=64).astype(np.uint32)
+
+
 def prefix_length(n: int | np.ndarray, percent: int) -> int | np.ndarray:
     """How many of n ordered shingles must be compared so that no pair of at least `percent` similarity is missed."""
     return n - (percent * n + 99) // 100 + 1
@@ -79,93 +84,96 @@ def _signatures(docs: DataFrame, shingle_words: int, percent: int, levels: np.nd
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, prefixes = [], [], []
+            sizes, prints, prefixes, ranges = [], [], [], []
             for keys in ordered_sets(batch.column(2), shingle_words, levels):
                 sizes.append(len(keys))
                 prints.append(fingerprint(keys))
                 prefixes.append(keys[: prefix_length(len(keys), percent)].view(np.int64) if len(keys) else [])
+                ranges.append(range_counts(keys).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "text_hash", "n_shingles", "class", "prefix"],
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(ranges)],
+                ["doc_id", "text_hash", "n_shingles", "class", "prefix", "ranges"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        sign, "doc_id long, text_hash long, n_shingles long, class long, prefix array<long>"
+        sign, "doc_id long, text_hash long, n_shingles long, class long, prefix array<long>, ranges binary"
     )
 
 
-def _first_of_each_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by (shingle, class): link every class with the first class of its shingle."""
-    last, first = None, None
+def _shared_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by their first column, those that share its value with another row."""
+    last, before = None, None  # the row that waits for its successor, and the value of the one before it
     for batch in batches:
-        token, node = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-        if not len(token):
+        if not batch.num_rows:
             continue
-        new = np.concatenate([[last is None or token[0] != last], token[1:] != token[:-1]])
-        run = np.cumsum(new)
-        heads = np.concatenate([[first if first is not None else node[0]], node[new]])
-        leader = heads[run]
-        last, first = token[-1], leader[-1]
-        pairs = pd.DataFrame({"a": node, "b": leader})
-        yield pa.RecordBatch.from_pandas(pairs[pairs["a"] != pairs["b"]].drop_duplicates(), preserve_index=False)
+        rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
+        token = rows.column(0).to_numpy()
+        same = np.concatenate([[before is not None and token[0] == before], token[1:] == token[:-1]])
+        keep = same[:-1] | same[1:]
+        yield from rows.slice(0, len(token) - 1).filter(pa.array(keep)).to_batches()
+        last = rows.slice(len(token) - 1).to_batches()[0]
+        before = token[-2] if len(token) > 1 else before
+    if last is not None and before is not None and last.column(0)[0].as_py() == before:
+        yield last
 
 
 def whole_groups(frames: Iterator[pd.DataFrame], key: str, weight: str, limit: int) -> Iterator[pd.DataFrame]:
     """Regroup sorted frames so that each holds whole groups of `key` and, beyond one group, at most `limit` of `weight`."""
-    held: list[pd.DataFrame] = []
-    total = 0
+    held: pd.DataFrame | None = None
     for frame in frames:
-        for _, group in frame.groupby(key, sort=False):
-            same = bool(held) and held[-1][key].iloc[0] == group[key].iloc[0]
-            if held and not same and total + group[weight].sum() > limit:
-                yield pd.concat(held)
-                held, total = [], 0
-            held.append(group)
-            total += group[weight].sum()
-    if held:
-        yield pd.concat(held)
-
-
-def _candidates(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Pairs of rows that share a prefix shingle and pass the length, positional and suffix filters.
-
-    `sets` is sorted by size. Returns rows of two indices, the larger set first.
+        held = frame if held is None else pd.concat([held, frame], ignore_index=True)
+        # the last group may go on in the next frame
+        while len(held):
+            ends = np.flatnonzero(held[key].to_numpy()[1:] != held[key].to_numpy()[:-1]) + 1
+            total = held[weight].cumsum().to_numpy()
+            if not len(ends) or total[-1] <= limit:
+                break
+            fitting = ends[total[ends - 1] <= limit]
+            cut = fitting[-1] if len(fitting) else ends[0]
+            yield held.iloc[:cut].reset_index(drop=True)
+            held = held.iloc[cut:].reset_index(drop=True)
+    if held is not None and len(held):
+        yield held
+
+
+def _meeting(token: np.ndarray, row: np.ndarray, place: np.ndarray, sizes: np.ndarray, ranges: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs of sets that share a prefix shingle and pass the length, positional and suffix filters.
+
+    `token`, `row` and `place` say which shingle stands at which place of which set; `sizes` and `ranges` describe the sets.
+    Returns rows of two indices, the one of the larger set first.
     """
-    sizes = np.array([len(s) for s in sets])
-    lengths = prefix_length(sizes, percent)
-    token = np.concatenate([s[:n] for s, n in zip(sets, lengths, strict=True)])
-    row = np.repeat(np.arange(len(sets)), lengths)
-    place = np.arange(len(token)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    order = np.lexsort((row, token))
+    order = np.lexsort((row, sizes[row], token))
     token, row, place = token[order], row[order], place[order]
-    heads = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
+    heads = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])[: len(token)])
     rank = np.arange(len(token)) - np.repeat(heads, np.diff(np.append(heads, len(token))))
-    # how many shingles of each hash range a set has: what the ranges can share bounds the intersection
-    ranges = np.stack([np.bincount((s & np.uint64(63)).astype(np.int64), minlength=64) for s in sets]).astype(np.uint16)
-    found: list[np.ndarray] = []
+    found = [np.empty(0, dtype=np.int64)]
     for back in range(1, int(rank.max(initial=0)) + 1):
         later = np.flatnonzero(rank >= back)
         x, y = row[later], row[later - back]
         need = -(-percent * (sizes[x] + sizes[y]) // (100 + percent))
-        ahead = np.minimum(sizes[x] - place[later], sizes[y] - place[later - back]) + np.minimum(place[later], place[later - back])
-        keep = (100 * sizes[y] >= percent * sizes[x]) & (ahead >= need)
-        found.append(np.unique(x[keep] * len(sets) + y[keep]))
-    pairs = np.unique(np.concatenate(found)) if found else np.empty(0, np.int64)
+        most = np.minimum(sizes[x] - place[later], sizes[y] - place[later - back]) + np.minimum(place[later], place[later - back])
+        keep = (100 * sizes[y] >= percent * sizes[x]) & (most >= need) & (x != y)
+        found.append(np.unique(x[keep] * len(sizes) + y[keep]))
+    pairs = np.unique(np.concatenate(found))
     out = []
     for part in np.array_split(pairs, len(pairs) // 100_000 + 1):
-        x, y = part // len(sets), part % len(sets)
-        shared = np.minimum(ranges[x], ranges[y]).sum(axis=1)
+        x, y = part // len(sizes), part % len(sizes)
+        # two sets can't share more than the smaller count of each hash range
+        shared = np.minimum(ranges[x], ranges[y]).sum(axis=1, dtype=np.int64)
         out.append(part[(100 + percent) * shared >= percent * (sizes[x] + sizes[y])])
     pairs = np.concatenate(out)
-    return np.stack([pairs // len(sets), pairs % len(sets)], axis=1)
+    return np.stack([pairs // len(sizes), pairs % len(sizes)], axis=1)
 
 
 def similar_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Every pair of sets (sorted by size) with a Jaccard similarity of at least `percent`, as rows of two indices."""
-    pairs = _candidates(sets, percent)
+    sizes = np.array([len(s) for s in sets])
+    lengths = prefix_length(sizes, percent)
+    token = np.concatenate([s[:n] for s, n in zip(sets, lengths, strict=True)])
+    place = np.arange(len(token)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    pairs = _meeting(token, np.repeat(np.arange(len(sets)), lengths), place, sizes, np.stack([range_counts(s) for s in sets]), percent)
     if not len(pairs):
         return pairs
-    sizes = np.array([len(s) for s in sets])
     ids, flat = np.unique(np.concatenate(sets), return_inverse=True)
     cuts = np.concatenate([[0], np.cumsum(sizes)])
     marked = np.zeros(len(ids), dtype=bool)
@@ -205,18 +213,33 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """
     levels = rarity_levels(docs, shingle_words)
     signed = stored(_signatures(docs, shingle_words, percent, levels), "signatures")
-    classes = signed.where("class is not null").groupBy("class").agg(F.first("prefix").alias("prefix"))
+    classes = signed.where("class is not null").groupBy("class").agg(
+        *(F.first(c).alias(c) for c in ("prefix", "ranges", "n_shingles")), F.min("doc_id").alias("doc_id")
+    )
+    classes = stored(classes, "shingle-classes")
+    tokens = classes.select("class", F.posexplode("prefix").alias("place", "token")).select("token", "class", "place")
+    tokens = stored(tokens.repartition("token").sortWithinPartitions("token").mapInArrow(_shared_tokens, tokens.schema), "shared-shingles")
+
+    def meet(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in whole_groups(frames, "token", "weight", 200_000):
+            names, first, row = np.unique(frame["class"], return_index=True, return_inverse=True)
+            sizes = frame["n_shingles"].to_numpy()[first]
+            ranges = np.stack([np.frombuffer(r, np.uint32) for r in frame["ranges"].iloc[first]])
+            pairs = _meeting(frame["token"].to_numpy(), row, frame["place"].to_numpy(), sizes, ranges, percent)
+            kept = _spanning(len(names), pairs)
+            yield pd.DataFrame({"a": names[kept[:, 0]], "b": names[kept[:, 1]]})
+
     met = (
-        classes.select(F.explode("prefix").alias("token"), "class")
+        tokens.join(classes.select("class", "n_shingles", "ranges"), "class")
+        .withColumn("weight", F.lit(1))
         .repartition("token")
-        .sortWithinPartitions("token", "class")
-        .mapInArrow(_first_of_each_run, "a long, b long")
+        .sortWithinPartitions("token")
+        .mapInPandas(meet, "a long, b long")
     )
     clusters = stored(components(met).select(F.col("node").alias("class"), F.col("component").alias("cluster")), "clusters")
     clusters = clusters.union(clusters.select("cluster", "cluster").distinct())
 
-    chosen = signed.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    members = stored(chosen.join(clusters, "class"), "members")
+    members = stored(classes.select("class", "doc_id", F.col("n_shingles").alias("n")).join(clusters, "class"), "members")
     blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
     block = F.pmod(F.xxhash64("class"), F.col("blocks"))
     dealt = (
@@ -238,6 +261,7 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
             kept = _spanning(len(sets), similar_pairs(sets, percent))
             yield pd.DataFrame({"a": names[kept[:, 0]], "b": names[kept[:, 1]]})
 
+    dealt = small_side(stored(dealt, "blocks"))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     found = (
         texts.join(dealt, texts["doc_id"].eqNullSafe(dealt["doc_id"]))
@@ -248,11 +272,11 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     )
     groups = components(found)
     groups = groups.union(groups.select("component", "component").distinct()).toDF("class", "group")
-    named = signed.groupBy("class").agg(F.min("doc_id").alias("least")).where("class is not null").join(groups, "class", "left")
+    named = classes.select("class", F.col("doc_id").alias("least")).join(groups, "class", "left")
     named = named.withColumn("group", F.coalesce("group", "class"))
     least = named.groupBy("group").agg(F.min("least").alias("component_id"))
     names = named.join(least, "group").select("class", "group", "component_id")
-    return signed.drop("prefix").join(names, "class", "left").select(
+    return signed.drop("prefix", "ranges").join(names, "class", "left").select(
         "doc_id", "text_hash", "group", "n_shingles", F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
     )
 
@@ -284,7 +308,7 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
     def same(names: DataFrame) -> Column:
         return docs["doc_id"].cast("long").eqNullSafe(names["doc_id"]) & (F.xxhash64(docs["text"]) == names["text_hash"])
 
-    repeated = cut.where("stays")
+    cut, repeated = small_side(cut), small_side(cut.where("stays"))
     once = docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
     return docs.join(cut, same(cut), "left_anti").union(once)
 

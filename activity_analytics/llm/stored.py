@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from activity_analytics.session import run_folder
 
@@ -13,3 +14,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def small_side(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """`df` for the small side of a join with texts, marked for broadcast if it has at most `most_rows` narrow rows.
+
+    With more rows Spark plans the same join by shuffling both sides. `df` should be a stored table, which counts at once.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df

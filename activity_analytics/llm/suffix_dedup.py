@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from activity_analytics.llm import marks, ragged
 from activity_analytics.llm.jaccard_join import whole_groups
+from activity_analytics.llm.stored import stored
 from activity_analytics.sources.tables import read_table
 
 #: Bytes of text that one sort handles, beyond a single anchor's.
@@ -219,8 +220,11 @@ def without_repeats(docs: DataFrame, length: int = 200, anchor: int = 128) -> Da
     Returns doc_id, n_bytes, n_removed, n_spans and kept (binary). The same document counts as elsewhere, overlaps count,
     and all is judged on the texts as given. Null texts are empty; texts shorter than `length` stay whole.
     """
-    ranges = repeated_ranges(docs, length, anchor).groupBy(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_text"))
+    found = stored(repeated_ranges(docs, length, anchor), "repeated-ranges")
+    few = found.count() <= 1_000_000
+    ranges = found.groupBy(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_text"))
     ranges = ranges.agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+    ranges = F.broadcast(ranges) if few else ranges
     same = docs["doc_id"].cast("long").eqNullSafe(ranges["of_id"]) & (F.xxhash64(docs["text"]) == ranges["of_text"])
     joined = docs.join(ranges, same, "left").select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"], "ranges")
 

@@ -21,7 +21,7 @@ from activity_analytics.llm.training_rows import TrainingRows, fit_logistic, hel
 from activity_analytics.sources.tables import read_table
 
 #: Labelled documents of each class that the chain is fitted on.
-PER_CLASS = 2000
+PER_CLASS = 1500
 #: Held out: crc32(doc_id) mod 4 = 2.
 FOLDS, FOLD = 4, 2
 THRESHOLD = 0.3
@@ -131,6 +131,13 @@ def document_features(p: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.column_stack([np.log1p(np.maximum(sums, 0)), most, np.sqrt(np.maximum(sums, 0) / np.maximum(n, 1))])
 
 
+def _rows_of(offsets: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of some texts, one after the other, and the offsets that cut them."""
+    n = np.diff(offsets)[texts]
+    cuts = np.concatenate([[0], np.cumsum(n)])
+    return np.arange(cuts[-1]) + np.repeat(offsets[:-1][texts] - cuts[:-1], n), cuts
+
+
 def fit_chain(rows: TrainingRows, passes: int = 12, rate: float = 0.5) -> Chain:
     """Train by stochastic gradient ascent on the likelihood of the token labels. Without both classes nothing is toxic."""
     weights, transitions = np.zeros(_CELLS), np.zeros((2, 2))
@@ -150,10 +157,8 @@ def fit_chain(rows: TrainingRows, passes: int = 12, rate: float = 0.5) -> Chain:
     squares, turn_squares = np.full(_CELLS, 1e-6), np.full((2, 2), 1e-6)
     for _ in range(passes):
         rng.shuffle(learned)
-        for batch in np.array_split(learned, max(1, len(learned) // 500)):
-            n = np.diff(offsets)[batch]
-            cuts = np.concatenate([[0], np.cumsum(n)])
-            at = np.arange(cuts[-1]) + np.repeat(offsets[:-1][batch] - cuts[:-1], n)
+        for batch in np.array_split(learned, max(1, len(learned) // 250)):
+            at, cuts = _rows_of(offsets, batch)
             own, y = features[at], tags[at].astype(float)
             p, ahead, back = marginals(weights[own].sum(axis=1), cuts, transitions)
             slope = np.bincount(own.ravel(), weights=np.repeat(y - p, own.shape[1]), minlength=_CELLS) - 1e-3 * weights
@@ -168,8 +173,9 @@ def fit_chain(rows: TrainingRows, passes: int = 12, rate: float = 0.5) -> Chain:
             turn = seen - (joint / joint.sum(axis=(0, 1))).sum(axis=2)
             turn_squares += turn**2
             transitions += 0.1 * turn / np.sqrt(turn_squares)
-    p, _, _ = marginals(weights[features].sum(axis=1), offsets, transitions)
-    score = fit_logistic(document_features(p, offsets)[judged], rows.labels[judged], rows.weights[judged])
+    at, cuts = _rows_of(offsets, judged)
+    p, _, _ = marginals(weights[features[at]].sum(axis=1), cuts, transitions)
+    score = fit_logistic(document_features(p, cuts), rows.labels[judged], rows.weights[judged])
     return Chain(weights.astype(np.float32), transitions, score)
 
 
