@@ -6,7 +6,7 @@ Taking rare shingles first keeps boilerplate out of those prefixes, so few unrel
 
 1. A table of fixed size estimates how common each shingle is. It decides the order, never a result.
 2. Texts with equal sets form one class; copies cost nothing from here on.
-3. Classes that share a prefix shingle, and that length, place and hash ranges don't rule out, get a common cluster number.
+3. Classes that share enough prefix shingles, and that length, place and hash ranges don't rule out, get a common cluster number.
 4. Each cluster, in blocks of bounded size, is joined on its prefixes with length, positional and suffix
    filters, and each pair that is left is verified once against the whole sets.
 5. Verified links are merged into components.
@@ -136,8 +136,8 @@ def whole_groups(frames: Iterator[pd.DataFrame], key: str, weight: str, limit: i
         yield held
 
 
-def _meeting(token: np.ndarray, row: np.ndarray, place: np.ndarray, sizes: np.ndarray, ranges: np.ndarray, percent: int) -> np.ndarray:
-    """Pairs of sets that share a prefix shingle and pass the length, positional and suffix filters.
+def _meeting(token: np.ndarray, row: np.ndarray, place: np.ndarray, sizes: np.ndarray, ranges: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of sets that share prefix shingles and pass the length, positional and suffix filters, with how many they share.
 
     `token`, `row` and `place` say which shingle stands at which place of which set; `sizes` and `ranges` describe the sets.
     Returns rows of two indices, the one of the larger set first.
@@ -146,23 +146,39 @@ def _meeting(token: np.ndarray, row: np.ndarray, place: np.ndarray, sizes: np.nd
     token, row, place = token[order], row[order], place[order]
     heads = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])[: len(token)])
     rank = np.arange(len(token)) - np.repeat(heads, np.diff(np.append(heads, len(token))))
-    found = [np.empty(0, dtype=np.int64)]
-    for back in range(1, int(rank.max(initial=0)) + 1):
+    found, shared = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    waiting, held = [], 0
+    most_back = int(rank.max(initial=0))
+    for back in range(1, most_back + 1):
         later = np.flatnonzero(rank >= back)
         x, y = row[later], row[later - back]
         need = -(-percent * (sizes[x] + sizes[y]) // (100 + percent))
         most = np.minimum(sizes[x] - place[later], sizes[y] - place[later - back]) + np.minimum(place[later], place[later - back])
         keep = (100 * sizes[y] >= percent * sizes[x]) & (most >= need) & (x != y)
-        found.append(np.unique(x[keep] * len(sizes) + y[keep]))
-    pairs = np.unique(np.concatenate(found))
-    out = []
-    for part in np.array_split(pairs, len(pairs) // 100_000 + 1):
-        x, y = part // len(sizes), part % len(sizes)
+        waiting.append(x[keep] * len(sizes) + y[keep])
+        held += len(waiting[-1])
+        if held > 5_000_000 or back == most_back:
+            new = np.concatenate(waiting)
+            found, at = np.unique(np.concatenate([found, new]), return_inverse=True)
+            shared = np.bincount(at, weights=np.concatenate([shared, np.ones(len(new))]), minlength=len(found)).astype(np.int64)
+            waiting, held = [], 0
+    x, y = found // max(1, len(sizes)), found % max(1, len(sizes))
+    keep = np.zeros(len(found), dtype=bool)
+    for start in range(0, len(found), 100_000):
+        i, j = x[start : start + 100_000], y[start : start + 100_000]
         # two sets can't share more than the smaller count of each hash range
-        shared = np.minimum(ranges[x], ranges[y]).sum(axis=1, dtype=np.int64)
-        out.append(part[(100 + percent) * shared >= percent * (sizes[x] + sizes[y])])
-    pairs = np.concatenate(out)
-    return np.stack([pairs // len(sizes), pairs % len(sizes)], axis=1)
+        bound = np.minimum(ranges[i], ranges[j]).sum(axis=1, dtype=np.int64)
+        keep[start : start + 100_000] = (100 + percent) * bound >= percent * (sizes[i] + sizes[j])
+    return np.stack([x[keep], y[keep]], axis=1), shared[keep]
+
+
+def least_shared(x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
+    """How many shingles the prefixes of two similar sets of sizes x and y have in common at least.
+
+    All but few shingles of such sets are shared, and a shared one is at most those few places further on in the other set.
+    """
+    both = -(-percent * (x + y) // (100 + percent))
+    return np.maximum(1, both + 1 - -(-percent * np.maximum(x, y) // 100))
 
 
 def similar_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -171,7 +187,9 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
     lengths = prefix_length(sizes, percent)
     token = np.concatenate([s[:n] for s, n in zip(sets, lengths, strict=True)])
     place = np.arange(len(token)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    pairs = _meeting(token, np.repeat(np.arange(len(sets)), lengths), place, sizes, np.stack([range_counts(s) for s in sets]), percent)
+    ranges = np.stack([range_counts(s) for s in sets])
+    pairs, shared = _meeting(token, np.repeat(np.arange(len(sets)), lengths), place, sizes, ranges, percent)
+    pairs = pairs[shared >= least_shared(sizes[pairs[:, 0]], sizes[pairs[:, 1]], percent)]
     if not len(pairs):
         return pairs
     ids, flat = np.unique(np.concatenate(sets), return_inverse=True)
@@ -225,16 +243,20 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
             names, first, row = np.unique(frame["class"], return_index=True, return_inverse=True)
             sizes = frame["n_shingles"].to_numpy()[first]
             ranges = np.stack([np.frombuffer(r, np.uint32) for r in frame["ranges"].iloc[first]])
-            pairs = _meeting(frame["token"].to_numpy(), row, frame["place"].to_numpy(), sizes, ranges, percent)
-            kept = _spanning(len(names), pairs)
-            yield pd.DataFrame({"a": names[kept[:, 0]], "b": names[kept[:, 1]]})
+            pairs, shared = _meeting(frame["token"].to_numpy(), row, frame["place"].to_numpy(), sizes, ranges, percent)
+            x, y = pairs.T
+            yield pd.DataFrame({"a": names[x], "b": names[y], "shared": shared, "least": least_shared(sizes[x], sizes[y], percent)})
 
     met = (
         tokens.join(classes.select("class", "n_shingles", "ranges"), "class")
         .withColumn("weight", F.lit(1))
         .repartition("token")
         .sortWithinPartitions("token")
-        .mapInPandas(meet, "a long, b long")
+        .mapInPandas(meet, "a long, b long, shared long, least long")
+        .groupBy("a", "b", "least")
+        .agg(F.sum("shared").alias("shared"))
+        .where("shared >= least")
+        .select("a", "b")
     )
     clusters = stored(components(met).select(F.col("node").alias("class"), F.col("component").alias("cluster")), "clusters")
     clusters = clusters.union(clusters.select("cluster", "cluster").distinct())
