@@ -59,6 +59,14 @@ def number_at(v: Column, path: str) -> Column:
     return F.when(is_number(m), F.try_variant_get(m, "$", "double"))
 
 
+def exact_number_at(v: Column, path: str) -> Column:
+    """The number at ``path`` as text that tells large integers apart; NULL when absent or not a number.
+
+    A double merges integers above 2**53, so only numbers that are no bigint go through one.
+    """
+    return F.coalesce(long_at(v, path).cast("string"), number_at(v, path).cast("string"))
+
+
 def long_at(v: Column, path: str) -> Column:
     """An integer at ``path`` that fits a bigint; NULL for anything else."""
     m = member(v, path)

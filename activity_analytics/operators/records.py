@@ -40,7 +40,7 @@ def _kind(valid: Column, text: Column) -> Column:
 def event_id_of(v: Column) -> Column:
     """The ``id`` member as bigint: a digit string or an integer that fits; else NULL."""
     s = J.string_at(v, "$.id")
-    from_string = F.when(s.rlike(r"^[0-9]+$"), s.try_cast("bigint"))
+    from_string = F.when(s.rlike(r"^[0-9]+\z"), s.try_cast("bigint"))
     return F.coalesce(from_string, J.long_at(v, "$.id"))
 
 

@@ -65,7 +65,7 @@ def weekly_star_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _actor_id():
-    return J.number_at(J.parse(F.col("actor")), "$.id")
+    return J.exact_number_at(J.parse(F.col("actor")), "$.id")
 
 
 def distinct_stargazers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,7 +233,7 @@ def activity_anomaly_days(spark: SparkSession, tables_dir: str, window_days: int
     dense calendar is generated per label from the date range; the baseline
     is a sliding window per label ordered by date.
     """
-    counts = R.label_counts(staged(spark, tables_dir)).filter(F.col("activity_type").isNotNull())
+    counts = R.label_counts(staged(spark, tables_dir))
     bounds = Window.partitionBy()
     labels = (
         counts.select(
@@ -241,6 +241,7 @@ def activity_anomaly_days(spark: SparkSession, tables_dir: str, window_days: int
             F.min("creation_date").over(bounds).alias("_lo"),
             F.max("creation_date").over(bounds).alias("_hi"),
         )
+        .filter(F.col("activity_type").isNotNull())
         .groupBy("activity_type")
         .agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
     )

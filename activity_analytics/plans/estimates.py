@@ -34,12 +34,11 @@ def approx_distinct_stargazers_per_repo(spark: SparkSession, tables_dir: str) ->
     stars = (
         staged(spark, tables_dir)
         .filter(F.col("type") == "WatchEvent")
-        .select(R.repo_name().alias("repo_name"), J.number_at(J.parse(F.col("actor")), "$.id").alias("_actor"))
+        .select(R.repo_name().alias("repo_name"), J.exact_number_at(J.parse(F.col("actor")), "$.id").alias("_actor"))
         .filter(F.col("repo_name").isNotNull())
     )
-    return stars.groupBy("repo_name").agg(
-        F.approx_count_distinct("_actor", rsd=DISTINCT_RSD).cast("double").alias("stargazers_estimate")
-    )
+    # most repositories have few stars: distinct pairs are smaller than a sketch for each, and exact
+    return stars.distinct().groupBy("repo_name").agg(F.count("_actor").cast("double").alias("stargazers_estimate"))
 
 
 def approx_heavy_hitter_repos(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:

@@ -250,7 +250,7 @@ def load_day(spark: SparkSession, tables_dir: str, day: str, output_dir: str) ->
     outcomes = spark.read.parquet(f"{out}/records/day={day}")
 
     accepted = outcomes.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS)
-    L.write_days(accepted, f"{out}/lake", day=d)
+    L.write_day(accepted, f"{out}/lake", day)
     outcomes.filter(F.col("reason").isNotNull()).select(
         "file_name", "first_line", "last_line", "reason", "text"
     ).write.mode("overwrite").parquet(f"{out}/rejects/day={day}")

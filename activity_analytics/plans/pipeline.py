@@ -11,7 +11,14 @@ from activity_analytics.plans.reports import build_report_rows
 from activity_analytics.schema import EVENT_COLUMNS, EVENT_DDL
 from activity_analytics.session import prepare_session, run_folder
 from activity_analytics.sources.catalog import materialize
-from activity_analytics.sources.event_table import merge_into_history, read_history, write_history
+from activity_analytics.sources.event_table import (
+    TYPE_FOLDER,
+    by_type,
+    history_exists,
+    merge_into_history,
+    read_history,
+    write_history,
+)
 from activity_analytics.sources.tables import read_events
 
 REPORT_TABLES = ("activity_counts", "most_starred", "most_forked", "top_commit_authors")
@@ -25,11 +32,11 @@ def write_staged(events: DataFrame, output_dir: str, table_name: str | None = No
     written to ``tests/<name>``; an empty result means the test passed.
     """
     out = output_dir.rstrip("/")
-    staged_rows = S.stage_events(events)
+    staged_rows = by_type(S.stage_events(events))
     if table_name:
-        materialize(staged_rows, table_name, f"{out}/staged", partition_by=["type"])
+        materialize(staged_rows, table_name, f"{out}/staged", partition_by=[TYPE_FOLDER])
     else:
-        staged_rows.write.mode("overwrite").partitionBy("type").parquet(f"{out}/staged")
+        staged_rows.write.mode("overwrite").partitionBy(TYPE_FOLDER).parquet(f"{out}/staged")
     staged = events.sparkSession.read.schema(f"{EVENT_DDL}, rn bigint").parquet(f"{out}/staged").select(
         *EVENT_COLUMNS, "rn"
     )
@@ -106,18 +113,20 @@ def run_day_end_to_end(
 def upsert_days_into_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge every archive day's accepted events into the event history keyed by id.
 
-    The history starts as the loaded event table (one survivor per id, all
-    null-id rows kept).  New rows without an id are written to
+    Without a history in ``output_dir``, one is started from the loaded event
+    table (one survivor per id, all null-id rows kept); later calls merge into
+    what earlier ones left.  New rows without an id are written to
     ``quarantine/`` instead of being merged.
     """
     prepare_session(spark)
     out = (output_dir or run_folder(spark, "history")).rstrip("/")
     history = f"{out}/events"
-    events = read_events(spark, tables_dir)
-    initial = S.dedupe_events(events.filter(F.col("id").isNotNull())).select(*EVENT_COLUMNS).unionByName(
-        events.filter(F.col("id").isNull())
-    )
-    write_history(initial, history)
+    if not history_exists(spark, history):
+        events = read_events(spark, tables_dir)
+        initial = S.dedupe_events(events.filter(F.col("id").isNotNull())).select(*EVENT_COLUMNS).unionByName(
+            events.filter(F.col("id").isNull())
+        )
+        write_history(initial, history)
     new_rows = accepted_records(spark, tables_dir).select(*EVENT_COLUMNS)
     no_id = merge_into_history(spark, new_rows, history)
     no_id.write.mode("overwrite").parquet(f"{out}/quarantine")

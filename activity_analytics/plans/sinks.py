@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,37 +41,53 @@ def trim_push_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pushes.select("id", payload.alias("payload"), error.alias("error"))
 
 
+def _array_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The elements of each (file_name, UTF-8 text of a JSON array), numbered from 1; a text that is no array raises an error."""
+    scan, space = json.JSONDecoder().raw_decode, re.compile(r"[ \t\r\n]*")
+    for batch in batches:
+        for row in range(batch.num_rows):
+            name, text = batch.column(0)[row].as_py(), batch.column(1)[row].as_py().decode()
+            at, number, lines = space.match(text).end(), 0, []
+            if text[at : at + 1] != "[":
+                raise ValueError(f"{name} does not hold a JSON array")
+            at = space.match(text, at + 1).end()
+            while text[at : at + 1] != "]":
+                _, end = scan(text, at)
+                lines.append(text[at:end].replace("\r", " ").replace("\n", " "))
+                at = space.match(text, end).end()
+                if text[at : at + 1] == ",":
+                    at = space.match(text, at + 1).end()
+                elif text[at : at + 1] != "]":
+                    raise ValueError(f"{name} is cut short or malformed after element {number + len(lines)}")
+                if len(lines) == 10_000 or text[at : at + 1] == "]":
+                    numbers = pa.array(range(number + 1, number + len(lines) + 1), pa.int32())
+                    yield pa.RecordBatch.from_arrays([pa.array([name] * len(lines)), numbers, pa.array(lines)], ["file_name", "element_no", "line"])
+                    number, lines = number + len(lines), []
+
+
 def arrays_to_ndjson(
     spark: SparkSession, array_files: str, output_dir: str, name_col: str | None = "file_name"
 ) -> DataFrame:
     """Rewrite files that each hold one JSON array as newline-delimited JSON.
 
-    Each file is read whole as one VARIANT (a JSON array cannot be split, so
-    a file is one task) and its elements are exploded with their position;
-    each element is written back as JSON text, so keys, nulls and Unicode
-    survive.  A file is named by the value of its ``name_col=`` folder when
-    there is one, else by its base name.  Writes one NDJSON file per input
-    file under ``output_dir`` and returns ``(file_name, element_no, line)``.
+    Each file is one task (a JSON array cannot be split), which reads it
+    element by element, so neither the array's size nor an element's is limited
+    by a column type.  Elements keep their text, only line breaks between
+    tokens become spaces.  A file is named by the value of its ``name_col=``
+    folder when there is one, else by its base name.  Writes one NDJSON file per
+    input file that has elements under ``output_dir`` and returns
+    ``(file_name, element_no, line)``.
     """
     prepare_session(spark)
-    raw = (
-        spark.read.option("multiLine", "true")
-        .option("singleVariantColumn", "doc")
-        .option("recursiveFileLookup", "true")
-        .json(array_files)
-    )
-    path = F.col("_metadata.file_path")
+    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(array_files)
+    path = F.col("path")
     base = F.regexp_extract(path, r"([^/]+)$", 1)
     name = base
     if name_col:
         folder = F.url_decode(F.url_decode(F.regexp_extract(path, rf"{name_col}=([^/]+)/[^/]*$", 1)))
         name = F.when(folder != "", folder).otherwise(base)
-    lines = raw.select(
-        name.alias("file_name"), F.posexplode(F.try_variant_get("doc", "$", "array<variant>")).alias("_pos", "_el")
-    ).select(
-        "file_name",
-        (F.col("_pos") + 1).cast("int").alias("element_no"),
-        F.to_json("_el").alias("line"),
+    lines = raw.select(name.alias("file_name"), F.col("content")).mapInArrow(
+        _array_elements, "file_name string, element_no int, line string"
     )
     (
         lines.repartition("file_name")
