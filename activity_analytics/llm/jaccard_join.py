@@ -7,6 +7,7 @@ Taking rare shingles first keeps boilerplate out of those prefixes, so few unrel
 1. A table of fixed size estimates how common each shingle is. It decides the order, never a result.
 2. Texts with equal sets form one class; copies cost nothing from here on.
 3. Classes that share enough prefix shingles, and that length, place and hash ranges don't rule out, get a common cluster number.
+   Each is first compared with one class per shingle only; what that has joined already needs no more pairs.
 4. Each cluster, in blocks of bounded size, is joined on its prefixes with length, positional and suffix
    filters, and each pair that is left is verified once against the whole sets.
 5. Verified links are merged into components.
@@ -136,10 +137,11 @@ def whole_groups(frames: Iterator[pd.DataFrame], key: str, weight: str, limit: i
         yield held
 
 
-def _meeting(token: np.ndarray, row: np.ndarray, place: np.ndarray, sizes: np.ndarray, ranges: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _meeting(token: np.ndarray, row: np.ndarray, place: np.ndarray, sizes: np.ndarray, ranges: np.ndarray, known: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of sets that share prefix shingles and pass the length, positional and suffix filters, with how many they share.
 
     `token`, `row` and `place` say which shingle stands at which place of which set; `sizes` and `ranges` describe the sets.
+    Sets with the same number in `known` need no pair.
     Returns rows of two indices, the one of the larger set first.
     """
     order = np.lexsort((row, sizes[row], token))
@@ -154,7 +156,7 @@ def _meeting(token: np.ndarray, row: np.ndarray, place: np.ndarray, sizes: np.nd
         x, y = row[later], row[later - back]
         need = -(-percent * (sizes[x] + sizes[y]) // (100 + percent))
         most = np.minimum(sizes[x] - place[later], sizes[y] - place[later - back]) + np.minimum(place[later], place[later - back])
-        keep = (100 * sizes[y] >= percent * sizes[x]) & (most >= need) & (x != y)
+        keep = (100 * sizes[y] >= percent * sizes[x]) & (most >= need) & (known[x] != known[y])
         waiting.append(x[keep] * len(sizes) + y[keep])
         held += len(waiting[-1])
         if held > 5_000_000 or back == most_back:
@@ -188,7 +190,7 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
     token = np.concatenate([s[:n] for s, n in zip(sets, lengths, strict=True)])
     place = np.arange(len(token)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     ranges = np.stack([range_counts(s) for s in sets])
-    pairs, shared = _meeting(token, np.repeat(np.arange(len(sets)), lengths), place, sizes, ranges, percent)
+    pairs, shared = _meeting(token, np.repeat(np.arange(len(sets)), lengths), place, sizes, ranges, np.arange(len(sets)), percent)
     pairs = pairs[shared >= least_shared(sizes[pairs[:, 0]], sizes[pairs[:, 1]], percent)]
     if not len(pairs):
         return pairs
@@ -224,6 +226,25 @@ def _spanning(n: int, links: np.ndarray) -> np.ndarray:
     return links[kept]
 
 
+def _linked_with_first(tokens: DataFrame, percent: int) -> DataFrame:
+    """(a, b): classes that share enough prefix shingles with the first class that has the shingle.
+
+    A group of near copies gives one row per member and shingle here, not one per pair of members.
+    """
+    x, y = F.col("n_shingles"), F.col("first.n_shingles")
+    both = F.ceil(percent * (x + y) / (100 + percent))
+    least = F.greatest(F.lit(1), both + 1 - F.ceil(percent * F.greatest(x, y) / 100))
+    firsts = tokens.groupBy("token").agg(F.min(F.struct("class", "n_shingles")).alias("first"))
+    return (
+        tokens.join(firsts, "token")
+        .where((F.col("class") != F.col("first.class")) & (100 * F.least(x, y) >= percent * F.greatest(x, y)))
+        .groupBy(F.col("class").alias("a"), F.col("first.class").alias("b"), least.alias("least"))
+        .count()
+        .where("count >= least")
+        .select("a", "b")
+    )
+
+
 def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """One row per row of `docs`: doc_id, text_hash, n_shingles, component_id and group.
 
@@ -235,20 +256,24 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         *(F.first(c).alias(c) for c in ("prefix", "ranges", "n_shingles")), F.min("doc_id").alias("doc_id")
     )
     classes = stored(classes, "shingle-classes")
-    tokens = classes.select("class", F.posexplode("prefix").alias("place", "token")).select("token", "class", "place")
+    tokens = classes.select("class", "n_shingles", F.posexplode("prefix").alias("place", "token")).select("token", "class", "place", "n_shingles")
     tokens = stored(tokens.repartition("token").sortWithinPartitions("token").mapInArrow(_shared_tokens, tokens.schema), "shared-shingles")
+    near = small_side(components(_linked_with_first(tokens, percent)).toDF("class", "near"))
+    tokens = tokens.join(near, "class", "left").withColumn("near", F.coalesce("near", "class"))
+    undecided = tokens.groupBy("token").agg(F.min("near").alias("from"), F.max("near").alias("to")).where("from < to")
 
     def meet(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(frames, "token", "weight", 200_000):
             names, first, row = np.unique(frame["class"], return_index=True, return_inverse=True)
             sizes = frame["n_shingles"].to_numpy()[first]
             ranges = np.stack([np.frombuffer(r, np.uint32) for r in frame["ranges"].iloc[first]])
-            pairs, shared = _meeting(frame["token"].to_numpy(), row, frame["place"].to_numpy(), sizes, ranges, percent)
+            pairs, shared = _meeting(frame["token"].to_numpy(), row, frame["place"].to_numpy(), sizes, ranges, frame["near"].to_numpy()[first], percent)
             x, y = pairs.T
             yield pd.DataFrame({"a": names[x], "b": names[y], "shared": shared, "least": least_shared(sizes[x], sizes[y], percent)})
 
     met = (
-        tokens.join(classes.select("class", "n_shingles", "ranges"), "class")
+        tokens.join(undecided, "token", "left_semi")
+        .join(classes.select("class", "ranges"), "class")
         .withColumn("weight", F.lit(1))
         .repartition("token")
         .sortWithinPartitions("token")
@@ -257,6 +282,7 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         .agg(F.sum("shared").alias("shared"))
         .where("shared >= least")
         .select("a", "b")
+        .union(near)
     )
     clusters = stored(components(met).select(F.col("node").alias("class"), F.col("component").alias("cluster")), "clusters")
     clusters = clusters.union(clusters.select("cluster", "cluster").distinct())
