@@ -39,6 +39,16 @@ def stage_events(events: DataFrame) -> DataFrame:
     return dedupe_events(events.select(*EVENT_COLUMNS)).select(*EVENT_COLUMNS, "rn")
 
 
+def first_of_each_id(events: DataFrame, *columns: str) -> DataFrame:
+    """The first few columns of the survivor order, as the staged table has them, for reports that need no others.
+
+    Only these columns and the id are read and shuffled, after a partial minimum.
+    """
+    if columns != SURVIVOR_ORDER[: len(columns)]:
+        raise ValueError(f"columns must be the first of {SURVIVOR_ORDER}")
+    return events.groupBy("id").agg(F.min(F.struct(*columns)).alias("first")).select("first.*")
+
+
 def check_id_unique(rows: DataFrame, col: str = "id") -> DataFrame:
     """Ids held by more than one row, nulls ignored; empty means the test passes."""
     return (

@@ -28,9 +28,14 @@ from activity_analytics.sources.event_table import read_event_table, replace_eve
 from activity_analytics.sources.tables import read_archive_hours, read_archive_lines
 
 
-def day_lines(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
-    """Archive lines, optionally only those of files named with ``day`` (YYYY-MM-DD)."""
+def day_lines(spark: SparkSession, tables_dir: str, day: str | None = None, archives_dir: str | None = None) -> DataFrame:
+    """Archive lines, optionally only those of files named with ``day`` (YYYY-MM-DD).
+
+    They come from the compressed files below ``archives_dir`` if given, else from the table of lines.
+    """
     prepare_session(spark)
+    if archives_dir is not None:
+        return A.read_archive_files(spark, archives_dir, f"{day or '*'}-*.json.gz")
     lines = read_archive_lines(spark, tables_dir)
     if day is not None:
         lines = lines.filter(F.col("file_name").contains(f"{day}-")).filter(
@@ -232,7 +237,9 @@ def cross_day_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- the daily load -----------------------------------------------------------
 
 
-def load_day(spark: SparkSession, tables_dir: str, day: str, output_dir: str) -> dict[str, DataFrame]:
+def load_day(
+    spark: SparkSession, tables_dir: str, day: str, output_dir: str, archives_dir: str | None = None
+) -> dict[str, DataFrame]:
     """Run the daily load for ``day`` and write its outputs under ``output_dir``.
 
     The day's lines are healed, parsed and judged once, into
@@ -246,7 +253,7 @@ def load_day(spark: SparkSession, tables_dir: str, day: str, output_dir: str) ->
     prepare_session(spark)
     out = output_dir.rstrip("/")
     d = F.lit(day).cast("date")
-    I.record_outcomes(REC.heal_lines(day_lines(spark, tables_dir, day))).write.mode("overwrite").parquet(f"{out}/records/day={day}")
+    I.record_outcomes(REC.heal_lines(day_lines(spark, tables_dir, day, archives_dir))).write.mode("overwrite").parquet(f"{out}/records/day={day}")
     outcomes = spark.read.parquet(f"{out}/records/day={day}")
 
     accepted = outcomes.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS)
@@ -286,10 +293,19 @@ def load_day(spark: SparkSession, tables_dir: str, day: str, output_dir: str) ->
     }
 
 
-def daily_ingest(spark: SparkSession, tables_dir: str, day: str = "2025-03-10", output_dir: str | None = None) -> DataFrame:
-    """Load one day of raw hourly archives; returns the replaced event table."""
+def daily_ingest(
+    spark: SparkSession,
+    tables_dir: str,
+    day: str = "2025-03-10",
+    output_dir: str | None = None,
+    archives_dir: str | None = None,
+) -> DataFrame:
+    """Load one day of raw hourly archives; returns the replaced event table.
+
+    With ``archives_dir`` the lines are read from downloaded files; ``tables_dir`` then needs the fetch log only.
+    """
     out = output_dir or run_folder(spark, "daily-ingest")
-    return load_day(spark, tables_dir, day, out)["events"]
+    return load_day(spark, tables_dir, day, out, archives_dir)["events"]
 
 
 def archive_days(spark: SparkSession, tables_dir: str) -> list[str]:

@@ -3,7 +3,7 @@
 Each job reads ``activity_events`` from ``tables_dir``, deduplicates it into
 staged events and aggregates.  Staging is a full shuffle on ``id``; the
 reports after it are partial/final aggregates whose shuffles carry only the
-grouped keys and counts.
+grouped keys and counts.  Counts by date or label stage only the columns they need.
 """
 
 from __future__ import annotations
@@ -23,6 +23,12 @@ def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.stage_events(read_events(spark, tables_dir))
 
 
+def staged_columns(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Staged events with ``created_at``, or ``created_at`` and ``type``, only."""
+    prepare_session(spark)
+    return S.first_of_each_id(read_events(spark, tables_dir), *columns)
+
+
 def stage_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per event id (null ids: one row), the eight columns then ``rn``."""
     return staged(spark, tables_dir)
@@ -61,15 +67,15 @@ def check_type_accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_activity_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.daily_total(staged(spark, tables_dir))
+    return R.daily_total(staged_columns(spark, tables_dir, "created_at"))
 
 
 def activity_counts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.label_counts(staged(spark, tables_dir))
+    return R.label_counts(staged_columns(spark, tables_dir, "created_at", "type"))
 
 
 def activity_counts_top10(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return R.top_overall(R.label_counts(staged(spark, tables_dir)), "activity_type", k)
+    return R.top_overall(activity_counts_per_day(spark, tables_dir), "activity_type", k)
 
 
 def most_starred_top10(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -122,7 +128,7 @@ def activity_share_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     The total is a window over the aggregated groups, whose number is bounded
     by days times labels, not by the number of events.
     """
-    counts = R.label_counts(staged(spark, tables_dir))
+    counts = activity_counts_per_day(spark, tables_dir)
     total = F.sum("count").over(Window.partitionBy())
     return counts.withColumn("share", F.round(F.col("count") / total, 4))
 

@@ -27,10 +27,12 @@ def fetch_hourly_archives(spark: SparkSession, tables_dir: str, dest_root: str |
     """Download every file the fetch log expects from its source address; returns the new log.
 
     The expected files are the log's distinct file names with their address.
-    ``dest_root`` defaults to a fresh folder under the checkpoint root.
+    ``dest_root`` defaults to a fresh folder under the checkpoint root.  The
+    new log is written there once, as ``archive_hours.parquet``, so each run
+    needs a folder of its own, which ``daily_ingest`` can load from.
     """
     prepare_session(spark)
-    dest = dest_root or run_folder(spark, "archives")
+    dest = (dest_root or run_folder(spark, "archives")).rstrip("/")
     expected = (
         read_archive_hours(spark, tables_dir)
         .groupBy("file_name")
@@ -40,4 +42,6 @@ def fetch_hourly_archives(spark: SparkSession, tables_dir: str, dest_root: str |
             F.max("source_uri").alias("source_uri"),
         )
     )
-    return fetch_archives(expected, dest, max_attempts=max_attempts, pause_seconds=0.2, timeout_seconds=5.0)
+    log = fetch_archives(expected, dest, max_attempts=max_attempts, pause_seconds=0.2, timeout_seconds=5.0)
+    log.write.parquet(table_path(dest, "archive_hours"))
+    return read_archive_hours(spark, dest)

@@ -99,7 +99,7 @@ def file_parse_audit(hours: DataFrame, records: DataFrame, rejected: DataFrame)
     )
 
 
-def read_archive_files(spark, paths) -> DataFrame:
+def read_archive_files(spark, paths, name_pattern: str = "*.json.gz") -> DataFrame:
     """Raw hourly archives (gzip text, one JSON event per line) as ``(file_name, line_no, line)``.
 
     A gzip file cannot be split, so each file is read by one task in line
@@ -107,9 +107,11 @@ def read_archive_files(spark, paths) -> DataFrame:
     increasing within a file and numbers its lines.  ``file_name`` keeps the
     last two path parts (``shard/YYYY-MM-DD-H.json.gz``).  Lines are read
     as text, never through the JSON reader, which would invent rows from
-    split records.
+    split records.  Folders are searched at any depth for files whose name
+    matches ``name_pattern``; without any the result is empty.
     """
-    raw = spark.read.option("lineSep", "\n").text(paths).select(
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").option("pathGlobFilter", name_pattern)
+    raw = reader.text(paths).select(
         F.col("_metadata.file_path").alias("_path"),
         F.monotonically_increasing_id().alias("_seq"),
         F.regexp_replace(F.col("value"), "\r$", "").alias("line"),

@@ -9,16 +9,18 @@ writes.  A 404 is final: the hour is missing.
 
 from __future__ import annotations
 
-import os
+import posixpath
 import shutil
 import sys
 import time
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,16 +33,31 @@ FETCH_LOG_SCHEMA = (
 RETRYABLE = (500, 502, 503, 504)
 
 
-def _download(uri: str, target: str, timeout: float) -> tuple[int, int | None]:
-    """One attempt: (status, bytes written); status 0 when no answer was received."""
+def _download(uri: str, store: fs.FileSystem, target: str, timeout: float) -> tuple[int, int | None]:
+    """One attempt: (status, bytes written); status 0 when no whole answer was received.
+
+    The file appears under its name only once it is complete.
+    """
+    part = f"{target}.{uuid.uuid4().hex}.part"
     try:
         with urllib.request.urlopen(uri, timeout=timeout) as resp:
             status = getattr(resp, "status", None) or 200
-            os.makedirs(os.path.dirname(target), exist_ok=True)
-            with open(target + ".part", "wb") as fh:
-                shutil.copyfileobj(resp, fh)
-            os.replace(target + ".part", target)
-            return status, os.path.getsize(target)
+            length = resp.headers.get("Content-Length")
+            store.create_dir(posixpath.dirname(target), recursive=True)
+            with store.open_output_stream(part, compression=None) as out:
+                shutil.copyfileobj(resp, out)
+        size = store.get_file_info(part).size
+        if length is not None and size != int(length):
+            store.delete_file(part)
+            return 0, None
+        try:
+            store.move(part, target)
+        except OSError:
+            # some stores don't replace a file, which an earlier run of this task may have left
+            if store.get_file_info(target).size != size:
+                raise
+            store.delete_file(part)
+        return status, size
     except urllib.error.HTTPError as err:
         return err.code, None
     except (urllib.error.URLError, OSError, ValueError):
@@ -49,12 +66,13 @@ def _download(uri: str, target: str, timeout: float) -> tuple[int, int | None]:
 
 def _fetcher(dest_root: str, max_attempts: int, pause: float, timeout: float):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, root = fs.FileSystem.from_uri(dest_root)
         for batch in batches:
             rows = []
             for rec in batch.itertuples(index=False):
-                target = os.path.join(dest_root, rec.file_name)
+                target = posixpath.join(root, rec.file_name)
                 for attempt in range(1, max_attempts + 1):
-                    status, size = _download(rec.source_uri, target, timeout)
+                    status, size = _download(rec.source_uri, store, target, timeout)
                     rows.append(
                         (rec.file_name, attempt, rec.archive_date, rec.archive_hour, rec.source_uri,
                          status, size, datetime.now(timezone.utc).replace(tzinfo=None))
@@ -81,9 +99,10 @@ def fetch_archives(
 ) -> DataFrame:
     """Download ``expected`` files (``file_name, archive_date, archive_hour, source_uri``).
 
-    Returns the fetch log, one row per attempt.  ``dest_root`` must be a
-    folder every executor can write (a shared mount); files keep their
-    ``file_name`` below it.  The list is spread over ``tasks`` partitions
+    Returns the fetch log, one row per attempt; every action on it downloads,
+    so store it first.  ``dest_root`` is a folder every executor can write: a
+    shared mount or an address such as ``hdfs://`` or ``s3://``; files keep
+    their ``file_name`` below it.  The list is spread over ``tasks`` partitions
     (default: the session's default parallelism) so downloads run in
     parallel across executors.
     """
