@@ -6,7 +6,10 @@ work and decides nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +17,21 @@ from pyspark.sql import functions as F
 BITS = 1 << 27
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as one row of bytes, which takes far less memory to collect than a row per word."""
+    for batch in batches:
+        yield pa.RecordBatch.from_pydict({name: [batch.column(name).to_numpy().tobytes()] for name in ("word", "bits")})
+
+
 def repeated(counts: DataFrame) -> np.ndarray:
     """The table for the hashes of `counts` (name long, n) whose `n` sum up to more than one."""
     again = counts.groupBy("name").agg(F.sum("n").alias("n")).where("n > 1").select(F.pmod("name", F.lit(BITS)).alias("bit"))
     words = again.groupBy(F.shiftright("bit", 6).cast("int").alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")
     )
-    rows = words.toPandas()
     table = np.zeros(BITS // 64, dtype=np.int64)
-    table[rows["word"]] = rows["bits"]
+    for row in words.mapInArrow(_packed, "word binary, bits binary").collect():
+        table[np.frombuffer(row["word"], np.int32)] = np.frombuffer(row["bits"], np.int64)
     return table.view(np.uint64)
 
 
