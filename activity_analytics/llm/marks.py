@@ -23,9 +23,9 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({name: [batch.column(name).to_numpy().tobytes()] for name in ("word", "bits")})
 
 
-def repeated(counts: DataFrame) -> np.ndarray:
-    """The table for the hashes of `counts` (name long, n) whose `n` sum up to more than one."""
-    again = counts.groupBy("name").agg(F.sum("n").alias("n")).where("n > 1").select(F.pmod("name", F.lit(BITS)).alias("bit"))
+def repeated(counts: DataFrame, more_than: int = 1) -> np.ndarray:
+    """The table for the hashes of `counts` (name long, n) whose `n` sum up to more than `more_than`."""
+    again = counts.groupBy("name").agg(F.sum("n").alias("n")).where(F.col("n") > more_than).select(F.pmod("name", F.lit(BITS)).alias("bit"))
     words = again.groupBy(F.shiftright("bit", 6).cast("int").alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")
     )

@@ -5,6 +5,8 @@ of its parts, an anchor, by a rule that depends on the window's bytes alone: equ
 
 1. Anchors are counted over the whole corpus. A table of fixed size marks those that occur twice; a chance hit costs time only.
 2. Each run of windows around a marked anchor goes, as bytes, to the task that handles the anchor. Runs that are equal repeat as a whole.
+   Around very common anchors, such as a footer's, each window goes by the hash of all its bytes instead: equal windows still
+   meet, and the others spread over all tasks.
 3. The suffixes of all other runs are merge-sorted there. Two suffixes are compared by binary search for their common
    extension on prefix hashes. Neighbours that agree in `length` bytes are verified byte by byte and mark a repeated window.
 4. The marked windows of each document are cut out of it.
@@ -27,7 +29,13 @@ from activity_analytics.sources.tables import read_table
 
 #: Bytes of text that one sort handles, beyond a single anchor's.
 _SORT_BYTES = 4 << 20
+#: Runs of one anchor beyond which its windows are dealt out one by one.
+MOST_RUNS = 10_000
 _RUNS = "anchor long, place int, doc_id long, text_hash long, start long, n_windows int, context binary, weight int"
+_RUN_TYPES = pa.schema(
+    [("anchor", pa.int64()), ("place", pa.int32()), ("doc_id", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int64())]
+    + [("n_windows", pa.int32()), ("context", pa.binary()), ("weight", pa.int32())]
+)
 
 
 def anchor_runs(part: ragged.Slice, length: int, anchor: int) -> tuple[np.ndarray, ...]:
@@ -56,16 +64,27 @@ def anchor_runs(part: ragged.Slice, length: int, anchor: int) -> tuple[np.ndarra
     return windows[new], np.diff(np.append(new, len(windows))), named[new], hashes[named[new]]
 
 
-def _repeated_anchors(docs: DataFrame, length: int, anchor: int) -> np.ndarray:
-    """Bit table of the anchors that occur at least twice in the corpus."""
+def _repeated_anchors(docs: DataFrame, length: int, anchor: int, most_runs: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bit tables of the anchors that occur at least twice in the corpus, and of those with more than `most_runs` runs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in ragged.slices(batch.column(0)):
                 found, n = np.unique(anchor_runs(part, length, anchor)[3], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.minimum(n, 2))], ["name", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["name", "n"])
 
-    return marks.repeated(docs.select("text").mapInArrow(count, "name long, n long"))
+    counts = docs.select("text").mapInArrow(count, "name long, n long").groupBy("name").agg(F.sum("n").alias("n")).where("n > 1")
+    counts = stored(counts, "anchor-counts")
+    return marks.repeated(counts), marks.repeated(counts, most_runs)
+
+
+def _single_windows(often: np.ndarray, start: np.ndarray, n: np.ndarray, place: np.ndarray, name: np.ndarray, prefixes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The same runs, but those with `often` cut into single windows, which are named by all their bytes."""
+    size = np.where(often, n, 1)
+    run = np.repeat(np.arange(len(start)), size)
+    start = start[run] + np.arange(len(run)) - np.repeat(np.cumsum(size) - size, size)
+    own = ragged.mix(name[run] + ragged.range_hashes(prefixes, start, start + length))
+    return start, np.where(often, 1, n)[run], place[run], np.where(often[run], own, name[run])
 
 
 def _common(prefixes: np.ndarray, x: np.ndarray, y: np.ndarray, most: int) -> np.ndarray:
@@ -130,7 +149,7 @@ def repeated_suffixes(data: np.ndarray, starts: np.ndarray, groups: np.ndarray,
     return out
 
 
-def _runs_of(docs: DataFrame, table: np.ndarray, length: int, anchor: int) -> DataFrame:
+def _runs_of(docs: DataFrame, table: np.ndarray, common: np.ndarray, length: int, anchor: int) -> DataFrame:
     """Runs with marked anchors. Runs that a task has seen twice need no sort: they come without context but for one."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +159,9 @@ def _runs_of(docs: DataFrame, table: np.ndarray, length: int, anchor: int) -> Da
                 start, n, place, name = anchor_runs(part, length, anchor)
                 shared = marks.marked(table, name)
                 start, n, place, name = start[shared], n[shared], place[shared], name[shared]
-                whole = ragged.range_hashes(ragged.prefix_hashes(part.data), start, start + n + length - 1)
+                prefixes = ragged.prefix_hashes(part.data)
+                start, n, place, name = _single_windows(marks.marked(common, name), start, n, place, name, prefixes, length)
+                whole = ragged.range_hashes(prefixes, start, start + n + length - 1)
                 key = ragged.mix(whole + ragged.mix((place - start).astype(np.uint64) << np.uint64(32) | n.astype(np.uint64)))
                 _, first, back, seen = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
                 again = seen[back] > 1
@@ -162,6 +183,7 @@ def _runs_of(docs: DataFrame, table: np.ndarray, length: int, anchor: int) -> Da
                             "weight": np.concatenate([(n + length)[sent], np.ones(len(known[0]))]).astype(np.int32),
                         }
                     ),
+                    schema=_RUN_TYPES,
                     preserve_index=False,
                 )
 
@@ -178,9 +200,9 @@ def _joined(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nd
     return text[heads], start[heads], reach[np.append(heads[1:] - 1, len(text) - 1)]
 
 
-def repeated_ranges(docs: DataFrame, length: int = 200, anchor: int = 128) -> DataFrame:
+def repeated_ranges(docs: DataFrame, length: int = 200, anchor: int = 128, most_runs: int = MOST_RUNS) -> DataFrame:
     """(doc_id, text_hash, start, end): byte ranges of `docs` that strings found more than once cover; they may overlap."""
-    table = _repeated_anchors(docs, length, anchor)
+    table, common = _repeated_anchors(docs, length, anchor, most_runs)
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(frames, "anchor", "weight", _SORT_BYTES):
@@ -210,17 +232,17 @@ def repeated_ranges(docs: DataFrame, length: int = 200, anchor: int = 128) -> Da
                 {"doc_id": out["doc_id"], "text_hash": out["text_hash"], "start": out["start"] + out["from"], "end": out["start"] + out["to"]}
             )
 
-    runs = _runs_of(docs, table, length, anchor).repartition("anchor").sortWithinPartitions("anchor")
+    runs = _runs_of(docs, table, common, length, anchor).repartition("anchor").sortWithinPartitions("anchor")
     return runs.mapInPandas(find, "doc_id long, text_hash long, start long, end long")
 
 
-def without_repeats(docs: DataFrame, length: int = 200, anchor: int = 128) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 200, anchor: int = 128, most_runs: int = MOST_RUNS) -> DataFrame:
     """One row per row of `docs`: what is left after all bytes covered by a string of `length` bytes found elsewhere too are removed.
 
     Returns doc_id, n_bytes, n_removed, n_spans and kept (binary). The same document counts as elsewhere, overlaps count,
     and all is judged on the texts as given. Null texts are empty; texts shorter than `length` stay whole.
     """
-    found = stored(repeated_ranges(docs, length, anchor), "repeated-ranges")
+    found = stored(repeated_ranges(docs, length, anchor, most_runs), "repeated-ranges")
     few = found.count() <= 1_000_000
     ranges = found.groupBy(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_text"))
     ranges = ranges.agg(F.collect_set(F.struct("start", "end")).alias("ranges"))

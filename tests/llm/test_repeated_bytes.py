@@ -42,6 +42,19 @@ def test_short_windows(spark):
     rows = [(i, "".join(rng.choices(pool + ["ab" * 20], k=rng.randint(0, 6))) + rng.choice("xyz")) for i in range(150)]
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     assert result(suffix_dedup.without_repeats(df, length=20, anchor=12)) == by_dictionary(rows, 20)
+    assert result(suffix_dedup.without_repeats(df, length=20, anchor=12, most_runs=3)) == by_dictionary(rows, 20)
+
+
+def test_a_common_footer_does_not_gather_in_one_place(spark):
+    rng = random.Random(7)
+    footer = "".join(rng.choices("abcdefgh ", k=150))
+    rows = [(i, "".join(rng.choices("ijklmnop ", k=300)) + footer + "".join(rng.choices("ijklmnop ", k=300))) for i in range(100)]
+    rows += [(100 + i, text) for i, text in rows[:5]]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    tables = suffix_dedup._repeated_anchors(df, 200, 128, 50)
+    gathered = Counter(r["anchor"] for r in suffix_dedup._runs_of(df, *tables, 200, 128).select("anchor").collect())
+    assert max(gathered.values()) <= 50
+    assert result(suffix_dedup.without_repeats(df, most_runs=50)) == by_dictionary(rows, 200)
 
 
 def test_odd_rows(documents):
