@@ -71,8 +71,8 @@ def arrays_to_ndjson(
     """Rewrite files that each hold one JSON array as newline-delimited JSON.
 
     Each file is one task (a JSON array cannot be split), which reads it
-    element by element, so neither the array's size nor an element's is limited
-    by a column type.  Elements keep their text, only line breaks between
+    element by element.  A file may have just under 2 GiB, the most that one
+    binary value holds; a larger one fails with an error.  Elements keep their text, only line breaks between
     tokens become spaces.  A file is named by the value of its ``name_col=``
     folder when there is one, else by its base name.  Writes one NDJSON file per
     input file that has elements under ``output_dir`` and returns
