@@ -64,6 +64,32 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[Slice]:
         row = end
 
 
+def pieces(part: Slice, in_word: np.ndarray = NOT_SPACE, size: int = SLICE_BYTES) -> Iterator[Slice]:
+    """The slice itself or, if it is one text much longer than `size`, parts of that text that are cut beside words."""
+    data, start = part.data, 0
+    if len(part.offsets) > 2 or len(data) <= 2 * size:
+        yield part
+        return
+    while start < len(data):
+        end = start + size
+        while end < len(data):
+            gaps = np.flatnonzero(~in_word[data[end : end + size]])
+            if len(gaps):
+                end += int(gaps[0])
+                break
+            end += size
+        end = min(end, len(data))
+        yield Slice(part.first, data[start:end], np.array([0, end - start]))
+        start = end
+
+
+def gather(cuts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the elements of some rows of a ragged array, and the offsets that cut these places into rows."""
+    n = cuts[rows + 1] - cuts[rows]
+    offsets = np.concatenate([[0], np.cumsum(n)])
+    return np.arange(offsets[-1]) + np.repeat(cuts[rows] - offsets[:-1], n), offsets
+
+
 _powers: dict[int, np.ndarray] = {}
 
 
