@@ -33,7 +33,9 @@ COMMON_PAIRS = 1 << 18
 #: Characters of a long text that are encoded at once.
 PORTION = 1 << 20
 #: Different stretches, or pairs, that a task remembers at once.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 400_000
+#: Stretches that are encoded at once, and documents whose links are looked up at once.
+_ENCODED, _SCORED = 1 << 14, 512
 #: A space between two characters that are surely neither white space nor part of it.
 _BETWEEN = re.compile("(?<=[!-~À-߿]) (?=[!-~À-߿])")
 _LOW = (1 << 32) - 1
@@ -121,8 +123,9 @@ class Aligner:
             self._forget()
         parts = [_BETWEEN.split(t) if t else [] for t in texts]
         new = {s for part in parts for s in part if s not in self.known}
-        if new:
-            self._learn(sorted(new))
+        new = sorted(new)
+        for start in range(0, len(new), _ENCODED):
+            self._learn(new[start : start + _ENCODED])
         rows = [list(map(self.known.__getitem__, part)) for part in parts]
         whole = [bool(row) and all(map(self.names.__getitem__, row)) for row in rows]
         rows = [row if fits else [] for row, fits in zip(rows, whole, strict=True)]
@@ -156,6 +159,13 @@ def _align_long(aligner: Aligner, text: str) -> tuple[np.ndarray, str, np.ndarra
     return sizes, digest.hexdigest(), np.concatenate(links)
 
 
+def _in_small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose links take little memory."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _SCORED):
+            yield batch.slice(start, _SCORED)
+
+
 def _ragged_column(values: np.ndarray, offsets: np.ndarray, keep: np.ndarray, kind: type) -> pa.Array:
     """A list column of the kept values."""
     kept = np.concatenate([[0], np.cumsum(keep)])
@@ -200,7 +210,7 @@ def _pair_counts(aligned: DataFrame, same: np.ndarray) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         exact = np.zeros(len(same), dtype=np.int64)
         pairs, n = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in batches:
+        for batch in _in_small_batches(batches):
             exact += np.bincount(batch.column(0).flatten(), minlength=len(same))
             new, times = np.unique(batch.column(1).flatten(), return_counts=True)
             pairs, at = np.unique(np.concatenate([pairs, new]), return_inverse=True)
@@ -248,7 +258,7 @@ def aligned_documents(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     at_best = times == best[pairs & _LOW]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_small_batches(batches):
             exact, others = (batch.column(batch.schema.get_field_index(name)) for name in ("exact", "pairs"))
             other = others.flatten().to_numpy()
             place = np.searchsorted(pairs, other)
