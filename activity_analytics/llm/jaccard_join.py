@@ -6,8 +6,8 @@ Taking rare shingles first keeps boilerplate out of those prefixes, so few unrel
 
 1. A table of fixed size estimates how common each shingle is. It decides the order, never a result.
 2. Texts with equal sets form one class; copies cost nothing from here on.
-3. Classes that share enough prefix shingles, and that length, place and hash ranges don't rule out, get a common cluster number.
-   Each is first compared with one class per shingle only; what that has joined already needs no more pairs.
+3. Classes that share a prefix shingle, and that length, place and hash ranges don't rule out, get a common cluster number.
+   Each is first compared with a few classes per shingle only; what that has joined already needs no more pairs.
 4. Each cluster, in blocks of bounded size, is joined on its prefixes with length, positional and suffix
    filters, and each pair that is left is verified once against the whole sets.
 5. Verified links are merged into components.
@@ -32,6 +32,8 @@ from activity_analytics.sources.tables import read_table
 RARITY_CELLS = 1 << 18
 #: Shingles that one block of a cluster may hold.
 BLOCK_SHINGLES = 1 << 20
+#: Random classes per shingle that all others are compared with before pairs are listed.
+COMPARED_CLASSES = 4
 _HASH_BITS = np.uint64(58)
 
 
@@ -80,6 +82,14 @@ def prefix_length(n: int | np.ndarray, percent: int) -> int | np.ndarray:
     return n - (percent * n + 99) // 100 + 1
 
 
+def short_prefix_length(n: int | np.ndarray, percent: int) -> int | np.ndarray:
+    """The same for the smaller set of a pair, if the larger one is compared with its whole prefix.
+
+    What the smaller set lacks is at most what two sets of its size may lack, so fewer of its shingles are enough.
+    """
+    return n - (2 * percent * n + 99 + percent) // (100 + percent) + 1
+
+
 def _signatures(docs: DataFrame, shingle_words: int, percent: int, levels: np.ndarray) -> DataFrame:
     """Per document: the size of its set, a fingerprint of the set, and its prefix."""
 
@@ -137,61 +147,86 @@ def whole_groups(frames: Iterator[pd.DataFrame], key: str, weight: str, limit: i
         yield held
 
 
-def _meeting(token: np.ndarray, row: np.ndarray, place: np.ndarray, sizes: np.ndarray, ranges: np.ndarray, known: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of sets that share prefix shingles and pass the length, positional and suffix filters, with how many they share.
+def _meeting(token: np.ndarray, row: np.ndarray, place: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of sets that share a prefix shingle and pass the length and positional filters, in parts; the larger set comes first.
 
-    `token`, `row` and `place` say which shingle stands at which place of which set; `sizes` and `ranges` describe the sets.
-    Sets with the same number in `known` need no pair.
-    Returns rows of two indices, the one of the larger set first.
+    `token`, `row` and `place` say which shingle stands at which place of which set. A pair comes once for each shingle it shares.
+    Of the smaller set only the short prefix counts, so pages of one template meet only if their rare shingles do.
     """
     order = np.lexsort((row, sizes[row], token))
     token, row, place = token[order], row[order], place[order]
     heads = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])[: len(token)])
     rank = np.arange(len(token)) - np.repeat(heads, np.diff(np.append(heads, len(token))))
-    found, shared = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-    waiting, held = [], 0
-    most_back = int(rank.max(initial=0))
-    for back in range(1, most_back + 1):
+    for back in range(1, int(rank.max(initial=0)) + 1):
         later = np.flatnonzero(rank >= back)
         x, y = row[later], row[later - back]
         need = -(-percent * (sizes[x] + sizes[y]) // (100 + percent))
         most = np.minimum(sizes[x] - place[later], sizes[y] - place[later - back]) + np.minimum(place[later], place[later - back])
-        keep = (100 * sizes[y] >= percent * sizes[x]) & (most >= need) & (known[x] != known[y])
-        waiting.append(x[keep] * len(sizes) + y[keep])
-        held += len(waiting[-1])
-        if held > 5_000_000 or back == most_back:
-            new = np.concatenate(waiting)
-            found, at = np.unique(np.concatenate([found, new]), return_inverse=True)
-            shared = np.bincount(at, weights=np.concatenate([shared, np.ones(len(new))]), minlength=len(found)).astype(np.int64)
-            waiting, held = [], 0
-    x, y = found // max(1, len(sizes)), found % max(1, len(sizes))
-    keep = np.zeros(len(found), dtype=bool)
-    for start in range(0, len(found), 100_000):
-        i, j = x[start : start + 100_000], y[start : start + 100_000]
-        # two sets can't share more than the smaller count of each hash range
-        bound = np.minimum(ranges[i], ranges[j]).sum(axis=1, dtype=np.int64)
-        keep[start : start + 100_000] = (100 + percent) * bound >= percent * (sizes[i] + sizes[j])
-    return np.stack([x[keep], y[keep]], axis=1), shared[keep]
+        keep = (100 * sizes[y] >= percent * sizes[x]) & (most >= need) & (place[later - back] < short_prefix_length(sizes[y], percent))
+        yield x[keep], y[keep]
+
+
+def _in_bulk(pairs: Iterator[tuple[np.ndarray, np.ndarray]], known: np.ndarray, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same pairs in parts of about `limit`, without those of equal numbers in `known`, which may change meanwhile."""
+    waiting, held = [(np.empty(0, np.int64),) * 2], 0
+    for x, y in pairs:
+        apart = known[x] != known[y]
+        waiting.append((x[apart], y[apart]))
+        held += len(waiting[-1][0])
+        if held > limit:
+            yield tuple(map(np.concatenate, zip(*waiting, strict=True)))
+            waiting, held = waiting[:1], 0
+    yield tuple(map(np.concatenate, zip(*waiting, strict=True)))
+
+
+def connections(pairs: Iterator[tuple[np.ndarray, np.ndarray]], ranges: np.ndarray, groups: np.ndarray, percent: int, limit: int = 200_000) -> np.ndarray:
+    """Of pairs that may be similar, those that connect sets of different `groups` not connected before, as rows of two indices.
+
+    There are fewer of them than groups, however many pairs meet.
+    """
+    _, groups = np.unique(groups, return_inverse=True)
+    kept = [np.empty((0, 2), np.int64)]
+    for x, y in _in_bulk(pairs, groups, limit):
+        apart = groups[x] != groups[y]
+        x, y = x[apart], y[apart]
+        similar = np.concatenate([np.zeros(0, bool), *(may_be_similar(ranges[x[i : i + limit]], ranges[y[i : i + limit]], percent) for i in range(0, len(x), limit))])
+        x, y = x[similar], y[similar]
+        _, first = np.unique(groups[x] * len(groups) + groups[y], return_index=True)
+        links = np.stack([x[first], y[first]], axis=1)
+        used, root = _spanning(len(groups), groups[links])
+        kept.append(links[used])
+        groups[:] = root[groups]
+    return np.concatenate(kept)
 
 
 def least_shared(x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
-    """How many shingles the prefixes of two similar sets of sizes x and y have in common at least.
+    """How many shingles the prefix of a set of size x and the short prefix of a similar, smaller one of size y have in common at least.
 
     All but few shingles of such sets are shared, and a shared one is at most those few places further on in the other set.
     """
     both = -(-percent * (x + y) // (100 + percent))
-    return np.maximum(1, both + 1 - -(-percent * np.maximum(x, y) // 100))
+    return np.maximum(1, both + 1 - np.maximum(-(-percent * x // 100), -(-2 * percent * y // (100 + percent))))
+
 
+def similar_pairs(sets: list[np.ndarray], percent: int, known: np.ndarray | None = None) -> np.ndarray:
+    """Every pair of sets (sorted by size) with a Jaccard similarity of at least `percent`, as rows of two indices.
 
-def similar_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Every pair of sets (sorted by size) with a Jaccard similarity of at least `percent`, as rows of two indices."""
+    Sets with the same number in `known` are not compared.
+    """
     sizes = np.array([len(s) for s in sets])
     lengths = prefix_length(sizes, percent)
     token = np.concatenate([s[:n] for s, n in zip(sets, lengths, strict=True)])
     place = np.arange(len(token)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     ranges = np.stack([range_counts(s) for s in sets])
-    pairs, shared = _meeting(token, np.repeat(np.arange(len(sets)), lengths), place, sizes, ranges, np.arange(len(sets)), percent)
+    known = np.arange(len(sets)) if known is None else known
+    found, shared = np.empty(0, np.int64), np.empty(0, np.int64)
+    for x, y in _in_bulk(_meeting(token, np.repeat(np.arange(len(sets)), lengths), place, sizes, percent), known, 5_000_000):
+        found, at = np.unique(np.concatenate([found, x * len(sets) + y]), return_inverse=True)
+        shared = np.bincount(at, weights=np.concatenate([shared, np.ones(len(x))]), minlength=len(found)).astype(np.int64)
+    pairs = np.stack([found // len(sets), found % len(sets)], axis=1)
     pairs = pairs[shared >= least_shared(sizes[pairs[:, 0]], sizes[pairs[:, 1]], percent)]
+    fits = [may_be_similar(ranges[part[:, 0]], ranges[part[:, 1]], percent) for part in np.split(pairs, range(100_000, len(pairs), 100_000))]
+    pairs = pairs[np.concatenate(fits)]
     if not len(pairs):
         return pairs
     ids, flat = np.unique(np.concatenate(sets), return_inverse=True)
@@ -208,8 +243,8 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return np.concatenate(links)
 
 
-def _spanning(n: int, links: np.ndarray) -> np.ndarray:
-    """The links that connect something not yet connected."""
+def _spanning(n: int, links: np.ndarray) -> tuple[list[int], np.ndarray]:
+    """Which links connect something not yet connected, and a number for each of n nodes that connected ones share."""
     root = list(range(n))
 
     def find(i: int) -> int:
@@ -223,27 +258,43 @@ def _spanning(n: int, links: np.ndarray) -> np.ndarray:
         if (a := find(x)) != (b := find(y)):
             root[a] = b
             kept.append(k)
-    return links[kept]
+    return kept, np.array([find(i) for i in range(n)], dtype=np.int64)
+
 
+def may_be_similar(x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with these range counts can be similar: they can't share more than the smaller count of each range."""
+    bound = np.minimum(x, y).sum(axis=1, dtype=np.int64)
+    return (100 + percent) * bound >= percent * (x.sum(axis=1, dtype=np.int64) + y.sum(axis=1, dtype=np.int64))
 
-def _linked_with_first(tokens: DataFrame, percent: int) -> DataFrame:
-    """(a, b): classes that share enough prefix shingles with the first class that has the shingle.
 
-    A group of near copies gives one row per member and shingle here, not one per pair of members.
+def _linked_with_some(tokens: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """(a, b): classes that may be similar to one of a few random classes that have one of their prefix shingles.
+
+    A group of near copies gives a few rows per member and shingle here, not one per pair of members, and hardly ever falls apart.
     """
     x, y = F.col("n_shingles"), F.col("first.n_shingles")
-    both = F.ceil(percent * (x + y) / (100 + percent))
-    least = F.greatest(F.lit(1), both + 1 - F.ceil(percent * F.greatest(x, y) / 100))
-    firsts = tokens.groupBy("token").agg(F.min(F.struct("class", "n_shingles")).alias("first"))
-    return (
+    smaller = F.least(x, y)
+    place = F.when(x <= y, F.col("place")).otherwise(F.col("first.place"))
+    own = F.struct("class", "n_shingles", "place")
+    some = [F.min(F.struct(F.xxhash64("class", F.lit(k)), own.alias("own")))["own"] for k in range(COMPARED_CLASSES)]
+    firsts = tokens.groupBy("token").agg(F.array_distinct(F.array(*some)).alias("firsts")).select("token", F.explode("firsts").alias("first"))
+    pairs = (
         tokens.join(firsts, "token")
-        .where((F.col("class") != F.col("first.class")) & (100 * F.least(x, y) >= percent * F.greatest(x, y)))
-        .groupBy(F.col("class").alias("a"), F.col("first.class").alias("b"), least.alias("least"))
-        .count()
-        .where("count >= least")
-        .select("a", "b")
+        .where((F.col("class") != F.col("first.class")) & (100 * smaller >= percent * F.greatest(x, y)))
+        .where(place <= smaller - F.ceil(2 * percent * smaller / (100 + percent)))
+        .select(F.col("class").alias("a"), F.col("first.class").alias("b"))
+        .distinct()
     )
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32).reshape(-1, 64) for i in (2, 3))
+            yield batch.select(["a", "b"]).filter(pa.array(may_be_similar(x, y, percent)))
+
+    both = pairs.join(classes.select(F.col("class").alias("a"), F.col("ranges").alias("of_a")), "a")
+    both = both.join(classes.select(F.col("class").alias("b"), F.col("ranges").alias("of_b")), "b")
+    return both.select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
+
 
 def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """One row per row of `docs`: doc_id, text_hash, n_shingles, component_id and group.
@@ -258,7 +309,7 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     classes = stored(classes, "shingle-classes")
     tokens = classes.select("class", "n_shingles", F.posexplode("prefix").alias("place", "token")).select("token", "class", "place", "n_shingles")
     tokens = stored(tokens.repartition("token").sortWithinPartitions("token").mapInArrow(_shared_tokens, tokens.schema), "shared-shingles")
-    near = small_side(components(_linked_with_first(tokens, percent)).toDF("class", "near"))
+    near = small_side(components(_linked_with_some(tokens, classes, percent)).toDF("class", "near"))
     tokens = tokens.join(near, "class", "left").withColumn("near", F.coalesce("near", "class"))
     undecided = tokens.groupBy("token").agg(F.min("near").alias("from"), F.max("near").alias("to")).where("from < to")
 
@@ -267,9 +318,9 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
             names, first, row = np.unique(frame["class"], return_index=True, return_inverse=True)
             sizes = frame["n_shingles"].to_numpy()[first]
             ranges = np.stack([np.frombuffer(r, np.uint32) for r in frame["ranges"].iloc[first]])
-            pairs, shared = _meeting(frame["token"].to_numpy(), row, frame["place"].to_numpy(), sizes, ranges, frame["near"].to_numpy()[first], percent)
-            x, y = pairs.T
-            yield pd.DataFrame({"a": names[x], "b": names[y], "shared": shared, "least": least_shared(sizes[x], sizes[y], percent)})
+            pairs = _meeting(frame["token"].to_numpy(), row, frame["place"].to_numpy(), sizes, percent)
+            links = connections(pairs, ranges, frame["near"].to_numpy()[first], percent)
+            yield pd.DataFrame({"a": names[links[:, 0]], "b": names[links[:, 1]]})
 
     met = (
         tokens.join(undecided, "token", "left_semi")
@@ -277,11 +328,7 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         .withColumn("weight", F.lit(1))
         .repartition("token")
         .sortWithinPartitions("token")
-        .mapInPandas(meet, "a long, b long, shared long, least long")
-        .groupBy("a", "b", "least")
-        .agg(F.sum("shared").alias("shared"))
-        .where("shared >= least")
-        .select("a", "b")
+        .mapInPandas(meet, "a long, b long")
         .union(near)
     )
     clusters = stored(components(met).select(F.col("node").alias("class"), F.col("component").alias("cluster")), "clusters")
@@ -294,7 +341,7 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         members.join(blocks, "cluster")
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("doc_id", "class", "n", F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")).alias("task"))
+        .select("doc_id", "class", "n", "block", F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")).alias("task"))
     )
 
     def links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -306,14 +353,19 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
             sets = [own[name] for name in names]
             if not sets:
                 continue
-            kept = _spanning(len(sets), similar_pairs(sets, percent))
+            # a task of two blocks leaves the pairs within each to the task of that block alone
+            block = dict(zip(frame["class"], frame["block"], strict=True))
+            two_blocks = frame["task"].nunique() == 1 and len(set(block.values())) == 2
+            known = np.array([block[name] for name in names]) if two_blocks else None
+            pairs = similar_pairs(sets, percent, known)
+            kept = pairs[_spanning(len(sets), pairs)[0]]
             yield pd.DataFrame({"a": names[kept[:, 0]], "b": names[kept[:, 1]]})
 
     dealt = small_side(stored(dealt, "blocks"))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     found = (
         texts.join(dealt, texts["doc_id"].eqNullSafe(dealt["doc_id"]))
-        .select("task", "class", "n", "text")
+        .select("task", "class", "n", "block", "text")
         .repartition("task")
         .sortWithinPartitions("task")
         .mapInPandas(links, "a long, b long")

@@ -96,3 +96,37 @@ def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(100)] + [(200, 300), (300, 250), (400, 400)]
     got = {tuple(r) for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {(i, 0) for i in range(1, 101)} | {(250, 200), (300, 200)}
+
+
+def test_few_connections_among_many_near_copies():
+    """Copies just around the threshold meet in many pairs, but only one link per set is listed."""
+    rng = np.random.default_rng(2)
+    base = rng.integers(0, 1 << 50, 150)
+    sets = []
+    for _ in range(300):
+        own = base.copy()
+        own[rng.integers(0, 150, 8)] = rng.integers(0, 1 << 50, 8)
+        sets.append(np.unique(own))
+    sets.sort(key=len)
+    sizes = np.array([len(s) for s in sets])
+    lengths = jaccard_join.prefix_length(sizes, 80)
+    place = np.concatenate([np.arange(n) for n in lengths])
+    token = np.concatenate([s[:n] for s, n in zip(sets, lengths, strict=True)]).astype(np.int64)
+    ranges = np.stack([jaccard_join.range_counts(s.astype(np.uint64)) for s in sets])
+    pairs = jaccard_join._meeting(token, np.repeat(np.arange(300), lengths), place, sizes, 80)
+    links = jaccard_join.connections(pairs, ranges, np.arange(300), 80, limit=1000)
+    similar = jaccard_join.similar_pairs([s.astype(np.uint64) for s in sets], 80)
+    assert len(similar) > 3000 and len(links) < 300
+    _, group = jaccard_join._spanning(300, links)
+    assert (group[similar[:, 0]] == group[similar[:, 1]]).all()
+
+
+def test_pages_of_one_template_do_not_meet():
+    """The template is common, so pages with a fifth of their own text share no shingle of the short prefix."""
+    own, template = np.arange(40), 10_000 + np.arange(150)
+    pages = [np.concatenate([own + 100 * i, template]).astype(np.uint64) for i in range(60)]
+    sizes = np.full(60, 190)
+    n = jaccard_join.prefix_length(190, 80)
+    token = np.concatenate([p[:n] for p in pages]).astype(np.int64)
+    pairs = jaccard_join._meeting(token, np.repeat(np.arange(60), n), np.tile(np.arange(n), 60), sizes, 80)
+    assert sum(len(x) for x, _ in pairs) == 0
