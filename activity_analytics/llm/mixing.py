@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from activity_analytics.llm.stored import small_side, stored
 from activity_analytics.sources.tables import read_table
 
 #: Ranges of the random key per source. A source with a third of 10 ** 11 documents has 8 million rows in each.
@@ -94,18 +95,21 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epo
     """The mix itself: rows of `docs` with all their columns, each as often as its source's budget takes it.
 
     Documents stay whole: the one at which a budget ends is in if that brings its source nearer to the target.
-    Each source's cut is one key, so the texts themselves are filtered where they are read.
+    Each source's cut is one key, so texts are taken or left where they are read, unless there are very many sources. Null texts and
+    those without words have size 0 and stay once if their key comes before the cut, or the budget covers their whole source.
     """
     placed = _placed(docs, weights, max_epochs, seed)
     order = F.struct("range", "key")
     last = F.max(F.when(F.col("start") + F.col("size") / 2 < F.col("rest"), order)).alias("last_key")
     cuts = placed.groupBy(F.col("source").alias("cut_source")).agg(last, F.first("epochs").alias("epochs"))
+    cuts = small_side(stored(cuts, "source-cuts"))
     own = F.struct(_key_range(_key(seed)).alias("range"), _key(seed).alias("key"))
-    extra = F.coalesce(own <= F.col("last_key"), F.lit(False)).cast("int")
+    extra = F.coalesce(own <= cuts["last_key"], F.lit(False)).cast("int")
+    copy = "copy" + "_" * max(map(len, docs.columns))  # longer than any column's name
     return (
         docs.join(cuts, docs["source"].eqNullSafe(cuts["cut_source"]))
-        .withColumn("mixed_copy", F.explode(F.array_repeat(F.lit(0), (F.col("epochs") + extra).cast("int"))))
-        .select(*(docs[c] for c in docs.columns))
+        .select(*(docs[c] for c in docs.columns), F.explode(F.array_repeat(F.lit(0), (cuts["epochs"] + extra).cast("int"))).alias(copy))
+        .drop(copy)
     )
 
 

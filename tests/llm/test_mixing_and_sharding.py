@@ -70,6 +70,17 @@ def test_mixed_documents_meet_targets(documents):
     assert all(abs(taken[s] - targets[n]) <= 7 for s, n in sizes)
 
 
+def test_mixed_documents_with_clashing_columns(documents):
+    rows = [(i, "word " * (1 + i % 7), f"s{i % 3}") for i in range(90)]
+    df = documents(rows)
+    clashing = df
+    for name in ("epochs", "last_key", "copy", "range", "key", "cut_source"):
+        clashing = clashing.withColumn(name, F.lit("own"))
+    mixed = mixing.mixed_documents(clashing)
+    assert mixed.columns == clashing.columns and {r["epochs"] for r in mixed.collect()} == {"own"}
+    assert sorted(r["doc_id"] for r in mixed.collect()) == sorted(r["doc_id"] for r in mixing.mixed_documents(df).collect())
+
+
 def test_shards_of_given_tables(spark, data_root):
     folder = f"{data_root}/sf0.01"
     texts = dict(map(tuple, spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()))
