@@ -9,13 +9,15 @@ over two lines.  Records are rebuilt per file in line order:
   one JSON value, the pair is a record and the second line is used up;
 * otherwise the line is rejected and the next line is considered afresh.
 
-The greedy left-to-right scan is expressed with window functions over each
-file's lines.  Let ``Q(k)`` be "line k is not a value alone but pairs with
-its successor".  Inside a run of consecutive lines with ``Q`` true, pairs
-start at the run's 1st, 3rd, 5th ... line, so whether a line starts a pair
-is the parity of its distance from the run start - a running maximum, not a
-sequential loop.  One file is the unit of work (gzip archives cannot be
-split either), so the window's shuffle partitions by file.
+Only lines that are no value by themselves can be in a pair, and both halves of a
+pair are such lines with nothing but blank lines between them.  So complete
+lines, nearly all of an archive, are parsed where they are read and never
+shuffled; only broken and blank lines are brought together by file.  They fall
+into stretches of consecutive line numbers, in which the greedy scan is
+expressed with window functions: let ``Q(k)`` be "line k pairs with its
+successor".  Inside a run of lines with ``Q`` true, pairs start at the run's 1st,
+3rd, 5th ... line, so whether a line starts a pair is the parity of its distance
+from the run start - a running maximum, not a sequential loop.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from activity_analytics.functions import json as J
-from activity_analytics.session import checkpoint_root
+from activity_analytics.session import run_folder
 
 BLANK_PATTERN = r"^\s*$"
 
@@ -61,129 +63,55 @@ def parse_archive_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-CHUNK_LINES = 1 << 20
+def _parsed_once(lines: DataFrame) -> DataFrame:
+    """Lines with ``alone`` (the line is one JSON value) and that ``value``, stored so that each is parsed once.
 
-
-def _scan_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """Non-blank lines with the pairing decisions of the greedy scan.
-
-    Each line is parsed once, before its window, and its VARIANT travels
-    with it: parsing costs far more than moving the parsed row.  Only a line
-    that is not a value alone can start a pair, and only with a successor
-    that is not a value alone either (a complete value cannot complete an
-    earlier line), so the successor's text is copied only for those lines.
-
-    A cheap pre-pass reads only ``line_no`` to find the longest file.  When
-    every file fits in ``chunk_lines`` lines (hourly archives do) the window
-    runs per file in one pass.  Otherwise files are cut into chunks so one
-    huge file is spread over many tasks (see ``_scan_chunked``).
+    The two kinds of lines lie in folders of their own, so reading one doesn't touch the other.
     """
-    longest = lines.agg(F.max("line_no")).first()[0] or 0
-    if longest <= chunk_lines:
-        return _scan_per_file(lines)
-    return _scan_chunked(lines, chunk_lines)
-
-
-def _scan_per_file(lines: DataFrame) -> DataFrame:
-    nonblank = lines.filter(~is_blank(F.col("line"))).select("file_name", "line_no", "line")
-    nb = J.with_strict_parse(nonblank, "line", "alone", "value")
-    w = Window.partitionBy("file_name").orderBy("line_no")
-    nb = nb.select(
+    spark = lines.sparkSession
+    parsed = J.with_strict_parse(lines.select("file_name", "line_no", "line"), "line", "alone", "value")
+    folder = run_folder(spark, "parsed-lines")
+    parsed.write.partitionBy("alone").parquet(folder)
+    return spark.read.schema(parsed.schema).parquet(folder)
+
+
+def _paired(broken: DataFrame) -> DataFrame:
+    """The pairing decisions for lines that are no value alone; blank lines only tell which of them are neighbours."""
+    by_file = Window.partitionBy("file_name").orderBy("line_no")
+    # consecutive numbers differ from their rank by the same amount
+    near = broken.withColumn("_stretch", F.col("line_no") - F.row_number().over(by_file)).filter(~is_blank(F.col("line")))
+    w = Window.partitionBy("file_name", "_stretch").orderBy("line_no")
+    near = near.select(
         "*",
-        F.lead(F.when(~F.col("alone"), F.col("line"))).over(w).alias("_next_line"),
         F.lead("line_no").over(w).alias("_next_no"),
+        F.concat("line", F.lit("\n"), F.lead("line").over(w)).alias("_pair_text"),
         F.row_number().over(w).alias("_r"),
     )
-    pair_text = F.when(~F.col("alone") & F.col("_next_line").isNotNull(),
-                       F.concat(F.col("line"), F.lit("\n"), F.col("_next_line")))
-    nb = J.with_strict_parse(nb.withColumn("_pair_text", pair_text), "_pair_text", "_q", "_pair_value")
+    near = J.with_strict_parse(near, "_pair_text", "_q", "_pair_value")
     last_break = F.max(F.when(~F.col("_q"), F.col("_r"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    nb = nb.withColumn("_run_pos", F.col("_r") - F.coalesce(last_break, F.lit(0)) - 1)
-    nb = nb.withColumn("_starts_pair", F.col("_q") & (F.col("_run_pos") % 2 == 0))
-    return nb.withColumn("_used", F.coalesce(F.lag("_starts_pair").over(w), F.lit(False)))
+    run_place = F.col("_r") - F.coalesce(last_break, F.lit(0)) - 1
+    near = near.withColumn("_starts_pair", F.col("_q") & (run_place % 2 == 0))
+    return near.withColumn("_used", F.coalesce(F.lag("_starts_pair").over(w), F.lit(False)))
 
 
-def _scan_chunked(lines: DataFrame, chunk_lines: int) -> DataFrame:
-    """The scan with files cut into chunks of ``chunk_lines`` line numbers.
+def heal_lines(lines: DataFrame) -> DataFrame:
+    """Each non-blank line with its pairing decision (see ``split_scan``).
 
-    The window runs per (file, chunk).  Chunk boundaries are stitched with
-    one small row per chunk: the first line of the next chunk, the length of
-    the run of pairable lines carried into a chunk, and whether the previous
-    chunk's last line starts a pair.  The parsed lines are checkpointed to
-    the shared checkpoint folder before the summaries read them.
+    ``line_no`` counts the physical lines of a file, without gaps.
     """
-    nonblank = lines.filter(~is_blank(F.col("line"))).select(
-        "file_name", "line_no", "line", F.floor((F.col("line_no") - 1) / chunk_lines).cast("bigint").alias("_chunk")
-    )
-    nb = J.with_strict_parse(nonblank, "line", "alone", "value")
-    key = ["file_name", "_chunk"]
-    w = Window.partitionBy(*key).orderBy("line_no")
-    wc = Window.partitionBy("file_name").orderBy("_chunk")
-    nb = nb.select(
-        "*",
-        F.lead(F.when(~F.col("alone"), F.col("line"))).over(w).alias("_next_line_in"),
-        F.lead("line_no").over(w).alias("_next_no_in"),
-        F.row_number().over(w).alias("_r"),
-    )
-    # The chunk summaries below read the parsed lines several times; checkpoint
-    # them once (keeping the per-chunk partitioning) instead of parsing again.
-    checkpoint_root(lines.sparkSession)
-    nb = nb.checkpoint(eager=True)
-
-    # The first line of the next non-empty chunk, for each chunk's last line.
-    firsts = nb.groupBy(*key).agg(
-        F.min_by(F.struct("line_no", "alone", "line"), "line_no").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    firsts = firsts.select(
-        *key,
-        "_n",
-        F.lead(F.col("_first.line_no")).over(wc).alias("_nc_no"),
-        F.lead(F.when(~F.col("_first.alone"), F.col("_first.line"))).over(wc).alias("_nc_line"),
+    parsed = _parsed_once(lines)
+    paired = _paired(parsed.filter(~F.col("alone")).select("file_name", "line_no", "line"))
+    columns = ["file_name", "line_no", "line", "alone", "value", "_next_no", "_pair_text", "_pair_value", "_starts_pair", "_used"]
+    whole = parsed.filter("alone").select(
+        *columns[:5],
+        F.lit(None).cast("bigint").alias("_next_no"),
+        F.lit(None).cast("string").alias("_pair_text"),
+        F.lit(None).cast("variant").alias("_pair_value"),
+        F.lit(False).alias("_starts_pair"),
+        F.lit(False).alias("_used"),
     )
-    nb = nb.join(firsts, key, "left")
-    nb = nb.withColumn("_next_no", F.coalesce("_next_no_in", "_nc_no")).withColumn(
-        "_next_line", F.when(F.col("_next_no_in").isNotNull(), F.col("_next_line_in")).otherwise(F.col("_nc_line"))
-    )
-    pair_text = F.when(~F.col("alone") & F.col("_next_line").isNotNull(),
-                       F.concat(F.col("line"), F.lit("\n"), F.col("_next_line")))
-    nb = J.with_strict_parse(nb.withColumn("_pair_text", pair_text), "_pair_text", "_q", "_pair_value")
-
-    # Runs of pairable lines: position in the run, carried across chunks.
-    last_break = F.max(F.when(~F.col("_q"), F.col("_r"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    nb = nb.withColumn("_last_break", last_break)
-    runs = nb.groupBy(*key).agg(
-        F.first("_n").alias("_n"),
-        F.max(F.when(~F.col("_q"), F.col("_r"))).alias("_break_r"),
-    )
-    runs = runs.withColumn("_trailing", F.when(F.col("_break_r").isNotNull(), F.col("_n") - F.col("_break_r")))
-    runs = runs.withColumn("_cum", F.sum("_n").over(wc.rowsBetween(Window.unboundedPreceding, 0)))
-    prev_break = F.max(F.when(F.col("_break_r").isNotNull(), F.struct("_cum", "_trailing"))).over(
-        wc.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    before = F.col("_cum") - F.col("_n")
-    runs = runs.select(
-        *key,
-        F.when(prev_break.isNull(), before)
-        .otherwise(prev_break["_trailing"] + before - prev_break["_cum"])
-        .alias("_carry_in"),
-    )
-    nb = nb.join(runs, key, "left")
-    run_pos = F.when(
-        F.col("_last_break").isNull(), F.col("_carry_in") + F.col("_r") - 1
-    ).otherwise(F.col("_r") - F.col("_last_break") - 1)
-    nb = nb.withColumn("_starts_pair", F.col("_q") & (run_pos % 2 == 0))
-
-    # A chunk's first line is used up when the previous chunk's last line starts a pair.
-    lasts = nb.groupBy(*key).agg(F.max_by("_starts_pair", "line_no").alias("_last_starts"))
-    lasts = lasts.select(*key, F.lag("_last_starts").over(wc).alias("_prev_starts"))
-    nb = nb.join(lasts, key, "left")
-    used = F.when(F.col("_r") == 1, F.col("_prev_starts")).otherwise(F.lag("_starts_pair").over(w))
-    return nb.withColumn("_used", F.coalesce(used, F.lit(False)))
-
-
-def heal_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """The per-file scan with each non-blank line's pairing decision (see ``split_scan``)."""
-    return _scan_lines(lines, chunk_lines)
+    healed = paired.withColumn("alone", F.lit(False)).withColumn("value", F.lit(None).cast("variant"))
+    return whole.unionByName(healed.select(*columns))
 
 
 def split_scan(scanned: DataFrame, with_value: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -206,9 +134,7 @@ def split_scan(scanned: DataFrame, with_value: bool = False) -> tuple[DataFrame,
     return records, rejected
 
 
-def repair_split_records(
-    lines: DataFrame, with_value: bool = False, chunk_lines: int = CHUNK_LINES
-) -> tuple[DataFrame, DataFrame]:
+def repair_split_records(lines: DataFrame, with_value: bool = False) -> tuple[DataFrame, DataFrame]:
     """Rebuild records from ``(file_name, line_no, line)``.
 
     Returns ``(records, rejected)``: records are ``(file_name, first_line,
@@ -216,7 +142,7 @@ def repair_split_records(
     ``with_value`` - and rejected are the non-blank lines in no record,
     ``(file_name, line_no, line)``.
     """
-    return split_scan(_scan_lines(lines, chunk_lines), with_value)
+    return split_scan(heal_lines(lines), with_value)
 
 
 def parsed_records(records: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 import pandas as pd
 import pytest
 
-from activity_analytics.operators.records import parse_archive_lines, repair_split_records
+from activity_analytics.operators.records import heal_lines, parse_archive_lines, repair_split_records
 
 DIGITS = re.compile(r"[0-9]+")
 
@@ -89,11 +89,10 @@ def test_classification_matches_strict_json(spark, data_root):
             assert got[(r.file_name, r.line_no)] == expected, (r.file_name, r.line_no, r.line[:200])
 
 
-@pytest.mark.parametrize("chunk_lines", [1 << 20, 3])
-def test_repair_matches_sequential_scan(spark, data_root, chunk_lines):
+def test_repair_matches_sequential_scan(spark, data_root):
     for folder in _folders(data_root):
         lines = spark.read.parquet(f"{folder}/archive_lines.parquet")
-        records, rejected = repair_split_records(lines, chunk_lines=chunk_lines)
+        records, rejected = repair_split_records(lines)
         exp_records, exp_rejected = scan(lines.toPandas())
         got_records = sorted(tuple(r) for r in records.collect())
         got_rejected = sorted((r.file_name, r.line_no) for r in rejected.collect())
@@ -128,15 +127,21 @@ E3 = '{"id":"3","type":"PushEvent"}'
 def test_repair_edge_cases(spark, texts, expected_spans, expected_rejected):
     pdf = pd.DataFrame({"file_name": "x/2024-04-01-0.json.gz", "line_no": range(1, len(texts) + 1), "line": texts})
     lines = spark.createDataFrame(pdf, "file_name string, line_no long, line string")
-    for chunk_lines in (1 << 20, 2, 1):
-        records, rejected = repair_split_records(lines, chunk_lines=chunk_lines)
-        assert sorted((r.first_line, r.last_line) for r in records.collect()) == expected_spans
-        assert sorted(r.line_no for r in rejected.collect()) == expected_rejected
+    records, rejected = repair_split_records(lines)
+    assert sorted((r.first_line, r.last_line) for r in records.collect()) == expected_spans
+    assert sorted(r.line_no for r in rejected.collect()) == expected_rejected
     exp_records, exp_rejected = scan(pdf)
     assert sorted((r[1], r[2]) for r in exp_records) == expected_spans
     assert sorted(r[1] for r in exp_rejected) == expected_rejected
 
 
+def test_complete_lines_are_not_shuffled(spark):
+    lines = spark.createDataFrame([("a", 1, E1), ("a", 2, E2A), ("a", 3, E2B)], "file_name string, line_no long, line string")
+    plan = heal_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    whole, broken = plan.split("Union")[1].split("Window", 1)
+    assert "Exchange" in broken and "Exchange" not in whole
+
+
 def test_repair_job_writes_records_and_rejected_lines(spark, data_root, tmp_path):
     from activity_analytics.plans import ingest
 
