@@ -60,11 +60,16 @@ def number_at(v: Column, path: str) -> Column:
 
 
 def exact_number_at(v: Column, path: str) -> Column:
-    """The number at ``path`` as text that tells large integers apart; NULL when absent or not a number.
+    """The number at ``path`` as text in one normal form, so equal numbers are equal texts; NULL when absent or not a number.
 
-    A double merges integers above 2**53, so only numbers that are no bigint go through one.
+    A double would merge integers above 2**53, so only numbers written with an exponent, or longer than a decimal, go through one.
     """
-    return F.coalesce(long_at(v, path).cast("string"), number_at(v, path).cast("string"))
+    m = member(v, path)
+    decimal = F.when(F.schema_of_variant(m).startswith("DECIMAL"), F.to_json(m))
+    trimmed = F.regexp_replace(F.regexp_replace(decimal, r"(\.[0-9]*?)0+\z", "$1"), r"\.\z", "")
+    double = number_at(v, path)
+    whole = F.when(double == F.rint(double), double.try_cast("decimal(38,0)")).cast("string")
+    return F.coalesce(long_at(v, path).cast("string"), trimmed, whole, double.cast("string"))
 
 
 def long_at(v: Column, path: str) -> Column:
