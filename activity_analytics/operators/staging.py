@@ -22,14 +22,16 @@ def survivor_order() -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in SURVIVOR_ORDER]
 
 
-def dedupe_events(events: DataFrame, key: str = "id") -> DataFrame:
+def dedupe_events(events: DataFrame, key: str = "id", *ties: Column) -> DataFrame:
     """Keep one row per ``key`` (null keys form one group), adding ``rn`` = 1.
 
+    ``ties`` decide between rows that are equal in all columns of the survivor order.
+
     Planned as a per-partition top-1 before the shuffle on ``key`` and a
     final top-1 after it (``WindowGroupLimit``), so a hot key - including the
     null-id group - is collapsed map-side instead of landing in one task.
     """
-    w = Window.partitionBy(key).orderBy(*survivor_order())
+    w = Window.partitionBy(key).orderBy(*survivor_order(), *ties)
     ranked = events.withColumn("rn", F.row_number().over(w))
     return ranked.filter(F.col("rn") == 1).withColumn("rn", F.col("rn").cast("bigint"))
 

@@ -24,6 +24,7 @@ from activity_analytics.functions.timestamps import parse_event_time
 from activity_analytics.session import prepare_session, run_folder
 from activity_analytics.sources import archives as A
 from activity_analytics.sources import lake as L
+from activity_analytics.sources.fetch import fetch_archives
 from activity_analytics.sources.event_table import read_event_table, replace_event_table
 from activity_analytics.sources.tables import read_archive_hours, read_archive_lines
 
@@ -308,6 +309,39 @@ def daily_ingest(
     return load_day(spark, tables_dir, day, out, archives_dir)["events"]
 
 
+def load_archive_files(
+    spark: SparkSession, expected: DataFrame, output_dir: str, max_attempts: int = 3, pause_seconds: float = 0.5
+) -> DataFrame:
+    """Fetch all ``expected`` archive files and load what landed; returns the replaced event table.
+
+    ``expected`` has one row per file: file_name, archive_date, archive_hour and source_uri. Below ``output_dir``, which every
+    executor must reach, lie the landed files (``archives/``), one row per fetch attempt (``fetch_log/``, kept across
+    runs), every record with its outcome (``records/``), what was not accepted and why (``rejects/``), the ``lake/``, in which each expected
+    day is replaced, and the event table (``events/``).
+
+    A file appears only once it is whole, under its own name, so repeated transfers and repeated runs add nothing twice. Files that can't
+    be fetched are in the log with their last status and don't stop the run; files of earlier runs stay and are loaded again.
+    """
+    prepare_session(spark)
+    out = output_dir.rstrip("/")
+    fetch_archives(expected, f"{out}/archives", max_attempts, pause_seconds).write.mode("append").parquet(f"{out}/fetch_log")
+    lines = A.read_archive_files(spark, f"{out}/archives", "*.json.gz")
+    I.record_outcomes(REC.heal_lines(lines)).write.mode("overwrite").parquet(f"{out}/records")
+    outcomes = spark.read.parquet(f"{out}/records")
+    rejects = outcomes.filter(F.col("reason").isNotNull()).select("file_name", "first_line", "last_line", "reason", "text")
+    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+
+    accepted = outcomes.filter(F.col("reason").isNull())
+    lake_day = file_date(F.col("file_name"))
+    L.write_days(accepted.select(*EVENT_COLUMNS, lake_day.alias("_day")), f"{out}/lake", F.col("_day"))
+    with_events = accepted.select(lake_day.alias("archive_date")).distinct()
+    # a day without events replaces its folder too
+    for row in expected.select("archive_date").distinct().join(with_events, "archive_date", "left_anti").collect():
+        L.write_day(accepted.select(*EVENT_COLUMNS).limit(0), f"{out}/lake", row[0].isoformat())
+    replace_event_table(accepted, f"{out}/events")
+    return read_event_table(spark, f"{out}/events")
+
+
 def archive_days(spark: SparkSession, tables_dir: str) -> list[str]:
     """The archive days of the fetch log, oldest first (one small aggregate)."""
     days = read_archive_hours(spark, tables_dir).select("archive_date").distinct().orderBy("archive_date").collect()

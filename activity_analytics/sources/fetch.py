@@ -10,12 +10,12 @@ writes.  A 404 is final: the hour is missing.
 from __future__ import annotations
 
 import posixpath
-import shutil
 import sys
 import time
 import urllib.error
 import urllib.request
 import uuid
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -33,8 +33,20 @@ FETCH_LOG_SCHEMA = (
 RETRYABLE = (500, 502, 503, 504)
 
 
+def _copy_whole(source, out, compressed: bool) -> bool:
+    """Copy a stream; False if it is gzip text that ends early. Several gzip members in a row are one text."""
+    member = None
+    while chunk := source.read(1 << 20):
+        out.write(chunk)
+        while compressed and chunk:
+            member = member or zlib.decompressobj(wbits=31)
+            member.decompress(chunk)
+            chunk, member = (member.unused_data, None) if member.eof else (b"", member)
+    return member is None
+
+
 def _download(uri: str, store: fs.FileSystem, target: str, timeout: float) -> tuple[int, int | None]:
-    """One attempt: (status, bytes written); status 0 when no whole answer was received.
+    """One attempt: (status, bytes written); status 0 when no whole answer was received, by its length or its compressed text.
 
     The file appears under its name only once it is complete.
     """
@@ -45,9 +57,9 @@ def _download(uri: str, store: fs.FileSystem, target: str, timeout: float) -> tu
             length = resp.headers.get("Content-Length")
             store.create_dir(posixpath.dirname(target), recursive=True)
             with store.open_output_stream(part, compression=None) as out:
-                shutil.copyfileobj(resp, out)
+                whole = _copy_whole(resp, out, target.endswith(".gz"))
         size = store.get_file_info(part).size
-        if length is not None and size != int(length):
+        if not whole or (length is not None and size != int(length)):
             store.delete_file(part)
             return 0, None
         try:
@@ -60,7 +72,7 @@ def _download(uri: str, store: fs.FileSystem, target: str, timeout: float) -> tu
         return status, size
     except urllib.error.HTTPError as err:
         return err.code, None
-    except (urllib.error.URLError, OSError, ValueError):
+    except (urllib.error.URLError, OSError, ValueError, zlib.error):
         return 0, None
 
 
