@@ -8,10 +8,12 @@ most edits, so the share of equal parts says how much of two texts is the same.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from activity_analytics.llm.decontamination import folded, split_words
+from activity_analytics.llm.decontamination import split_words
 from activity_analytics.llm.stored import stored
 
 #: Share of the lexicon in a subset; long texts are compared by the small ones, short texts by the large ones.
@@ -22,18 +24,23 @@ LEAST_IDF, MOST_IDF = 0.7, 4.6
 
 
 def _distinct_words(text: Column) -> Column:
-    return F.array_distinct(split_words(folded(text)))
+    """A text's different words in lower case, and the empty word, which every text has."""
+    return F.array_distinct(F.concat(split_words(F.lower(text)), F.array(F.lit(""))))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def lexicon(docs: DataFrame, least_idf: float = LEAST_IDF, most_idf: float = MOST_IDF) -> DataFrame:
     """(word, subsets): words with an inverse document frequency in the band, and the bits of the random subsets that hold them.
 
-    The frequency counts rows of `docs` that have words, copies included. Each word is in at least a fixed share of all documents, so
+    The frequency counts all rows of `docs`, copies included. Each word is in at least a fixed share of all documents, so
     the lexicon has at most as many words as a document has on average, divided by that share, however many documents there are.
     """
-    words = docs.select(_distinct_words(F.col("text")).alias("words")).where(F.size("words") > 0)
-    # the empty word stands for the documents themselves
-    counts = words.select(F.explode(F.concat("words", F.array(F.lit("")))).alias("word")).groupBy("word").count()
+    # the empty word counts the documents themselves
+    counts = docs.select(F.explode(_distinct_words(F.col("text"))).alias("word")).groupBy("word").count()
     counts = stored(counts, "document-frequencies")
     total = F.broadcast(counts.where("word = ''").select(F.col("count").alias("total")))
     idf = F.log(F.col("total") / F.col("count"))
@@ -51,16 +58,15 @@ def fingerprints(docs: DataFrame, words: DataFrame) -> DataFrame:
     Equal texts have equal fingerprints. A text without words of the lexicon is fingerprinted as a whole, so only copies share its
     fingerprint; null texts count as empty. Repeated rows count one by one; further columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce("text", F.lit(""))
     # every row also carries the empty word, which counts equal rows and keeps texts without lexicon words
     end = docs.sparkSession.sql("select '' word, 0L subsets")
+    # texts are hashed before their words are listed, so once each
+    texts = docs.select(
+        F.col("doc_id").cast("long"), F.char_length(text).cast("long").alias("n_chars"), F.sha2(text, 256).alias("text_sha256"), _distinct_words(text).alias("words")
+    )
     found = (
-        texts.select(
-            "doc_id",
-            F.char_length("text").cast("long").alias("n_chars"),
-            F.sha2("text", 256).alias("text_sha256"),
-            F.explode(F.concat(_distinct_words(F.col("text")), F.array(F.lit("")))).alias("word"),
-        )
+        texts.select("doc_id", "n_chars", "text_sha256", F.explode("words").alias("word"))
         .join(F.broadcast(words.union(end)), "word")
         .groupBy("doc_id", "n_chars", "text_sha256")
         .agg(F.count_if(F.col("word") == "").alias("copies"), F.array_sort(F.collect_set(F.when(F.col("word") != "", F.struct("word", "subsets")))).alias("words"))
@@ -68,14 +74,13 @@ def fingerprints(docs: DataFrame, words: DataFrame) -> DataFrame:
     whole = F.when(F.size("words") > 0, F.xxhash64(F.col("words.word"))).otherwise(F.xxhash64("text_sha256"))
     chosen = F.filter("words", lambda w: w["subsets"] != 0)
 
-    def part(k: Column) -> Column:
-        own = F.filter("chosen", lambda w: F.getbit(w["subsets"], k) == 1)
-        return F.when(F.size(own) > 0, F.lpad(F.hex(F.xxhash64(own["word"]).bitwiseAND(0xFFFF)), 4, "0")).otherwise("")
+    def part(words: Column, k: Column) -> Column:
+        own = F.filter(words, lambda w: F.getbit(w["subsets"], k) == 1)
+        return _once(own, lambda own: F.when(F.size(own) > 0, F.lpad(F.hex(F.xxhash64(own["word"]).bitwiseAND(0xFFFF)), 4, "0")).otherwise(""))
 
-    parts = F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), part)
+    parts = _once(chosen, lambda words: F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda k: part(words, k)))
     return (
-        found.withColumn("chosen", chosen)
-        .withColumn("fingerprint", F.lower(F.concat_ws(",", F.lpad(F.hex(whole), 16, "0"), F.array_join(parts, ","))))
+        found.withColumn("fingerprint", F.lower(F.concat_ws(",", F.lpad(F.hex(whole), 16, "0"), F.array_join(parts, ","))))
         .withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
         .select("doc_id", "n_chars", "text_sha256", "fingerprint")
     )
