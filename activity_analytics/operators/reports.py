@@ -47,20 +47,21 @@ def daily_total(staged: DataFrame) -> DataFrame:
     return staged.groupBy(creation_date().alias("creation_date")).agg(count_rows())
 
 
-def repo_counts(staged: DataFrame, event_type: str, label: str, name_col: str) -> DataFrame:
-    """Rows of one event type per day and repository name (null names are one group)."""
+def name_counts(named: DataFrame, label: str, name_col: str) -> DataFrame:
+    """Rows of (created_at, value) per day and value, under one label (null values are one group)."""
     return (
-        staged.filter(F.col("type") == event_type)
-        .select(
-            creation_date().alias("creation_date"),
-            F.lit(label).alias("activity_type"),
-            repo_name().alias(name_col),
-        )
+        named.select(creation_date().alias("creation_date"), F.lit(label).alias("activity_type"), F.col("value").alias(name_col))
         .groupBy("creation_date", "activity_type", name_col)
         .agg(count_rows())
     )
 
 
+def repo_counts(staged: DataFrame, event_type: str, label: str, name_col: str) -> DataFrame:
+    """Rows of one event type per day and repository name."""
+    named = staged.filter(F.col("type") == event_type).select("created_at", repo_name().alias("value"))
+    return name_counts(named, label, name_col)
+
+
 def starred_counts(staged: DataFrame) -> DataFrame:
     return repo_counts(staged, "WatchEvent", "Star a Repo", "repo_starred")
 
@@ -70,6 +71,12 @@ def forked_counts(staged: DataFrame) -> DataFrame:
     return repo_counts(staged, "ForkEvent", "Fork a Repo", "repo_forked")
 
 
+def commit_authors() -> Column:
+    """Author names listed in a push's ``payload`` $.commits, in array order."""
+    commits = J.array_at(J.parse(F.col("payload")), "$.commits")
+    return F.transform(commits, lambda commit: J.string_at(commit, "$.author.name"))
+
+
 def unnest_commits(staged: DataFrame) -> DataFrame:
     """One row per element of a push's ``payload`` $.commits array, in array order.
 
@@ -99,15 +106,7 @@ def unnest_commits(staged: DataFrame) -> DataFrame:
 
 def commit_author_counts(commits: DataFrame) -> DataFrame:
     """Listed commit entries per day and author name, dated by the push."""
-    return (
-        commits.select(
-            creation_date().alias("creation_date"),
-            F.lit("Commit").alias("activity_type"),
-            "commit_author",
-        )
-        .groupBy("creation_date", "activity_type", "commit_author")
-        .agg(count_rows())
-    )
+    return name_counts(commits.select("created_at", F.col("commit_author").alias("value")), "Commit", "commit_author")
 
 
 def pusher_counts(commits: DataFrame) -> DataFrame:

@@ -51,6 +51,39 @@ def first_of_each_id(events: DataFrame, *columns: str) -> DataFrame:
     return events.groupBy("id").agg(F.min(F.struct(*columns)).alias("first")).select("first.*")
 
 
+def staged_values(events: DataFrame, event_type: str, value: Column) -> DataFrame:
+    """(created_at, value) of the staged events of one type, without shuffling their JSON text.
+
+    ``value`` is taken from each event where it is read.  An id's copies that
+    tie on time and type nearly always agree in it, so any of them will do; only
+    the ids whose copies differ go through the whole survivor order.  Their list
+    comes from the stored result of the first pass; the event table is read
+    again only if there are any.
+    """
+    value = F.when(F.col("type") == event_type, value)
+    text = F.xxhash64(F.to_json(F.struct(value.alias("value"))))
+    seen = events.select("id", "created_at", "type", value.alias("value"), text.alias("hash"))
+    found = (
+        seen.groupBy("id")
+        .agg(
+            F.min(F.struct("created_at", "type", "hash", "value")).alias("low"),
+            F.min(F.struct("created_at", "type", F.bitwise_not("hash").alias("hash"))).alias("high"),
+        )
+        .filter(F.col("low.type") == event_type)
+        .select("id", "low.created_at", "low.value", (F.col("low.hash") == F.bitwise_not("high.hash")).alias("agreed"))
+        .checkpoint()
+    )
+    agreed = found.filter("agreed").select("created_at", "value")
+    differing = found.filter("not agreed").select(F.col("id").alias("tied_id"))
+    n = differing.count()
+    if n == 0:
+        return agreed
+    if n <= 1_000_000:
+        differing = F.broadcast(differing)
+    tied = dedupe_events(events.join(differing, F.col("id").eqNullSafe(F.col("tied_id")), "left_semi"))
+    return agreed.unionAll(tied.select("created_at", value.alias("value")))
+
+
 def check_id_unique(rows: DataFrame, col: str = "id") -> DataFrame:
     """Ids held by more than one row, nulls ignored; empty means the test passes."""
     return (

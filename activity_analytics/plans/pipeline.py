@@ -16,6 +16,7 @@ from activity_analytics.sources.event_table import (
     by_type,
     history_exists,
     merge_into_history,
+    read_by_type,
     read_history,
     write_history,
 )
@@ -37,9 +38,7 @@ def write_staged(events: DataFrame, output_dir: str, table_name: str | None = No
         materialize(staged_rows, table_name, f"{out}/staged", partition_by=[TYPE_FOLDER])
     else:
         staged_rows.write.mode("overwrite").partitionBy(TYPE_FOLDER).parquet(f"{out}/staged")
-    staged = events.sparkSession.read.schema(f"{EVENT_DDL}, rn bigint").parquet(f"{out}/staged").select(
-        *EVENT_COLUMNS, "rn"
-    )
+    staged = read_by_type(events.sparkSession, f"{out}/staged", f"{EVENT_DDL}, rn bigint")
     tests = {
         "id_unique": S.check_id_unique(staged),
         "id_not_null": S.check_id_not_null(staged),

@@ -3,12 +3,13 @@
 Each job reads ``activity_events`` from ``tables_dir``, deduplicates it into
 staged events and aggregates.  Staging is a full shuffle on ``id``; the
 reports after it are partial/final aggregates whose shuffles carry only the
-grouped keys and counts.  Counts by date or label stage only the columns they need.
+grouped keys and counts.  Counts by date or label stage only the columns they need,
+and those by repository or author only the name that they count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from activity_analytics.functions.labels import activity_label
@@ -29,6 +30,25 @@ def staged_columns(spark: SparkSession, tables_dir: str, *columns: str) -> DataF
     return S.first_of_each_id(read_events(spark, tables_dir), *columns)
 
 
+def staged_values(spark: SparkSession, tables_dir: str, event_type: str, value: Column) -> DataFrame:
+    """Time and one value of the staged events of a type; no JSON text is shuffled."""
+    prepare_session(spark)
+    return S.staged_values(read_events(spark, tables_dir), event_type, value)
+
+
+def starred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.name_counts(staged_values(spark, tables_dir, "WatchEvent", R.repo_name()), "Star a Repo", "repo_starred")
+
+
+def forked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.name_counts(staged_values(spark, tables_dir, "ForkEvent", R.repo_name()), "Fork a Repo", "repo_forked")
+
+
+def commits_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pushes = staged_values(spark, tables_dir, "PushEvent", R.commit_authors())
+    return R.name_counts(pushes.select("created_at", F.explode("value").alias("value")), "Commit", "commit_author")
+
+
 def stage_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per event id (null ids: one row), the eight columns then ``rn``."""
     return staged(spark, tables_dir)
@@ -79,19 +99,19 @@ def activity_counts_top10(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 
 def most_starred_top10(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return R.top_overall(R.starred_counts(staged(spark, tables_dir)), "repo_starred", k)
+    return R.top_overall(starred(spark, tables_dir), "repo_starred", k)
 
 
 def most_starred_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return R.top_per_day(R.starred_counts(staged(spark, tables_dir)), "repo_starred", k)
+    return R.top_per_day(starred(spark, tables_dir), "repo_starred", k)
 
 
 def most_forked_top10(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return R.top_overall(R.forked_counts(staged(spark, tables_dir)), "repo_forked", k)
+    return R.top_overall(forked(spark, tables_dir), "repo_forked", k)
 
 
 def most_forked_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return R.top_per_day(R.forked_counts(staged(spark, tables_dir)), "repo_forked", k)
+    return R.top_per_day(forked(spark, tables_dir), "repo_forked", k)
 
 
 def unnest_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,13 +119,11 @@ def unnest_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_commit_authors_top10(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    commits = R.unnest_commits(staged(spark, tables_dir))
-    return R.top_overall(R.commit_author_counts(commits), "commit_author", k)
+    return R.top_overall(commits_by_author(spark, tables_dir), "commit_author", k)
 
 
 def top_commit_authors_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    commits = R.unnest_commits(staged(spark, tables_dir))
-    return R.top_per_day(R.commit_author_counts(commits), "commit_author", k)
+    return R.top_per_day(commits_by_author(spark, tables_dir), "commit_author", k)
 
 
 def top_pushers_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import json
-import re
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from activity_analytics.operators.payloads import trim_push_commits
 from activity_analytics.session import prepare_session, run_folder
 from activity_analytics.sources import lake as L
 from activity_analytics.sources.event_table import read_event_table, replace_event_table
+from activity_analytics.sources.json_arrays import line_writer
 from activity_analytics.sources.tables import read_events
 
 
@@ -41,60 +37,47 @@ def trim_push_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pushes.select("id", payload.alias("payload"), error.alias("error"))
 
 
-def _array_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The elements of each (file_name, UTF-8 text of a JSON array), numbered from 1; a text that is no array raises an error."""
-    scan, space = json.JSONDecoder().raw_decode, re.compile(r"[ \t\r\n]*")
-    for batch in batches:
-        for row in range(batch.num_rows):
-            name, text = batch.column(0)[row].as_py(), batch.column(1)[row].as_py().decode()
-            at, number, lines = space.match(text).end(), 0, []
-            if text[at : at + 1] != "[":
-                raise ValueError(f"{name} does not hold a JSON array")
-            at = space.match(text, at + 1).end()
-            while text[at : at + 1] != "]":
-                _, end = scan(text, at)
-                lines.append(text[at:end].replace("\r", " ").replace("\n", " "))
-                at = space.match(text, end).end()
-                if text[at : at + 1] == ",":
-                    at = space.match(text, at + 1).end()
-                elif text[at : at + 1] != "]":
-                    raise ValueError(f"{name} is cut short or malformed after element {number + len(lines)}")
-                if len(lines) == 10_000 or text[at : at + 1] == "]":
-                    numbers = pa.array(range(number + 1, number + len(lines) + 1), pa.int32())
-                    yield pa.RecordBatch.from_arrays([pa.array([name] * len(lines)), numbers, pa.array(lines)], ["file_name", "element_no", "line"])
-                    number, lines = number + len(lines), []
-
-
 def arrays_to_ndjson(
     spark: SparkSession, array_files: str, output_dir: str, name_col: str | None = "file_name"
 ) -> DataFrame:
     """Rewrite files that each hold one JSON array as newline-delimited JSON.
 
-    Each file is one task (a JSON array cannot be split), which reads it
-    element by element.  A file may have just under 2 GiB, the most that one
-    binary value holds; a larger one fails with an error.  Elements keep their text, only line breaks between
-    tokens become spaces.  A file is named by the value of its ``name_col=``
-    folder when there is one, else by its base name.  Writes one NDJSON file per
-    input file that has elements under ``output_dir`` and returns
-    ``(file_name, element_no, line)``.
+    Each file is one task (a JSON array cannot be split), which reads it piece by
+    piece and writes one file of lines, an empty one for an empty array.  Elements
+    keep their text, only line breaks between tokens become spaces.  An array
+    that is cut short or malformed raises an error.  A file is named by the
+    value of its ``name_col=`` folder when there is one, else by its base name,
+    and its lines lie in the folder ``file_name=<name>`` of ``output_dir``, which
+    is replaced.  Both folders are on storage that every executor reaches.
+    Returns what was written: ``(file_name, element_no, line)``.
     """
     prepare_session(spark)
+    out = output_dir.rstrip("/")
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(array_files)
     path = F.col("path")
-    base = F.regexp_extract(path, r"([^/]+)$", 1)
-    name = base
+    name = F.regexp_extract(path, r"([^/]+)$", 1)
     if name_col:
         folder = F.url_decode(F.url_decode(F.regexp_extract(path, rf"{name_col}=([^/]+)/[^/]*$", 1)))
-        name = F.when(folder != "", folder).otherwise(base)
-    lines = raw.select(name.alias("file_name"), F.col("content")).mapInArrow(
-        _array_elements, "file_name string, element_no int, line string"
+        name = F.when(folder != "", folder).otherwise(name)
+    spark.createDataFrame([], "file_name string, line string").write.mode("overwrite").partitionBy("file_name").text(out)
+    raw.select("path", name.alias("file_name")).mapInArrow(line_writer(out), "file_name string, n_elements bigint").agg(
+        F.sum("n_elements")
+    ).collect()
+    return read_ndjson(spark, out)
+
+
+def read_ndjson(spark: SparkSession, ndjson_dir: str) -> DataFrame:
+    """Lines of the files in the ``file_name=<name>`` folders of ``ndjson_dir``, numbered from 1 in each file."""
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.ndjson")
+    lines = reader.text(ndjson_dir).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"),
     )
-    (
-        lines.repartition("file_name")
-        .sortWithinPartitions("file_name", "element_no")
-        .select("file_name", "line")
-        .write.mode("overwrite")
-        .partitionBy("file_name")
-        .text(output_dir)
+    order = Window.partitionBy("_path").orderBy("_block", "_seq")
+    return lines.select(
+        F.url_decode(F.url_decode(F.regexp_extract("_path", r"file_name=([^/]+)/[^/]*$", 1))).alias("file_name"),
+        F.row_number().over(order).alias("element_no"),
+        "line",
     )
-    return lines

@@ -17,17 +17,16 @@ from activity_analytics.operators.records import is_blank
 def hourly_manifest(hours: DataFrame) -> DataFrame:
     """Every (shard, day, hour 0-23) of the fetch log, with its file name and fetch flag.
 
-    Days and shards are the distinct values found in the log.  The day set is
-    shared by all shards through a window over the distinct (shard, day)
-    pairs, whose size is bounded by shards times days.
+    Days and shards are the distinct values found in the log; each shard is
+    expected to have every day, so their few names are combined.
     """
-    pairs = hours.select(file_shard(F.col("file_name")).alias("shard"), "archive_date").distinct()
-    all_days = F.collect_set("archive_date").over(Window.partitionBy())
-    shards = pairs.select("shard", all_days.alias("_days")).dropDuplicates(["shard"])
-    grid = shards.select(
-        "shard",
-        F.explode("_days").alias("archive_date"),
-    ).select("shard", "archive_date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("archive_hour"))
+    days = hours.select("archive_date").distinct()
+    grid = (
+        hours.select(file_shard(F.col("file_name")).alias("shard"))
+        .distinct()
+        .crossJoin(days)
+        .select("shard", "archive_date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("archive_hour"))
+    )
     grid = grid.withColumn("file_name", hourly_file_name(F.col("shard"), F.col("archive_date"), F.col("archive_hour")))
     fetched = hours.filter(F.col("http_status") == 200).select("file_name").distinct().withColumn("present", F.lit(True))
     return grid.join(fetched, "file_name", "left").select(

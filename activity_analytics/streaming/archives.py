@@ -218,3 +218,52 @@ def new_type_alerts_stream(spark: SparkSession, ingest_dir: str, output_dir: str
     )
     _run(query)
     return spark.read.parquet(f"{out}/totals")
+
+
+AUDIT_SCHEMA = "file_name string, batch bigint, events bigint, too_late_events bigint, max_late_seconds bigint"
+
+
+def late_event_audit_stream(spark: SparkSession, ingest_dir: str, output_dir: str, lateness_hours: int = 2) -> DataFrame:
+    """Per archive file, how many events a lateness limit leaves out, to choose that limit.
+
+    Returns ``file_name``, the ingest stream's micro-batch that finished it, its
+    ``events``, those dated more than ``lateness_hours`` before the file's hour, and
+    the most seconds by which any event precedes that hour (NULL if none does).
+    Each micro-batch of this stream adds its own counts, in a folder that a replay
+    of the batch replaces, and the audit adds them up.  So a file is listed once
+    however its events are spread over batches, and no batch rewrites earlier ones.
+    """
+    prepare_session(spark)
+    out = output_dir.rstrip("/")
+    counts = f"{out}/late-counts"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        early = F.unix_seconds(file_hour_start(F.col("file_name"))) - F.unix_seconds("created_at")
+        batch.groupBy("file_name").agg(
+            F.max("batch").alias("batch"),
+            F.count(F.lit(1)).alias("events"),
+            F.count_if(early > lateness_hours * 3600).alias("too_late_events"),
+            F.max(F.when(early > 0, early)).alias("max_late_seconds"),
+        ).write.mode("overwrite").parquet(f"{counts}/part={batch_id}")
+
+    # lets an audit without events be read
+    spark.createDataFrame([], AUDIT_SCHEMA).write.mode("ignore").parquet(f"{counts}/part=-1")
+    query = (
+        arrivals_stream(spark, ingest_dir, files_per_batch=100)
+        .writeStream.foreachBatch(add)
+        .option("checkpointLocation", f"{out}/_checkpoints/late-events")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(query)
+    return (
+        spark.read.schema(AUDIT_SCHEMA)
+        .parquet(counts)
+        .groupBy("file_name")
+        .agg(
+            F.max("batch").alias("batch"),
+            F.sum("events").alias("events"),
+            F.sum("too_late_events").alias("too_late_events"),
+            F.max("max_late_seconds").alias("max_late_seconds"),
+        )
+    )

@@ -1,14 +1,23 @@
 """Reloads, empty days and values at the edge of what is accepted, with made-up rows."""
 
+import io
 import json
+import re
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from activity_analytics.functions.timestamps import parse_event_time
+from activity_analytics.operators import reports, staging
 from activity_analytics.plans.sinks import arrays_to_ndjson
 from activity_analytics.schema import EVENT_SCHEMA
 from activity_analytics.sources import lake
 from activity_analytics.sources.event_table import history_exists, read_event_table, replace_event_table
+from activity_analytics.sources.json_arrays import elements
+from activity_analytics.streaming.archives import ARRIVAL_SCHEMA, late_event_audit_stream
+
+ARRIVALS = ARRIVAL_SCHEMA.removesuffix(", batch bigint")
 
 
 def test_trailing_newline_is_no_timestamp(spark):
@@ -43,3 +52,70 @@ def test_large_and_pretty_arrays(spark, tmp_path):
         assert "\n" not in r["line"]
         found.setdefault(r["file_name"], []).append(json.loads(r["line"]))
     assert found == {"many.json": many, "pretty.json": [{"a": [1, None]}, 2]}
+
+
+def test_arrays_are_read_piece_by_piece():
+    values = [12.5e-3, -7, "a]\\\"[, ", {"k": [1, {"deep": None}]}, [], True, 123456789]
+    text = " " + json.dumps(values, indent=1) + "\n"
+    for piece in (1, 2, 3, 7, 1000):
+        assert [json.loads(e) for e in elements(io.StringIO(text), piece)] == values
+    assert list(elements(io.StringIO("[ ]"), 1)) == []
+    for broken in ("", "{}", "[1", "[1,", "[1,]", "[1 2]", '["a', "[1.]"):
+        with pytest.raises(ValueError):
+            list(elements(io.StringIO(broken), 2))
+
+
+def test_empty_array_leaves_an_empty_file(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/none at+all.json").write_text("[]")
+    arrays_to_ndjson(spark, str(tmp_path / "in"), str(tmp_path / "out"), name_col=None)
+    assert [f.stat().st_size for f in tmp_path.glob("out/*/*.ndjson")] == [0]
+    (tmp_path / "in/none at+all.json").write_text("[3]")
+    got = arrays_to_ndjson(spark, str(tmp_path / "in"), str(tmp_path / "out"), name_col=None).collect()
+    assert [tuple(r) for r in got] == [("none at+all.json", 1, "3")]
+
+
+def test_type_filter_prunes_folders(spark, sf0001, scratch):
+    replace_event_table(spark.read.parquet(f"{sf0001}/activity_events.parquet"), f"{scratch}/events")
+    forks = read_event_table(spark, f"{scratch}/events").filter(F.col("type") == "ForkEvent")
+    plan = forks._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*type_folder#\d+ = ForkEvent", plan)
+    assert forks.count() == spark.read.parquet(f"{sf0001}/activity_events.parquet").filter("type = 'ForkEvent'").count()
+
+
+def test_tied_copies_follow_the_survivor_order(spark):
+    """Made-up copies of events that tie on time and type but name different repositories."""
+    at = datetime(2025, 3, 1)
+    rows = [
+        # the smaller payload decides, against the order of the names
+        ("{}", True, '{"name": "b"}', '{"a": 1}', "{}", at, "WatchEvent", 1),
+        ("{}", True, '{"name": "a"}', '{"a": 2}', "{}", at, "WatchEvent", 1),
+        ("{}", True, '{"name": "c"}', "{}", "{}", at, "WatchEvent", 2),
+        ("{}", True, '{"name": "c"}', '{"x": 1}', "{}", at, "WatchEvent", 2),
+        # an earlier type wins, so the star does not count
+        ("{}", True, '{"name": "d"}', "{}", "{}", at, "ForkEvent", 3),
+        ("{}", True, '{"name": "d"}', "{}", "{}", at, "WatchEvent", 3),
+        ("{}", True, "{}", "{}", "{}", at, "WatchEvent", None),
+        # text order: a quotation mark comes before a closing brace
+        ("{}", True, '{"name": "e"}', '{"z": 1}', "{}", at, "WatchEvent", None),
+    ]
+    events = spark.createDataFrame(rows, EVENT_SCHEMA)
+    got = staging.staged_values(events, "WatchEvent", reports.repo_name()).collect()
+    assert sorted(r["value"] for r in got) == ["b", "c", "e"]
+    agreed = staging.staged_values(events.filter("id = 2"), "WatchEvent", reports.repo_name()).collect()
+    assert [tuple(r) for r in agreed] == [(at, "c")]
+
+
+def test_late_event_audit_lists_each_file_once(spark, scratch):
+    """Made-up arrivals of two files; the second file's events come in two parts, with a restart between them."""
+    def arrive(batch, rows):
+        events = spark.createDataFrame([("{}", True, "{}", "{}", "{}", t, "PushEvent", i, f, i, t) for i, (f, t) in enumerate(rows)], ARRIVALS)
+        events.write.parquet(f"{scratch}/in/events/batch={batch}")
+
+    first, second = "000/2025-03-10-5.json.gz", "000/2025-03-10-6.json.gz"
+    arrive(0, [(first, datetime(2025, 3, 10, 5, 1)), (second, datetime(2025, 3, 10, 4))])
+    late_event_audit_stream(spark, f"{scratch}/in", f"{scratch}/out")
+    arrive(1, [(second, datetime(2025, 3, 10, 3, 59, 59))])
+    for _ in range(2):
+        got = late_event_audit_stream(spark, f"{scratch}/in", f"{scratch}/out")
+        assert sorted(map(tuple, got.collect())) == [(first, 0, 1, 0, None), (second, 1, 2, 1, 7201)]
