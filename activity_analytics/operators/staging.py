@@ -61,8 +61,7 @@ def staged_values(events: DataFrame, event_type: str, value: Column) -> DataFram
     again only if there are any.
     """
     value = F.when(F.col("type") == event_type, value)
-    text = F.xxhash64(F.to_json(F.struct(value.alias("value"))))
-    seen = events.select("id", "created_at", "type", value.alias("value"), text.alias("hash"))
+    seen = events.select("id", "created_at", "type", value.alias("value")).withColumn("hash", F.xxhash64(F.to_json(F.struct("value"))))
     found = (
         seen.groupBy("id")
         .agg(
