@@ -14,6 +14,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -83,6 +84,9 @@ class Aligner:
         self.a_tokens, self.b_tokens = byte_level_tokens(self.a), piece_tokens(self.b)
         self.a_bytes, self.b_bytes = (np.array([len(t) for t in tokens], dtype=np.int64) for tokens in (self.a_tokens, self.b_tokens))
         self.same = same_bytes(self.a_tokens, self.b_tokens)
+        # every token number followed by each separator
+        numbers = range(max(len(self.a_tokens), len(self.b_tokens)))
+        self.written = np.array([[f"{t}{end}" for t in numbers] for end in ",|;"], dtype=object)
         self._forget()
 
     def _forget(self) -> None:
@@ -95,20 +99,22 @@ class Aligner:
         """Encode and align new stretches. One that a tokenizer doesn't give back byte by byte has no groups."""
         a = [e.ids for e in self.a.encode_batch_fast([" " + s for s in stretches], add_special_tokens=False)]
         b = self.b.encode(stretches, num_threads=1)
-        for i, s in enumerate(stretches):
-            whole = b" " + s.encode()
-            if b"".join([self.a_tokens[t] for t in a[i]]) != whole or b"".join([self.b_tokens[t] for t in b[i]]) != whole:
-                a[i], b[i] = [], []
-        n_a, n_b = (np.array([len(ids) for ids in side], dtype=np.int64) for side in (a, b))
-        ids_a, ids_b = (np.array([t for ids in side for t in ids], dtype=np.int64) for side in (a, b))
+        whole = [b" " + s.encode() for s in stretches]
+        for side, tokens in (a, self.a_tokens), (b, self.b_tokens):
+            given = [b"".join(map(tokens.__getitem__, ids)) for ids in side]
+            if given != whole:
+                for i in (i for i, text in enumerate(whole) if given[i] != text):
+                    a[i], b[i] = [], []
+        n_a, n_b = (np.array(list(map(len, side)), dtype=np.int64) for side in (a, b))
+        ids_a, ids_b = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b))
         ends_a, ends_b = np.cumsum(self.a_bytes[ids_a]), np.cumsum(self.b_bytes[ids_b])
         shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
         last_a, last_b = np.isin(ends_a, shared, assume_unique=True), np.isin(ends_b, shared, assume_unique=True)
         group = np.concatenate([np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)])
         # within a group its A tokens come first
         order = np.argsort(group * 2 + (np.arange(len(group)) >= len(ids_a)), kind="stable")
-        after = np.concatenate([np.where(last_a, "|", ","), np.where(last_b, ";", ",")])[order].tolist()
-        shown = [f"{t}{end}" for t, end in zip(np.concatenate([ids_a, ids_b])[order].tolist(), after, strict=True)]
+        after = np.concatenate([last_a * 1, last_b * 2])
+        shown = self.written[after, np.concatenate([ids_a, ids_b])][order].tolist()
         cuts = np.concatenate([[0], np.cumsum(n_a + n_b)]).tolist()
         self.names += ["".join(shown[i:j])[:-1] for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
         links = np.concatenate([[0], np.cumsum(last_a)])[np.concatenate([[0], np.cumsum(n_a)])]
@@ -122,18 +128,19 @@ class Aligner:
         if len(self.known) > _REMEMBERED:
             self._forget()
         parts = [_BETWEEN.split(t) if t else [] for t in texts]
-        new = {s for part in parts for s in part if s not in self.known}
-        new = sorted(new)
+        new = list(set().union(*parts).difference(self.known))
         for start in range(0, len(new), _ENCODED):
             self._learn(new[start : start + _ENCODED])
-        rows = [list(map(self.known.__getitem__, part)) for part in parts]
-        whole = [bool(row) and all(map(self.names.__getitem__, row)) for row in rows]
-        rows = [row if fits else [] for row, fits in zip(rows, whole, strict=True)]
-        flat = np.array([i for row in rows for i in row], dtype=np.int64)
-        cuts = np.concatenate([[0], np.cumsum([len(row) for row in rows])]).astype(np.int64)
+        at = list(map(self.known.__getitem__, chain.from_iterable(parts)))
+        flat, sizes = np.array(at, dtype=np.int64), np.array(list(map(len, parts)), dtype=np.int64)
+        cuts = np.concatenate([[0], np.cumsum(sizes)])
+        unfit = np.concatenate([[0], np.cumsum(self.sizes[flat, 0] == 0)])
+        fits = (sizes > 0) & (unfit[cuts[1:]] == unfit[cuts[:-1]])
+        shown = list(map(self.names.__getitem__, at))
+        groups = [";".join(shown[i:j]) if fit else "" for i, j, fit in zip(cuts[:-1].tolist(), cuts[1:].tolist(), fits.tolist(), strict=True)]
+        flat, cuts = flat[np.repeat(fits, sizes)], np.concatenate([[0], np.cumsum(sizes * fits)])
         totals = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(self.sizes[flat], axis=0)])
         places, offsets = ragged.gather(self.cuts, flat)
-        groups = [";".join(map(self.names.__getitem__, row)) for row in rows]
         return Aligned(np.diff(totals[cuts], axis=0), groups, self.links[places], offsets[cuts])
 
 
