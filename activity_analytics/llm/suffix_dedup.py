@@ -149,6 +149,19 @@ def repeated_suffixes(data: np.ndarray, starts: np.ndarray, groups: np.ndarray,
     return out
 
 
+def _seen_again(data: bytes, key: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ranges of `data` have the same key and bytes as another one, and the first range of each key.
+
+    Ranges with an equal key but other bytes than its first one are left to the sort.
+    """
+    _, first, back, seen = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+    equal = np.zeros(len(key), dtype=bool)
+    for i in np.flatnonzero(seen[back] > 1).tolist():
+        of = first[back[i]]
+        equal[i] = data[start[i] : end[i]] == data[start[of] : end[of]]
+    return equal & (np.bincount(back, weights=equal, minlength=len(first))[back] > 1), first
+
+
 def _runs_of(docs: DataFrame, table: np.ndarray, common: np.ndarray, length: int, anchor: int) -> DataFrame:
     """Runs with marked anchors. Runs that a task has seen twice need no sort: they come without context but for one."""
 
@@ -163,8 +176,7 @@ def _runs_of(docs: DataFrame, table: np.ndarray, common: np.ndarray, length: int
                 start, n, place, name = _single_windows(marks.marked(common, name), start, n, place, name, prefixes, length)
                 whole = ragged.range_hashes(prefixes, start, start + n + length - 1)
                 key = ragged.mix(whole + ragged.mix((place - start).astype(np.uint64) << np.uint64(32) | n.astype(np.uint64)))
-                _, first, back, seen = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-                again = seen[back] > 1
+                again, first = _seen_again(part.data.tobytes(), key, start, start + n + length - 1)
                 sent = ~again
                 sent[first] = True
                 text = np.searchsorted(part.offsets, start, side="right") - 1

@@ -72,3 +72,11 @@ def test_repeated_suffixes():
     seen = Counter((g, data[s : s + 9].tobytes()) for g, s in zip(groups, starts, strict=True))
     expected = [seen[g, data[s : s + 9].tobytes()] > 1 for g, s in zip(groups, starts, strict=True)]
     assert suffix_dedup.repeated_suffixes(data, starts, groups, 9).tolist() == expected
+
+
+def test_equal_hashes_of_other_bytes_are_no_repeats():
+    data, start = b"abcabcabdxyz", np.array([0, 3, 6, 9])
+    again, first = suffix_dedup._seen_again(data, np.array([7, 7, 7, 8]), start, start + 3)
+    assert again.tolist() == [True, True, False, False] and first.tolist() == [0, 3]
+    again, _ = suffix_dedup._seen_again(data, np.array([7, 5, 7, 8]), start, start + 3)
+    assert not again.any()
