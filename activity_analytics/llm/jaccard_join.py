@@ -16,6 +16,7 @@ Taking rare shingles first keeps boilerplate out of those prefixes, so few unrel
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -147,18 +148,20 @@ def whole_groups(frames: Iterator[pd.DataFrame], key: str, weight: str, limit: i
         yield held
 
 
-def _meeting(token: np.ndarray, row: np.ndarray, place: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _meeting(token: np.ndarray, row: np.ndarray, place: np.ndarray, sizes: np.ndarray, percent: int, larger: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of sets that share a prefix shingle and pass the length and positional filters, in parts; the larger set comes first.
 
     `token`, `row` and `place` say which shingle stands at which place of which set. A pair comes once for each shingle it shares.
     Of the smaller set only the short prefix counts, so pages of one template meet only if their rare shingles do.
+    `larger` may limit the pairs to those whose larger set it marks.
     """
     order = np.lexsort((row, sizes[row], token))
     token, row, place = token[order], row[order], place[order]
     heads = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])[: len(token)])
     rank = np.arange(len(token)) - np.repeat(heads, np.diff(np.append(heads, len(token))))
-    for back in range(1, int(rank.max(initial=0)) + 1):
-        later = np.flatnonzero(rank >= back)
+    later = np.arange(len(token)) if larger is None else np.flatnonzero(larger[row])
+    for back in range(1, int(rank[later].max(initial=0)) + 1):
+        later = later[rank[later] >= back]
         x, y = row[later], row[later - back]
         need = -(-percent * (sizes[x] + sizes[y]) // (100 + percent))
         most = np.minimum(sizes[x] - place[later], sizes[y] - place[later - back]) + np.minimum(place[later], place[later - back])
@@ -208,39 +211,91 @@ def least_shared(x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
     return np.maximum(1, both + 1 - np.maximum(-(-percent * x // 100), -(-2 * percent * y // (100 + percent))))
 
 
-def similar_pairs(sets: list[np.ndarray], percent: int, known: np.ndarray | None = None) -> np.ndarray:
-    """Every pair of sets (sorted by size) with a Jaccard similarity of at least `percent`, as rows of two indices.
+def _cross_meetings(token: np.ndarray, row: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """For each set, how often one of its shingles stands in an earlier set of another group."""
+    earlier = np.zeros(len(token), dtype=np.int64)
+    for sign, keys in (1, (row, token)), (-1, (row, group[row], token)):
+        order = np.lexsort(keys)
+        new = np.zeros(len(token), dtype=bool)
+        new[:1] = True
+        for key in keys[1:]:
+            new[1:] |= key[order][1:] != key[order][:-1]
+        heads = np.flatnonzero(new)
+        earlier[order] += sign * (np.arange(len(token)) - np.repeat(heads, np.diff(np.append(heads, len(token)))))
+    return np.bincount(row, weights=earlier, minlength=len(group)).astype(np.int64)
 
-    Sets with the same number in `known` are not compared.
+
+def connecting_pairs(sets: list[np.ndarray], percent: int, known: np.ndarray | None = None, limit: int = 2_000_000) -> np.ndarray:
+    """Pairs of sets (sorted by size) with a Jaccard similarity of at least `percent` that connect all sets such pairs connect.
+
+    They come as rows of two indices and are fewer than the sets. Sets with the same number in `known` are not compared. Sets next to
+    each other under a shingle are compared first, which connects most near copies; then all others that meet and are not connected yet,
+    for so many sets at once that about `limit` meetings are held.
     """
-    sizes = np.array([len(s) for s in sets])
+    n, sizes = len(sets), np.array([len(s) for s in sets])
+    known = np.arange(n) if known is None else known
     lengths = prefix_length(sizes, percent)
-    token = np.concatenate([s[:n] for s, n in zip(sets, lengths, strict=True)])
+    token = np.concatenate([s[:k] for s, k in zip(sets, lengths, strict=True)])
     place = np.arange(len(token)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    row = np.repeat(np.arange(n), lengths)
     ranges = np.stack([range_counts(s) for s in sets])
-    known = np.arange(len(sets)) if known is None else known
-    found, shared = np.empty(0, np.int64), np.empty(0, np.int64)
-    for x, y in _in_bulk(_meeting(token, np.repeat(np.arange(len(sets)), lengths), place, sizes, percent), known, 5_000_000):
-        found, at = np.unique(np.concatenate([found, x * len(sets) + y]), return_inverse=True)
-        shared = np.bincount(at, weights=np.concatenate([shared, np.ones(len(x))]), minlength=len(found)).astype(np.int64)
-    pairs = np.stack([found // len(sets), found % len(sets)], axis=1)
-    pairs = pairs[shared >= least_shared(sizes[pairs[:, 0]], sizes[pairs[:, 1]], percent)]
-    fits = [may_be_similar(ranges[part[:, 0]], ranges[part[:, 1]], percent) for part in np.split(pairs, range(100_000, len(pairs), 100_000))]
-    pairs = pairs[np.concatenate(fits)]
-    if not len(pairs):
-        return pairs
     ids, flat = np.unique(np.concatenate(sets), return_inverse=True)
     cuts = np.concatenate([[0], np.cumsum(sizes)])
     marked = np.zeros(len(ids), dtype=bool)
-    links = []
-    for group in np.split(pairs, np.flatnonzero(np.diff(pairs[:, 0])) + 1):
-        x, others = group[0, 0], group[:, 1]
-        own = flat[cuts[x] : cuts[x + 1]]
-        marked[own] = True
-        shared = np.array([np.count_nonzero(marked[flat[cuts[y] : cuts[y + 1]]]) for y in others])
-        marked[own] = False
-        links.append(group[100 * shared >= percent * (sizes[x] + sizes[others] - shared)])
-    return np.concatenate(links)
+    group, kept = np.arange(n), [np.empty((0, 2), np.int64)]
+
+    def met(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs not connected yet as x * n + y, and how many shingles each was met at."""
+        found = [np.empty(0, np.int64)]
+        for x, y in pairs:
+            apart = (group[x] != group[y]) & (known[x] != known[y])
+            found.append(x[apart] * n + y[apart])
+        return np.unique(np.concatenate(found), return_counts=True)
+
+    def similar(pairs: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(pairs), dtype=bool)
+        order = np.argsort(pairs // n, kind="stable")
+        for same in np.split(order, np.flatnonzero(np.diff(pairs[order] // n)) + 1):
+            x = pairs[same[0]] // n
+            marked[flat[cuts[x] : cuts[x + 1]]] = True
+            for i in same:
+                y = pairs[i] % n
+                shared = np.count_nonzero(marked[flat[cuts[y] : cuts[y + 1]]])
+                out[i] = 100 * shared >= percent * (sizes[x] + sizes[y] - shared)
+            marked[flat[cuts[x] : cuts[x + 1]]] = False
+        return out
+
+    def connect(pairs: np.ndarray) -> np.ndarray:
+        """Compare pairs, the first ones of each set and group first, until all are compared or connected; returns those compared."""
+        fits = [may_be_similar(ranges[part // n], ranges[part % n], percent) for part in np.split(pairs, range(100_000, len(pairs), 100_000))]
+        pairs, most, compared = pairs[np.concatenate(fits)], 1, [np.empty(0, np.int64)]
+        while len(pairs):
+            towards = pairs // n * n + group[pairs % n]
+            order = np.argsort(towards, kind="stable")
+            heads = np.flatnonzero(np.concatenate([[True], np.diff(towards[order]) != 0]))
+            nth = np.arange(len(order)) - np.repeat(heads, np.diff(np.append(heads, len(order))))
+            now = np.zeros(len(pairs), dtype=bool)
+            now[order[nth < most]] = True
+            compared.append(pairs[now])
+            links = pairs[now][similar(pairs[now])]
+            links = np.stack([links // n, links % n], axis=1)
+            used, root = _spanning(n, group[links])
+            kept.append(links[used])
+            group[:] = root[group]
+            pairs = pairs[~now & (group[pairs // n] != group[pairs % n])]
+            most *= 2
+        return np.concatenate(compared)
+
+    compared = connect(met(islice(_meeting(token, row, place, sizes, percent), 2))[0])
+    meetings = _cross_meetings(token, row, group)
+    left = np.flatnonzero(meetings)
+    for some in np.split(left, np.flatnonzero(np.diff(np.cumsum(meetings[left]) // limit)) + 1):
+        larger = np.zeros(n, dtype=bool)
+        larger[some] = True
+        pairs, shared = met(_meeting(token, row, place, sizes, percent, larger))
+        enough = (shared >= least_shared(sizes[pairs // n], sizes[pairs % n], percent)) & ~np.isin(pairs, compared)
+        connect(pairs[enough][np.argsort(-shared[enough], kind="stable")])
+    return np.concatenate(kept)
 
 
 def _spanning(n: int, links: np.ndarray) -> tuple[list[int], np.ndarray]:
@@ -357,8 +412,7 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
             block = dict(zip(frame["class"], frame["block"], strict=True))
             two_blocks = frame["task"].nunique() == 1 and len(set(block.values())) == 2
             known = np.array([block[name] for name in names]) if two_blocks else None
-            pairs = similar_pairs(sets, percent, known)
-            kept = pairs[_spanning(len(sets), pairs)[0]]
+            kept = connecting_pairs(sets, percent, known)
             yield pd.DataFrame({"a": names[kept[:, 0]], "b": names[kept[:, 1]]})
 
     dealt = small_side(stored(dealt, "blocks"))

@@ -75,21 +75,29 @@ def test_empty_table(documents):
     assert jaccard_join.near_duplicate_groups(documents([])).collect() == []
 
 
-def test_similar_pairs_equal_all_pairs():
+def all_similar(sets, percent):
+    """Every similar pair, the later set first, by comparing all of them."""
+    pairs = ((i, j, len(np.intersect1d(sets[i], sets[j], assume_unique=True))) for i in range(len(sets)) for j in range(i))
+    return {(i, j) for i, j, n in pairs if 100 * n >= percent * (len(sets[i]) + len(sets[j]) - n)}
+
+
+def test_connecting_pairs_connect_what_all_pairs_connect():
     rng = np.random.default_rng(1)
     sets = []
     for _ in range(40):
         base = rng.choice(500, rng.integers(1, 80), replace=False)
         sets += [np.unique(np.where(rng.random(len(base)) < 0.05, rng.integers(0, 500, len(base)), base)) for _ in range(3)]
     sets = sorted((s.astype(np.uint64) for s in sets), key=len)
+    blocks = rng.integers(0, 2, len(sets))
     for percent in (50, 80, 85, 100):
-        expected = {
-            (i, j)
-            for i in range(len(sets))
-            for j in range(i)
-            if 100 * len(np.intersect1d(sets[i], sets[j])) >= percent * len(np.union1d(sets[i], sets[j]))
-        }
-        assert set(map(tuple, jaccard_join.similar_pairs(sets, percent).tolist())) == expected
+        similar = all_similar(sets, percent)
+        for known, limit in (None, 2_000_000), (None, 20), (blocks, 2_000_000), (blocks, 20):
+            expected = np.array(sorted(p for p in similar if known is None or known[p[0]] != known[p[1]])).reshape(-1, 2)
+            links = jaccard_join.connecting_pairs(sets, percent, known, limit)
+            assert set(map(tuple, links.tolist())) <= set(map(tuple, expected.tolist()))
+            used, group = jaccard_join._spanning(len(sets), links)
+            assert len(used) == len(links)
+            assert (group[expected[:, 0]] == group[expected[:, 1]]).all()
 
 
 def test_components_of_a_long_chain(spark):
@@ -115,7 +123,7 @@ def test_few_connections_among_many_near_copies():
     ranges = np.stack([jaccard_join.range_counts(s.astype(np.uint64)) for s in sets])
     pairs = jaccard_join._meeting(token, np.repeat(np.arange(300), lengths), place, sizes, 80)
     links = jaccard_join.connections(pairs, ranges, np.arange(300), 80, limit=1000)
-    similar = jaccard_join.similar_pairs([s.astype(np.uint64) for s in sets], 80)
+    similar = np.array(sorted(all_similar(sets, 80)))
     assert len(similar) > 3000 and len(links) < 300
     _, group = jaccard_join._spanning(300, links)
     assert (group[similar[:, 0]] == group[similar[:, 1]]).all()
