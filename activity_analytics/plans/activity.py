@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from activity_analytics.functions import json as J
 from activity_analytics.functions.labels import activity_label
 from activity_analytics.operators import reports as R
-from activity_analytics.plans.reports import staged
+from activity_analytics.plans.reports import commits_by_author, staged
 
 
 def _count(name: str = "count"):
@@ -64,6 +64,15 @@ def weekly_star_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def weekly_commit_author_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commit entries per author name and Monday-based week, against the week before (0 if none); null names are one author."""
+    week = F.to_date(F.date_trunc("week", "creation_date")).alias("week_start")
+    commits = commits_by_author(spark, tables_dir).groupBy(week, "commit_author").agg(F.sum("count").alias("commits"))
+    w = Window.partitionBy("commit_author").orderBy("week_start")
+    prev = F.when(F.lag("week_start").over(w) == F.date_sub("week_start", 7), F.lag("commits").over(w)).otherwise(0)
+    return commits.withColumn("prev_commits", prev.cast("bigint")).withColumn("growth", F.col("commits") - F.col("prev_commits"))
+
+
 def _actor_id():
     return J.exact_number_at(J.parse(F.col("actor")), "$.id")
 
