@@ -8,9 +8,10 @@ Taking rare shingles first keeps boilerplate out of those prefixes, so few unrel
 2. Texts with equal sets form one class; copies cost nothing from here on.
 3. Classes that share a prefix shingle, and that length, place and hash ranges don't rule out, get a common cluster number.
    Each is first compared with a few classes per shingle only; what that has joined already needs no more pairs.
-4. Each cluster, in blocks of bounded size, is joined on its prefixes with length, positional and suffix
+4. Clusters of more than one block are divided: only sets that agree in a whole part of the hash space stay together.
+5. Each cluster, in blocks of bounded size, is joined on its prefixes with length, positional and suffix
    filters, and each pair that is left is verified once against the whole sets.
-5. Verified links are merged into components.
+6. Verified links are merged into components.
 """
 
 from __future__ import annotations
@@ -91,6 +92,72 @@ def short_prefix_length(n: int | np.ndarray, percent: int) -> int | np.ndarray:
     return n - (2 * percent * n + 99 + percent) // (100 + percent) + 1
 
 
+def part_names(keys: np.ndarray, percent: int) -> np.ndarray:
+    """Names of small parts of a set; sets with a similarity of at least `percent` have one of them in common.
+
+    Of n shingles, such sets differ in at most n * (100 - percent) / percent. If the hash space is cut into more parts than that, some
+    are equal in both sets, and more parts are equal than have few shingles, so those are left out. Unlike a single
+    shingle, a part with several is hardly ever shared by texts that are not alike.
+    """
+    hashes = np.sort(ragged.mix(keys))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes, dtype=np.uint64)])
+    most = len(keys) * (100 - percent) // percent
+    names, level = [], len(keys).bit_length()
+    while True:
+        # the number of parts goes by powers of two, so a set is also cut as the larger ones are that may be similar
+        parts = (5 * (100 - percent) << level) // (4 * percent) + 2
+        held = np.bincount(((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64), minlength=parts)
+        ends = np.cumsum(held)
+        least = np.partition(held, parts - most - 1)[parts - most - 1]
+        at = np.flatnonzero(held >= least)
+        names.append(ragged.mix(ragged.mix(at.astype(np.uint64) + np.uint64(parts << 32)) + sums[ends[at]] - sums[ends[at] - held[at]]))
+        if 100 * len(keys) < percent << level:
+            return np.concatenate(names)
+        level += 1
+
+
+def _first_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(a, b) for rows sorted by name and class: each other class of a name with its first one."""
+    name, first = None, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        names, classes = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        heads = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
+        firsts = classes[heads]
+        if name is not None and names[0] == name:
+            firsts[0] = first
+        links = np.stack([classes, np.repeat(firsts, np.diff(np.append(heads, len(names))))], axis=1)
+        links = np.unique(links[links[:, 0] != links[:, 1]], axis=0)
+        name, first = names[-1], firsts[-1]
+        yield pa.RecordBatch.from_pydict({"a": links[:, 0], "b": links[:, 1]})
+
+
+def _divided(members: DataFrame, docs: DataFrame, shingle_words: int, percent: int, levels: np.ndarray) -> DataFrame:
+    """`members` with the clusters of more than one block divided into those whose sets have parts in common.
+
+    Long texts share single shingles by chance, and their range counts are too alike to tell them apart. What they'd be joined
+    into would be compared block by block, which takes a copy of each text per block.
+    """
+    large = members.groupBy("cluster").agg(F.sum("n").alias("total")).where(F.col("total") > BLOCK_SHINGLES).select("cluster")
+    inside = small_side(stored(members.join(large, "cluster"), "large-clusters"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            classes, clusters = (batch.column(i).to_numpy() for i in (0, 1))
+            for name, cluster, keys in zip(classes, clusters, ordered_sets(batch.column(2), shingle_words, levels), strict=True):
+                if fingerprint(keys) == name:
+                    names = ragged.mix(part_names(keys, percent) + cluster.view(np.uint64)).view(np.int64)
+                    yield pa.RecordBatch.from_pydict({"name": names, "class": np.full(len(names), name)})
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("of_id"), "text")
+    parts = texts.join(inside, texts["of_id"].eqNullSafe(inside["doc_id"])).select("class", "cluster", "text").mapInArrow(cut, "name long, class long")
+    links = parts.repartition("name").sortWithinPartitions("name", "class").mapInArrow(_first_holders, "a long, b long")
+    found = components(links)
+    found = found.union(found.select("component", "component").distinct()).toDF("class", "cluster")
+    return members.join(inside.select("class"), "class", "left_anti").unionByName(inside.drop("cluster").join(found, "class"))
+
+
 def _signatures(docs: DataFrame, shingle_words: int, percent: int, levels: np.ndarray) -> DataFrame:
     """Per document: the size of its set, a fingerprint of the set, and its prefix."""
 
@@ -390,6 +457,7 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     clusters = clusters.union(clusters.select("cluster", "cluster").distinct())
 
     members = stored(classes.select("class", "doc_id", F.col("n_shingles").alias("n")).join(clusters, "class"), "members")
+    members = stored(_divided(members, docs, shingle_words, percent, levels), "divided-members")
     blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
     block = F.pmod(F.xxhash64("class"), F.col("blocks"))
     dealt = (

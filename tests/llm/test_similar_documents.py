@@ -138,3 +138,30 @@ def test_pages_of_one_template_do_not_meet():
     token = np.concatenate([p[:n] for p in pages]).astype(np.int64)
     pairs = jaccard_join._meeting(token, np.repeat(np.arange(60), n), np.tile(np.arange(n), 60), sizes, 80)
     assert sum(len(x) for x, _ in pairs) == 0
+
+
+def test_similar_sets_have_a_part_in_common():
+    rng = np.random.default_rng(4)
+    for percent in (50, 80, 85, 100):
+        for n in (1, 2, 7, 16, 33, 150, 1000):
+            for _ in range(20):
+                union = np.unique(rng.integers(0, 1 << 62, n).astype(np.uint64))
+                lost = rng.permutation(n)[: n * (100 - percent) // 100]
+                cut = rng.integers(0, len(lost) + 1)
+                names = [jaccard_join.part_names(np.delete(union, part), percent) for part in (lost[:cut], lost[cut:])]
+                assert len(np.intersect1d(*names))
+
+
+def test_long_texts_that_share_some_shingles_are_not_compared_block_by_block(spark, monkeypatch):
+    """Each text goes to as many tasks as its cluster has blocks, so a cluster of unlike texts must fall apart."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 4000)
+    rng = random.Random(6)
+    phrases = [" ".join(f"w{rng.randrange(5000)}" for _ in range(8)) for _ in range(2000)]
+    rows = [(i, " ".join(rng.choices(phrases, k=400))) for i in range(30)]
+    rows.append((30, rows[7][1] + " and one more"))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    tables, stored = {}, jaccard_join.stored
+    monkeypatch.setattr(jaccard_join, "stored", lambda df, name: tables.setdefault(name, stored(df, name)))
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicate_groups(df, 4, 85).collect()}
+    assert got == {i: i for i in range(30)} | {30: 7}
+    assert tables["blocks"].count() <= 2 * len(rows)
