@@ -2,33 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from activity_analytics.functions.json import parse, string_at
 from activity_analytics.schema import EVENT_COLUMNS, EVENT_DDL, EVENT_SCHEMA
 from activity_analytics.session import prepare_session
 
 
-def _first_in_order(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit an id's first row in stored order, once; later copies only find the state set."""
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    batch = pd.concat(list(frames), ignore_index=True)
-    first = batch.sort_values(["_file", "_row"], kind="stable").head(1)
-    state.update((True,))
-    yield first[EVENT_COLUMNS]
-
-
 def _folder_and_pattern(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A file stream reads folders: a single file is read as its folder filtered to its name."""
     jvm = spark._jvm
@@ -39,17 +20,21 @@ def _folder_and_pattern(spark: SparkSession, path: str) -> tuple[str, str | None
     return path, None
 
 
-def dedupe_event_stream(spark: SparkSession, events_path: str, output_dir: str, files_per_batch: int = 1) -> DataFrame:
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def dedupe_event_stream(spark: SparkSession, events_path: str, output_dir: str, files_per_batch: int = 100) -> DataFrame:
     """Read the event table as a stream and emit each non-null id once, in stored order.
 
-    The state store keeps one flag per id emitted, so a restart from the
-    checkpoint never emits an id again.  Within a micro-batch the earliest
-    row of an id (file, then row position in the file) is the one emitted.
-    Rows without an id pass unchanged.  Output goes to a Parquet file sink,
-    whose commit log makes the appends exactly-once.
+    Within a micro-batch the earliest row of an id (file, then row position in
+    the file) is the one emitted, unless an earlier batch emitted the id: the
+    ids in the output are the stream's memory.  Rows without an id pass
+    unchanged.  Each batch writes a folder of its own, which a replay after a
+    failure leaves as it is once it is complete.
     """
     prepare_session(spark)
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     out = output_dir.rstrip("/")
     folder, pattern = _folder_and_pattern(spark, events_path)
     reader = spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
@@ -59,43 +44,39 @@ def dedupe_event_stream(spark: SparkSession, events_path: str, output_dir: str,
         reader.parquet(folder)
         .select(*EVENT_COLUMNS, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     )
-    keyed = (
-        source.filter(F.col("id").isNotNull())
-        .groupBy("id")
-        .applyInPandasWithState(
-            _first_in_order,
-            outputStructType=EVENT_DDL,
-            stateStructType="emitted boolean",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-    unkeyed = source.filter(F.col("id").isNull()).select(*EVENT_COLUMNS)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        session, target = batch.sparkSession, f"{out}/events/batch={batch_id}"
+        if _exists(spark, f"{target}/_SUCCESS"):
+            return
+        place = F.row_number().over(Window.partitionBy("id").orderBy("_file", "_row"))
+        new = batch.filter(F.col("id").isNotNull()).withColumn("_place", place).filter("_place = 1").select(*EVENT_COLUMNS)
+        if batch_id:
+            emitted = session.read.schema("id bigint, batch bigint").parquet(f"{out}/events").filter(F.col("batch") < batch_id)
+            new = new.join(emitted.select("id"), "id", "left_anti").select(*EVENT_COLUMNS)
+        new.unionByName(batch.filter(F.col("id").isNull()).select(*EVENT_COLUMNS)).write.mode("overwrite").parquet(target)
+
     query = (
-        keyed.unionByName(unkeyed)
-        .writeStream.format("parquet")
-        .option("path", f"{out}/events")
+        source.writeStream.foreachBatch(emit)
         .option("checkpointLocation", f"{out}/_checkpoints/dedupe")
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.schema(EVENT_SCHEMA).parquet(f"{out}/events")
+    return spark.read.schema(f"{EVENT_DDL}, batch bigint").parquet(f"{out}/events").select(*EVENT_COLUMNS)
 
 
 def running_star_counts_stream(spark: SparkSession, deduped_dir: str, output_dir: str) -> DataFrame:
     """Running star counts per UTC day and repository over the deduplicated event stream.
 
-    Reads the dedupe stream's output folder as a stream (its commit log lists
-    only committed files) and keeps one count per (day, repository) in the
+    Reads the dedupe stream's output folder as a stream and keeps one count per (day, repository) in the
     state store; each batch publishes the complete table.
     """
     prepare_session(spark)
     out = output_dir.rstrip("/")
-    events = spark.readStream.schema(EVENT_SCHEMA).parquet(f"{deduped_dir.rstrip('/')}/events")
+    events = spark.readStream.schema(f"{EVENT_DDL}, batch bigint").parquet(f"{deduped_dir.rstrip('/')}/events")
     stars = (
         events.filter(F.col("type") == "WatchEvent")
         .select(

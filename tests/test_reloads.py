@@ -1,5 +1,7 @@
 """Reloads, empty days and values at the edge of what is accepted, with made-up rows."""
 
+import os
+
 import io
 import json
 import re
@@ -16,6 +18,7 @@ from activity_analytics.sources import lake
 from activity_analytics.sources.event_table import history_exists, read_event_table, replace_event_table
 from activity_analytics.sources.json_arrays import elements
 from activity_analytics.streaming.archives import ARRIVAL_SCHEMA, late_event_audit_stream
+from activity_analytics.streaming.events import dedupe_event_stream
 
 ARRIVALS = ARRIVAL_SCHEMA.removesuffix(", batch bigint")
 
@@ -119,3 +122,20 @@ def test_late_event_audit_lists_each_file_once(spark, scratch):
     for _ in range(2):
         got = late_event_audit_stream(spark, f"{scratch}/in", f"{scratch}/out")
         assert sorted(map(tuple, got.collect())) == [(first, 0, 1, 0, None), (second, 1, 2, 1, 7201)]
+
+
+def test_dedupe_stream_takes_many_files_at_once_and_remembers_ids(spark, scratch):
+    """Made-up events in several files; a later file repeats an id that an earlier run has emitted."""
+
+    def add(ids: list) -> None:
+        rows = spark.range(1).select(F.explode(F.array(*(F.lit(i).cast("bigint") for i in ids))).alias("id"))
+        rows.selectExpr(*("id" if c == "id" else f"cast(null as {t}) as {c}" for c, t in ((f.name, f.dataType.simpleString()) for f in EVENT_SCHEMA))).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+
+    for ids in [1, 2, 2], [2, 3, None], [None, 1]:
+        add(ids)
+    got = dedupe_event_stream(spark, f"{scratch}/in", f"{scratch}/out")
+    assert sorted(str(r.id) for r in got.collect()) == ["1", "2", "3", "None", "None"]
+    assert len([f for f in os.listdir(f"{scratch}/out/_checkpoints/dedupe/commits") if f.isdigit()]) == 1
+    add([3, 4, 4])
+    got = dedupe_event_stream(spark, f"{scratch}/in", f"{scratch}/out")
+    assert sorted(str(r.id) for r in got.collect()) == ["1", "2", "3", "4", "None", "None"]
