@@ -61,7 +61,7 @@ def _gzip_lines(batch: DataFrame) -> DataFrame:
 
 
 def ingest_archive_stream(
-    spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int = 1, landing_format: str = "parquet"
+    spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int = 100, landing_format: str = "parquet"
 ) -> DataFrame:
     """Ingest every landing file present, then stop; returns the accepted events so far.
 
@@ -98,7 +98,7 @@ def ingest_archive_stream(
             batch = _gzip_lines(batch)
         lines = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            records, rejected = repair_split_records(lines.select("file_name", "line_no", "line"))
+            records, rejected = repair_split_records(lines.select("file_name", "line_no", "line"), with_value=True)
             examined = I.examine_records(records).persist(StorageLevel.MEMORY_AND_DISK)
             fetched = lines.groupBy("file_name").agg(F.max("fetched_at").alias("fetched_at"))
             accepted = (
@@ -123,7 +123,7 @@ def ingest_archive_stream(
     return spark.read.schema(ARRIVAL_SCHEMA).parquet(f"{out}/events")
 
 
-def arrivals_stream(spark: SparkSession, ingest_dir: str, files_per_batch: int = 1) -> DataFrame:
+def arrivals_stream(spark: SparkSession, ingest_dir: str, files_per_batch: int = 100) -> DataFrame:
     """The accepted events written by the ingest stream, read as a stream."""
     return (
         spark.readStream.schema(ARRIVAL_SCHEMA)
@@ -249,7 +249,7 @@ def late_event_audit_stream(spark: SparkSession, ingest_dir: str, output_dir: st
     # lets an audit without events be read
     spark.createDataFrame([], AUDIT_SCHEMA).write.mode("ignore").parquet(f"{counts}/part=-1")
     query = (
-        arrivals_stream(spark, ingest_dir, files_per_batch=100)
+        arrivals_stream(spark, ingest_dir)
         .writeStream.foreachBatch(add)
         .option("checkpointLocation", f"{out}/_checkpoints/late-events")
         .trigger(availableNow=True)

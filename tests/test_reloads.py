@@ -17,7 +17,7 @@ from activity_analytics.schema import EVENT_SCHEMA
 from activity_analytics.sources import lake
 from activity_analytics.sources.event_table import history_exists, read_event_table, replace_event_table
 from activity_analytics.sources.json_arrays import elements
-from activity_analytics.streaming.archives import ARRIVAL_SCHEMA, late_event_audit_stream
+from activity_analytics.streaming.archives import ARRIVAL_SCHEMA, hourly_type_counts_stream, late_event_audit_stream
 from activity_analytics.streaming.events import dedupe_event_stream
 
 ARRIVALS = ARRIVAL_SCHEMA.removesuffix(", batch bigint")
@@ -139,3 +139,14 @@ def test_dedupe_stream_takes_many_files_at_once_and_remembers_ids(spark, scratch
     add([3, 4, 4])
     got = dedupe_event_stream(spark, f"{scratch}/in", f"{scratch}/out")
     assert sorted(str(r.id) for r in got.collect()) == ["1", "2", "3", "4", "None", "None"]
+
+
+def test_hourly_counts_take_many_files_at_once(spark, scratch):
+    """Made-up arrivals in three files; an event that is three hours old is too late."""
+    name = "000/2025-03-10-5.json.gz"
+    for batch, at in enumerate([datetime(2025, 3, 10, 5, 1), datetime(2025, 3, 10, 5, 2), datetime(2025, 3, 10, 2)]):
+        events = spark.createDataFrame([("{}", True, "{}", "{}", "{}", at, "PushEvent", batch, name, 1, at)], ARRIVALS)
+        events.coalesce(1).write.parquet(f"{scratch}/in/events/batch={batch}")
+    got = hourly_type_counts_stream(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    assert [(r["window_start"], r["count"]) for r in got] == [(datetime(2025, 3, 10, 5), 2)]
+    assert len([f for f in os.listdir(f"{scratch}/out/_checkpoints/hourly/commits") if f.isdigit()]) == 1
