@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from activity_analytics.functions.labels import activity_label, is_known_type
 from activity_analytics.functions.names import file_hour_start
 from activity_analytics.operators import ingest as I
-from activity_analytics.operators.records import repair_split_records
+from activity_analytics.operators.records import heal_lines
 from activity_analytics.schema import EVENT_COLUMNS
-from activity_analytics.session import prepare_session
+from activity_analytics.session import prepare_session, run_folder
 
 LANDING_SCHEMA = "file_name string, line_no bigint, line string, fetched_at timestamp"
 ARRIVAL_SCHEMA = (
@@ -96,22 +96,22 @@ def ingest_archive_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         if landing_format == "text":
             batch = _gzip_lines(batch)
-        lines = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            records, rejected = repair_split_records(lines.select("file_name", "line_no", "line"), with_value=True)
-            examined = I.examine_records(records).persist(StorageLevel.MEMORY_AND_DISK)
-            fetched = lines.groupBy("file_name").agg(F.max("fetched_at").alias("fetched_at"))
-            accepted = (
-                examined.filter(F.col("reason").isNull())
-                .select(*EVENT_COLUMNS, "file_name", "first_line")
-                .join(fetched, "file_name", "left")
-                .select(*EVENT_COLUMNS, "file_name", "first_line", "fetched_at")
-            )
-            accepted.write.mode("overwrite").parquet(f"{out}/events/batch={batch_id}")
-            I.quarantine(rejected, examined).write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}")
-            examined.unpersist()
-        finally:
-            lines.unpersist()
+        # lines are dealt out one by one, since an archive file may hold most of a batch; their outcome is
+        # stored, not cached, since a batch may be far larger than memory
+        dealt = batch.repartition("file_name", "line_no")
+        judged = f"{run_folder(spark, 'judged-records')}/batch={batch_id}"
+        rejected_text = F.when(F.col("reason").isNotNull(), F.col("text"))
+        I.record_outcomes(heal_lines(dealt)).withColumn("text", rejected_text).write.parquet(judged)
+        outcomes = batch.sparkSession.read.parquet(judged)
+        fetched = batch.groupBy("file_name").agg(F.max("fetched_at").alias("fetched_at"))
+        accepted = (
+            outcomes.filter(F.col("reason").isNull())
+            .join(fetched, "file_name", "left")
+            .select(*EVENT_COLUMNS, "file_name", "first_line", "fetched_at")
+        )
+        accepted.write.mode("overwrite").parquet(f"{out}/events/batch={batch_id}")
+        rejects = outcomes.filter(F.col("reason").isNotNull()).select("file_name", "first_line", "last_line", "reason", "text")
+        rejects.write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}")
 
     query = (
         source.writeStream.foreachBatch(process)

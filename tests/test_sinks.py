@@ -168,3 +168,16 @@ def test_stream_ingests_raw_gzip_archives(spark, scratch):
     assert sorted(r.id for r in streamed.collect()) == [1, 2, 3]
     rejects = spark.read.parquet(f"{scratch}/out/rejects").collect()
     assert [(r.file_name, r.first_line, r.reason) for r in rejects] == [("000/2024-04-01-0.json.gz", 4, "unparseable")]
+
+
+def test_one_large_archive_file_is_parsed_by_several_tasks(spark, tmp_path):
+    from activity_analytics.streaming.archives import ingest_archive_stream
+
+    # events made up for the test, with text that hardly shrinks when it's compressed
+    text = F.concat(*[F.sha2(F.concat("id", F.lit(f"-{k}")), 512) for k in range(24)])
+    line = F.concat(F.lit('{"type": "WatchEvent", "actor": {}, "repo": {}, "created_at": "2025-03-10T00:00:00Z", "payload": {"text": "'), text, F.lit('"}, "id": '), "id", F.lit("}"))
+    lines = spark.range(1, 4001).select(F.lit("000/2025-03-10-0.json.gz").alias("file_name"), F.col("id").alias("line_no"), line.alias("line"))
+    lines.withColumn("fetched_at", F.current_timestamp()).coalesce(1).write.parquet(str(tmp_path / "landing"))
+    events = ingest_archive_stream(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
+    assert events.agg(F.count("id"), F.count_distinct("id")).first() == (4000, 4000)
+    assert len(events.inputFiles()) > 1
