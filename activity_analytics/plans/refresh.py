@@ -70,7 +70,10 @@ def add_events(events: DataFrame, output_dir: str, k: int = 10) -> list:
     """
     out, spark = output_dir.rstrip("/"), events.sparkSession
     checkpoint_root(spark)
-    new = events.select(*EVENT_COLUMNS).withColumn(HISTORY_BLOCK, _block()).withColumn("_new", F.lit(True))
+    # the events may come straight from archives, which should be parsed once
+    stored = run_folder(spark, "new-events")
+    events.select(*EVENT_COLUMNS).write.parquet(stored)
+    new = spark.read.parquet(stored).withColumn(HISTORY_BLOCK, _block()).withColumn("_new", F.lit(True))
     touched = new.select(HISTORY_BLOCK).distinct()
     before = spark.read.parquet(f"{out}/staged").drop("rn").join(touched, HISTORY_BLOCK, "left_semi").withColumn("_new", F.lit(False))
     merged = S.dedupe_events(before.unionByName(new), "id", F.col("_new")).checkpoint(eager=True)

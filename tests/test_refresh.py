@@ -65,3 +65,17 @@ def test_archives_are_fetched_and_loaded_in_one_run(spark, tmp_path):
         assert log.count() == 7 * run and log.filter("http_status != 200").count() == 4 * run
     assert [r["text"] for r in spark.read.parquet(f"{out}/rejects").collect()] == ["junk"]
     assert sorted(p.name for p in (tmp_path / "out/lake").glob("day=*")) == ["day=2025-03-01", "day=2025-03-02", "day=2025-03-03"]
+
+
+def test_new_events_are_computed_once(spark, tmp_path):
+    out, seen = str(tmp_path / "out"), spark.sparkContext.accumulator(0)
+    refresh.start_reports(events_of(spark, [event(1, "2025-03-02 00:00:05")]), out)
+
+    @F.udf("string")
+    def read(org):
+        seen.add(1)
+        return org
+
+    new = events_of(spark, [event(n, "2025-03-03 00:00:00") for n in range(2, 7)]).withColumn("org", read("org"))
+    assert refresh.add_events(new, out) == [date(2025, 3, 3)]
+    assert seen.value == 5
