@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from activity_analytics.llm.stored import stored
+from activity_analytics.llm.stored import discard, stored
 
 
 def _towards_least(edges: DataFrame, larger: bool) -> DataFrame:
@@ -41,4 +41,5 @@ def components(edges: DataFrame) -> DataFrame:
         if state == mark or state[0] == 0:
             return current.select("node", F.col("other").alias("component"))
         mark = state
-        current = stored(_towards_least(_towards_least(current, larger=True), larger=False), "links")
+        before, current = current, stored(_towards_least(_towards_least(current, larger=True), larger=False), "links")
+        discard(before)

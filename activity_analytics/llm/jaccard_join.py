@@ -17,6 +17,7 @@ Taking rare shingles first keeps boilerplate out of those prefixes, so few unrel
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
 
 import numpy as np
@@ -25,9 +26,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activity_analytics.llm import ragged
+from activity_analytics.llm import marks, ragged
 from activity_analytics.llm.components import components
-from activity_analytics.llm.stored import small_side, stored
+from activity_analytics.llm.stored import discard, small_side, stored
 from activity_analytics.sources.tables import read_table
 
 #: Cells of the table that estimates how common shingles are; its size does not depend on the corpus.
@@ -36,6 +37,10 @@ RARITY_CELLS = 1 << 18
 BLOCK_SHINGLES = 1 << 20
 #: Random classes per shingle that all others are compared with before pairs are listed.
 COMPARED_CLASSES = 4
+#: Rows of ids that are sent to every task; with more of them, only the texts that they may name are shuffled.
+MOST_SENT = 1_000_000
+#: Parts in which more texts than that are compared one after the other, so that the disk holds shuffled texts of one part only.
+PASSES = 4
 _HASH_BITS = np.uint64(58)
 
 
@@ -133,6 +138,14 @@ def _first_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pydict({"a": links[:, 0], "b": links[:, 1]})
 
 
+def _with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The stored table `rows` with the texts of their doc_id; other texts are hardly ever shuffled."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("of_id"), "text")
+    if rows.count() > MOST_SENT:
+        texts = texts.where(marks.may_be_among(F.xxhash64("of_id"), rows.select(F.xxhash64("doc_id"))))
+    return texts.join(small_side(rows, MOST_SENT), texts["of_id"].eqNullSafe(rows["doc_id"])).drop("of_id")
+
+
 def _divided(members: DataFrame, docs: DataFrame, shingle_words: int, percent: int, levels: np.ndarray) -> DataFrame:
     """`members` with the clusters of more than one block divided into those whose sets have parts in common.
 
@@ -140,7 +153,7 @@ def _divided(members: DataFrame, docs: DataFrame, shingle_words: int, percent: i
     into would be compared block by block, which takes a copy of each text per block.
     """
     large = members.groupBy("cluster").agg(F.sum("n").alias("total")).where(F.col("total") > BLOCK_SHINGLES).select("cluster")
-    inside = small_side(stored(members.join(large, "cluster"), "large-clusters"))
+    inside = stored(members.join(large, "cluster"), "large-clusters")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,8 +163,7 @@ def _divided(members: DataFrame, docs: DataFrame, shingle_words: int, percent: i
                     names = ragged.mix(part_names(keys, percent) + cluster.view(np.uint64)).view(np.int64)
                     yield pa.RecordBatch.from_pydict({"name": names, "class": np.full(len(names), name)})
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("of_id"), "text")
-    parts = texts.join(inside, texts["of_id"].eqNullSafe(inside["doc_id"])).select("class", "cluster", "text").mapInArrow(cut, "name long, class long")
+    parts = _with_texts(inside, docs).select("class", "cluster", "text").mapInArrow(cut, "name long, class long")
     links = parts.repartition("name").sortWithinPartitions("name", "class").mapInArrow(_first_holders, "a long, b long")
     found = components(links)
     found = found.union(found.select("component", "component").distinct()).toDF("class", "cluster")
@@ -428,9 +440,13 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     classes = signed.where("class is not null").groupBy("class").agg(
         *(F.first(c).alias(c) for c in ("prefix", "ranges", "n_shingles")), F.min("doc_id").alias("doc_id")
     )
-    classes = stored(classes, "shingle-classes")
-    tokens = classes.select("class", "n_shingles", F.posexplode("prefix").alias("place", "token")).select("token", "class", "place", "n_shingles")
+    wide = stored(classes, "shingle-classes")
+    documents = stored(signed.drop("prefix", "ranges"), "signed-documents")
+    discard(signed)
+    tokens = wide.select("class", "n_shingles", F.posexplode("prefix").alias("place", "token")).select("token", "class", "place", "n_shingles")
     tokens = stored(tokens.repartition("token").sortWithinPartitions("token").mapInArrow(_shared_tokens, tokens.schema), "shared-shingles")
+    classes = stored(wide.drop("prefix"), "classes-without-prefix")
+    discard(wide)
     near = small_side(components(_linked_with_some(tokens, classes, percent)).toDF("class", "near"))
     tokens = tokens.join(near, "class", "left").withColumn("near", F.coalesce("near", "class"))
     undecided = tokens.groupBy("token").agg(F.min("near").alias("from"), F.max("near").alias("to")).where("from < to")
@@ -483,22 +499,24 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
             kept = connecting_pairs(sets, percent, known)
             yield pd.DataFrame({"a": names[kept[:, 0]], "b": names[kept[:, 1]]})
 
-    dealt = small_side(stored(dealt, "blocks"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    found = (
-        texts.join(dealt, texts["doc_id"].eqNullSafe(dealt["doc_id"]))
-        .select("task", "class", "n", "block", "text")
-        .repartition("task")
-        .sortWithinPartitions("task")
-        .mapInPandas(links, "a long, b long")
-    )
+    dealt = stored(dealt, "blocks")
+
+    def compared(rows: DataFrame) -> DataFrame:
+        dealt_out = _with_texts(rows, docs).select("task", "class", "n", "block", "text").repartition("task")
+        return dealt_out.sortWithinPartitions("task").mapInPandas(links, "a long, b long")
+
+    if dealt.count() <= MOST_SENT:
+        found = compared(dealt)
+    else:
+        parts = [dealt.where(F.pmod("task", F.lit(PASSES)) == k) for k in range(PASSES)]
+        found = reduce(DataFrame.union, [stored(compared(part), "similar-classes") for part in parts])
     groups = components(found)
     groups = groups.union(groups.select("component", "component").distinct()).toDF("class", "group")
     named = classes.select("class", F.col("doc_id").alias("least")).join(groups, "class", "left")
     named = named.withColumn("group", F.coalesce("group", "class"))
     least = named.groupBy("group").agg(F.min("least").alias("component_id"))
     names = named.join(least, "group").select("class", "group", "component_id")
-    return signed.drop("prefix", "ranges").join(names, "class", "left").select(
+    return documents.join(names, "class", "left").select(
         "doc_id", "text_hash", "group", "n_shingles", F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
     )
 
@@ -520,7 +538,8 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
     The one that stays has the group's smallest doc_id; rows that are equal in doc_id and text count as one.
     Documents without words are in no group, so they all stay.
     """
-    found = stored(_grouped(docs, shingle_words, percent).where("n_shingles > 0"), "near-duplicates")
+    every = stored(_grouped(docs, shingle_words, percent), "near-duplicates")
+    found = every.where("n_shingles > 0")
     name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     first = found.groupBy("group").agg(F.min(name).alias("first"))
     rows = found.groupBy("group", "doc_id", "text_hash").count().join(first, "group")
@@ -530,9 +549,19 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
     def same(names: DataFrame) -> Column:
         return docs["doc_id"].cast("long").eqNullSafe(names["doc_id"]) & (F.xxhash64(docs["text"]) == names["text_hash"])
 
-    cut, repeated = small_side(cut), small_side(cut.where("stays"))
-    once = docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(cut, same(cut), "left_anti").union(once)
+    named = F.xxhash64(docs["doc_id"].cast("long"), F.xxhash64(docs["text"]))
+    names = F.xxhash64("doc_id", "text_hash")
+    repeated, some = cut.where("stays"), docs
+    if repeated.count() > MOST_SENT:
+        some = docs.where(marks.may_be_among(named, repeated.select(names)))
+    once = some.join(small_side(repeated, MOST_SENT), same(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    if cut.count() <= MOST_SENT:
+        return docs.join(F.broadcast(cut), same(cut), "left_anti").union(once)
+    # every row is either cut or not, so only those that both tables may hold have to be looked up
+    gone = marks.may_be_among(named, cut.select(names))
+    uncut = every.join(cut, every["doc_id"].eqNullSafe(cut["doc_id"]) & (every["text_hash"] == cut["text_hash"]), "left_anti")
+    unsure = docs.where(gone & marks.may_be_among(named, uncut.select(names)))
+    return docs.where(~gone).union(unsure.join(cut, same(cut), "left_anti")).union(once)
 
 
 def shingle_similarity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

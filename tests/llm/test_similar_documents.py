@@ -2,11 +2,12 @@
 
 import random
 import re
+import uuid
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from activity_analytics.llm import jaccard_join
+from activity_analytics.llm import jaccard_join, stored
 from activity_analytics.llm.components import components
 from tests.llm.conftest import odd_texts
 
@@ -165,3 +166,26 @@ def test_long_texts_that_share_some_shingles_are_not_compared_block_by_block(spa
     got = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicate_groups(df, 4, 85).collect()}
     assert got == {i: i for i in range(30)} | {30: 7}
     assert tables["blocks"].count() <= 2 * len(rows)
+
+
+def test_more_ids_than_are_sent_to_every_task(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = []
+    for i in range(40):
+        words = [f"w{rng.randrange(10_000)}" for _ in range(60)]
+        rows += [(3 * i, " ".join(words)), (3 * i + 1, " ".join([*words, "more"])), (3 * i + 1, " ".join([*words, "more"]))]
+    rows += [(200, "one of its kind"), (201, ""), (202, None), (None, rows[0][1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = sorted(jaccard_join.without_near_duplicates(docs).collect(), key=str)
+    assert len(expected) == 43
+    monkeypatch.setattr(jaccard_join, "MOST_SENT", 5)
+    assert sorted(jaccard_join.without_near_duplicates(docs).collect(), key=str) == expected
+
+
+def test_what_is_no_longer_read_is_deleted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "run_folder", lambda spark, name: f"{tmp_path}/{name}-{uuid.uuid4().hex}")
+    rows = [(i, " ".join(f"w{i // 2}-{k}" for k in range(40))) for i in range(20)]
+    got = jaccard_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["component_id"] for r in got.collect()} == set(range(0, 20, 2))
+    left = {path.name.rsplit("-", 1)[0] for path in tmp_path.iterdir()}
+    assert "classes-without-prefix" in left and not left & {"signatures", "shingle-classes"}
