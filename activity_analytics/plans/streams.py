@@ -18,7 +18,8 @@ def stream_dedupe_events(spark: SparkSession, tables_dir: str, output_dir: str |
 
 def stream_running_star_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     out = (output_dir or run_folder(spark, "stream-stars")).rstrip("/")
-    dedupe_event_stream(spark, table_path(tables_dir, "activity_events"), f"{out}/dedupe")
+    # payloads are most of the table, and stars are counted without them
+    dedupe_event_stream(spark, table_path(tables_dir, "activity_events"), f"{out}/dedupe", columns=("id", "type", "repo", "created_at"))
     return running_star_counts_stream(spark, f"{out}/dedupe", f"{out}/counts")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,14 +27,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def dedupe_event_stream(spark: SparkSession, events_path: str, output_dir: str, files_per_batch: int = 100) -> DataFrame:
+def dedupe_event_stream(
+    spark: SparkSession, events_path: str, output_dir: str, files_per_batch: int = 100, columns: Sequence[str] = EVENT_COLUMNS
+) -> DataFrame:
     """Read the event table as a stream and emit each non-null id once, in stored order.
 
     Within a micro-batch the earliest row of an id (file, then row position in
     the file) is the one emitted, unless an earlier batch emitted the id: the
     ids in the output are the stream's memory.  Rows without an id pass
     unchanged.  Each batch writes a folder of its own, which a replay after a
-    failure leaves as it is once it is complete.
+    failure leaves as it is once it is complete.  ``columns`` (``id`` among
+    them) are the ones read and emitted; which rows are emitted doesn't depend on them.
     """
     prepare_session(spark)
     out = output_dir.rstrip("/")
@@ -42,7 +47,7 @@ def dedupe_event_stream(spark: SparkSession, events_path: str, output_dir: str,
         reader = reader.option("pathGlobFilter", pattern)
     source = (
         reader.parquet(folder)
-        .select(*EVENT_COLUMNS, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+        .select(*columns, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     )
 
     def emit(batch: DataFrame, batch_id: int) -> None:
@@ -50,11 +55,11 @@ def dedupe_event_stream(spark: SparkSession, events_path: str, output_dir: str,
         if _exists(spark, f"{target}/_SUCCESS"):
             return
         place = F.row_number().over(Window.partitionBy("id").orderBy("_file", "_row"))
-        new = batch.filter(F.col("id").isNotNull()).withColumn("_place", place).filter("_place = 1").select(*EVENT_COLUMNS)
+        new = batch.filter(F.col("id").isNotNull()).withColumn("_place", place).filter("_place = 1").select(*columns)
         if batch_id:
             emitted = session.read.schema("id bigint, batch bigint").parquet(f"{out}/events").filter(F.col("batch") < batch_id)
-            new = new.join(emitted.select("id"), "id", "left_anti").select(*EVENT_COLUMNS)
-        new.unionByName(batch.filter(F.col("id").isNull()).select(*EVENT_COLUMNS)).write.mode("overwrite").parquet(target)
+            new = new.join(emitted.select("id"), "id", "left_anti").select(*columns)
+        new.unionByName(batch.filter(F.col("id").isNull()).select(*columns)).write.mode("overwrite").parquet(target)
 
     query = (
         source.writeStream.foreachBatch(emit)
@@ -65,7 +70,7 @@ def dedupe_event_stream(spark: SparkSession, events_path: str, output_dir: str,
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.schema(f"{EVENT_DDL}, batch bigint").parquet(f"{out}/events").select(*EVENT_COLUMNS)
+    return spark.read.schema(f"{EVENT_DDL}, batch bigint").parquet(f"{out}/events").select(*columns)
 
 
 def running_star_counts_stream(spark: SparkSession, deduped_dir: str, output_dir: str) -> DataFrame:

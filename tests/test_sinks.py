@@ -181,3 +181,8 @@ def test_one_large_archive_file_is_parsed_by_several_tasks(spark, tmp_path):
     events = ingest_archive_stream(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
     assert events.agg(F.count("id"), F.count_distinct("id")).first() == (4000, 4000)
     assert len(events.inputFiles()) > 1
+
+
+def test_star_counts_leave_payloads_unread(spark, sf001, scratch):
+    streams.stream_running_star_counts(spark, sf001, f"{scratch}/stars")
+    assert set(spark.read.parquet(f"{scratch}/stars/dedupe/events").columns) == {"id", "type", "repo", "created_at", "batch"}
