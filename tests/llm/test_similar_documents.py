@@ -7,6 +7,7 @@ import uuid
 import numpy as np
 from pyspark.sql import functions as F
 
+from activity_analytics.llm import components as graph
 from activity_analytics.llm import jaccard_join, stored
 from activity_analytics.llm.components import components
 from tests.llm.conftest import odd_texts
@@ -107,6 +108,33 @@ def test_components_of_a_long_chain(spark):
     assert got == {(i, 0) for i in range(1, 101)} | {(250, 200), (300, 200)}
 
 
+def test_small_graphs_take_one_pass(spark, monkeypatch):
+    """Each round leaves the driver a dozen shuffles to keep track of."""
+    tables = []
+    monkeypatch.setattr(graph, "stored", lambda df, name: tables.append(stored.stored(df, name)) or tables[-1])
+    edges = [(i, i + 1) for i in range(100)]
+    assert components(spark.createDataFrame(edges, "a long, b long")).count() == 100
+    assert len(tables) == 1
+
+
+def test_components_spread_over_many_tasks(spark, monkeypatch):
+    """Contracting a few edges at a time and apart from each other changes no component."""
+    monkeypatch.setattr(graph, "MOST_EDGES", 8)
+    rng = np.random.default_rng(5)
+    edges = rng.integers(0, 400, (300, 2)) * 3 - 500
+    _, root = jaccard_join._spanning(1200, edges + 500)
+    least = {}
+    for node in np.unique(edges + 500).tolist():
+        least.setdefault(root[node], node - 500)
+    expected = {(node - 500, least[root[node]]) for node in np.unique(edges + 500).tolist() if least[root[node]] != node - 500}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = components(spark.createDataFrame(edges.tolist(), "a long, b long")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(got) == len(expected) and set(map(tuple, got)) == expected
+
+
 def test_few_connections_among_many_near_copies():
     """Copies just around the threshold meet in many pairs, but only one link per set is listed."""
     rng = np.random.default_rng(2)
