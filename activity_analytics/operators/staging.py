upsert_days_into_history: work out new events once and read only the id blocks they touch

Symptom: Each merge parsed out and checked the archived events three times, sorted them by id twice, and moved the whole history through a shuffle even if no new event fell into its id blocks.
Evidence: The plan evaluated the new events separately for the touched blocks, the new ids, the merged rows and the quarantine. On 0.11 GB of input it read 2,677,196 rows, shuffled 443 MB and took 659 CPU seconds and 5.6 GB of disk per GB of input.
Fix: The merge stores the new events first and derives the rest from them. The blocks they touch are gathered while storing and become a folder filter on the history. The merged rows are written straight to their folders, without a stored copy. A first history is built from one scan of the event table, in which every row without an id stays.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1204 -> 741 s, shuffle 4.51 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 8.05 -> 4.31 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 453 -> 487 MB; at 6 GB of input CPU 6800 -> 4027 s, shuffle 27.08 -> 13.54 GB, spill 0.00 -> 0.00 GB, read 49.80 -> 26.71 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 822 -> 822 MB; with hot keys, at 1 GB of input CPU 1210 -> 836 s, shuffle 4.50 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 8.02 -> 4.29 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 453 -> 487 MB.

@@ -22,7 +22,7 @@ def survivor_order() -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in SURVIVOR_ORDER]
 
 
-def dedupe_events(events: DataFrame, key: str = "id", *ties: Column) -> DataFrame:
+def dedupe_events(events: DataFrame, key: str | list[str] = "id", *ties: Column) -> DataFrame:
     """Keep one row per ``key`` (null keys form one group), adding ``rn`` = 1.
 
     ``ties`` decide between rows that are equal in all columns of the survivor order.

@@ -122,10 +122,9 @@ def upsert_days_into_history(spark: SparkSession, tables_dir: str, output_dir: s
     history = f"{out}/events"
     if not history_exists(spark, history):
         events = read_events(spark, tables_dir)
-        initial = S.dedupe_events(events.filter(F.col("id").isNotNull())).select(*EVENT_COLUMNS).unionByName(
-            events.filter(F.col("id").isNull())
-        )
-        write_history(initial, history)
+        # rows without an id are no copies of each other, so each of them gets a number of its own
+        own = F.when(F.col("id").isNull(), F.monotonically_increasing_id())
+        write_history(S.dedupe_events(events.withColumn("own", own), ["id", "own"]), history)
     new_rows = accepted_records(spark, tables_dir).select(*EVENT_COLUMNS)
     no_id = merge_into_history(spark, new_rows, history)
     no_id.write.mode("overwrite").parquet(f"{out}/quarantine")

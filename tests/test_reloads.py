@@ -12,10 +12,18 @@ from pyspark.sql import functions as F
 
 from activity_analytics.functions.timestamps import parse_event_time
 from activity_analytics.operators import reports, staging
+from activity_analytics.plans.pipeline import upsert_days_into_history
 from activity_analytics.plans.sinks import arrays_to_ndjson
 from activity_analytics.schema import EVENT_SCHEMA
 from activity_analytics.sources import lake
-from activity_analytics.sources.event_table import history_exists, read_event_table, replace_event_table
+from activity_analytics.sources.event_table import (
+    history_exists,
+    merge_into_history,
+    read_event_table,
+    read_history,
+    replace_event_table,
+    write_history,
+)
 from activity_analytics.sources.json_arrays import elements
 from activity_analytics.streaming.archives import ARRIVAL_SCHEMA, hourly_type_counts_stream, late_event_audit_stream
 from activity_analytics.streaming.events import dedupe_event_stream
@@ -43,6 +51,44 @@ def test_empty_type_stays_apart_from_null(spark, scratch):
     assert history_exists(spark, f"{scratch}/events") and not history_exists(spark, f"{scratch}/nothing")
 
 
+def test_merge_works_out_new_rows_once(spark, scratch):
+    """Made-up events in three id blocks; new rows repeat an id, and some have none."""
+
+    def events(*rows):
+        return spark.createDataFrame([("{}", True, "{}", p, "{}", None, "PushEvent", i) for i, p in rows], EVENT_SCHEMA)
+
+    def contents():
+        return sorted((str(r.id), r.payload) for r in read_history(spark, history).collect())
+
+    history, taken = f"{scratch}/history", spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            taken.add(batch.num_rows)
+            yield batch
+
+    write_history(events((1, "old"), (2, "old"), (11, "old"), (21, "old"), (None, "old"), (None, "old")), history, 10)
+    others = {f: os.listdir(f"{history}/{f}") for f in os.listdir(history) if f.startswith("id_block=") and f != "id_block=0"}
+    new = events((2, "new b"), (2, "new a"), (3, "new"), (None, "new"), (None, "new")).mapInArrow(counted, EVENT_SCHEMA)
+    merged = [("1", "old"), ("11", "old"), ("2", "new a"), ("21", "old"), ("3", "new"), ("None", "old"), ("None", "old")]
+    assert [r.payload for r in merge_into_history(spark, new, history, 10).collect()] == ["new", "new"]
+    assert taken.value == 5 and contents() == merged
+    assert others == {f: os.listdir(f"{history}/{f}") for f in others} and len(others) == 3
+    for nothing in events((None, "new")), events((5, "new")).limit(0), spark.createDataFrame([], EVENT_SCHEMA):
+        merge_into_history(spark, nothing, history, 10)
+        assert contents() == merged
+
+
+def test_history_starts_with_every_row_without_id(spark, scratch):
+    """Made-up events: equal rows without an id all stay, an id that comes twice stays once."""
+    rows = [("{}", True, "{}", p, "{}", None, "PushEvent", i) for i, p in [(None, "a"), (None, "a"), (None, None), (7, "b"), (7, "a"), (7, "a")]]
+    spark.createDataFrame(rows, EVENT_SCHEMA).write.parquet(f"{scratch}/activity_events.parquet")
+    spark.createDataFrame([], "file_name string, line_no bigint, line string").write.parquet(f"{scratch}/archive_lines.parquet")
+    for _ in range(2):
+        got = upsert_days_into_history(spark, scratch, f"{scratch}/out")
+        assert sorted((str(r.id), str(r.payload)) for r in got.collect()) == [("7", "a"), ("None", "None"), ("None", "a"), ("None", "a")]
+
+
 def test_large_and_pretty_arrays(spark, tmp_path):
     (tmp_path / "in").mkdir()
     many = [{"n": i, "text": "ü\n" * 50} for i in range(25_000)]
