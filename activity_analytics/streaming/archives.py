@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from activity_analytics.functions.labels import activity_label, is_known_type
@@ -96,17 +96,21 @@ def ingest_archive_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         if landing_format == "text":
             batch = _gzip_lines(batch)
+        # the fetch time of each file is noted while its lines are read, so that no archive is unpacked twice
+        times = Observation()
+        noted = F.collect_set(F.struct("file_name", F.unix_micros("fetched_at").alias("micros")))
         # lines are dealt out one by one, since an archive file may hold most of a batch; their outcome is
         # stored, not cached, since a batch may be far larger than memory
-        dealt = batch.repartition("file_name", "line_no")
+        dealt = batch.observe(times, noted.alias("files")).repartition("file_name", "line_no")
         judged = f"{run_folder(spark, 'judged-records')}/batch={batch_id}"
         rejected_text = F.when(F.col("reason").isNotNull(), F.col("text"))
         I.record_outcomes(heal_lines(dealt)).withColumn("text", rejected_text).write.parquet(judged)
         outcomes = batch.sparkSession.read.parquet(judged)
-        fetched = batch.groupBy("file_name").agg(F.max("fetched_at").alias("fetched_at"))
+        files = batch.sparkSession.createDataFrame(times.get["files"], "file_name string, micros bigint")
+        fetched = files.groupBy("file_name").agg(F.timestamp_micros(F.max("micros")).alias("fetched_at"))
         accepted = (
             outcomes.filter(F.col("reason").isNull())
-            .join(fetched, "file_name", "left")
+            .join(F.broadcast(fetched), "file_name", "left")
             .select(*EVENT_COLUMNS, "file_name", "first_line", "fetched_at")
         )
         accepted.write.mode("overwrite").parquet(f"{out}/events/batch={batch_id}")

@@ -2,6 +2,7 @@
 
 import gzip
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -183,6 +184,29 @@ def test_one_large_archive_file_is_parsed_by_several_tasks(spark, tmp_path):
     assert len(events.inputFiles()) > 1
 
 
+def test_stream_reads_landing_files_once(spark, tmp_path, monkeypatch):
+    """Made-up archives, whose landing files are gone once their lines are parsed; one archive landed twice, one has no fetch time."""
+    from activity_analytics.streaming import archives
+
+    def event(i):
+        return f'{{"id": {i}, "type": "WatchEvent", "actor": {{}}, "repo": {{}}, "payload": {{}}, "created_at": "2025-03-10T00:00:00Z"}}'
+
+    def parse_and_lose(lines):
+        healed = heal_lines(lines)
+        for file in landing.iterdir():
+            file.unlink()
+        return healed
+
+    heal_lines, landing = archives.heal_lines, tmp_path / "landing"
+    a, b, c = (f"000/2025-03-10-{hour}.json.gz" for hour in range(3))
+    early, late = datetime(2025, 3, 10, 1), datetime(2025, 3, 10, 2, 0, 0, 7)
+    for row in (a, 1, event(1), late), (a, 2, event(2), early), (b, 1, event(3), None), (None, 1, event(4), early), (c, 1, "junk", early):
+        spark.createDataFrame([row], archives.LANDING_SCHEMA).coalesce(1).write.mode("append").parquet(str(landing))
+    monkeypatch.setattr(archives, "heal_lines", parse_and_lose)
+    events = archives.ingest_archive_stream(spark, str(landing), str(tmp_path / "out"))
+    assert sorted((r.id, r.file_name, r.fetched_at) for r in events.collect()) == [(1, a, late), (2, a, late), (3, b, None), (4, None, None)]
+
+
 def test_star_counts_leave_payloads_unread(spark, sf001, scratch):
     streams.stream_running_star_counts(spark, sf001, f"{scratch}/stars")
     assert set(spark.read.parquet(f"{scratch}/stars/dedupe/events").columns) == {"id", "type", "repo", "created_at", "batch"}
