@@ -67,6 +67,23 @@ def test_archives_are_fetched_and_loaded_in_one_run(spark, tmp_path):
     assert sorted(p.name for p in (tmp_path / "out/lake").glob("day=*")) == ["day=2025-03-01", "day=2025-03-02", "day=2025-03-03"]
 
 
+def test_empty_days_are_found_without_reading_records_again(spark, tmp_path, monkeypatch):
+    """A day whose archive first has an event and then none; the other day keeps its events."""
+    rows = [(f"000/2025-03-0{day}-0.json.gz", date(2025, 3, day), 0, f"file://{tmp_path}/{day}") for day in (1, 2)]
+    expected = spark.createDataFrame(rows, "file_name string, archive_date date, archive_hour int, source_uri string")
+    out, collected, frame = str(tmp_path / "out"), [], type(expected)
+    collect = frame.collect
+    for first, second, ids in (LINE % (1, 1), LINE % (2, 2), [1, 2]), (LINE % (1, 1), "junk\n", [1]), ("junk\n", "", []):
+        for day, text in enumerate((first, second), 1):
+            (tmp_path / str(day)).write_bytes(gzip.compress(text.encode()))
+        with monkeypatch.context() as patched:
+            patched.setattr(frame, "collect", lambda self: collected.extend(self.inputFiles()) or collect(self))
+            events = ingest.load_archive_files(spark, expected, out, pause_seconds=0)
+        assert sorted(r.id for r in events.collect()) == ids
+        assert sorted(int(r.id) for r in spark.read.schema("id string").json(f"{out}/lake").collect()) == ids
+    assert not [file for file in collected if "/records/" in file]
+
+
 def test_new_events_are_computed_once(spark, tmp_path):
     out, seen = str(tmp_path / "out"), spark.sparkContext.accumulator(0)
     refresh.start_reports(events_of(spark, [event(1, "2025-03-02 00:00:05")]), out)
